@@ -71,3 +71,12 @@ def format_seconds(ts) -> Column:
 def parse_mark_ts(text) -> Column:
     """'yyyy-MM-dd HH:mm:ss' mark text -> zone-free timestamp; a malformed mark is an error."""
     return F.to_timestamp_ntz(_col(text), F.lit("yyyy-MM-dd HH:mm:ss"))
+
+
+def as_millis(df, column: str) -> Column:
+    """A time column of ``df`` as epoch milliseconds, whether stored as a timestamp or already as ms."""
+    from pyspark.sql.types import TimestampNTZType, TimestampType
+    dtype = df.schema[column].dataType
+    if isinstance(dtype, (TimestampNTZType, TimestampType)):
+        return epoch_millis(F.col(column))
+    return F.col(column).cast("bigint")

@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from strata.functions.time import epoch_millis, year_text
+from strata.functions.time import as_millis, year_text
 from strata.operators.skew import DEFAULT_ROWS_PER_SPLIT, SALT, split_hot_keys
 from strata.specs import FACT_COLUMNS
 
@@ -53,13 +53,13 @@ def header_spans(headers: DataFrame, through: str | None = None) -> DataFrame:
     Output: order_id, customer_id, order_date (epoch ms), total_amount,
     span_from, span_to (null = still valid).
     """
-    d = distinct_headers(headers, through)
+    d = distinct_headers(headers.withColumn("order_date", as_millis(headers, "order_date")), through)
     best = (d.groupBy("order_id", "first_load")
              .agg(F.max(F.struct("total_amount", "customer_id", "order_date")).alias("_h")))
     nxt = Window.partitionBy("order_id").orderBy("first_load")
     return best.select(
         "order_id", F.col("_h.customer_id").alias("customer_id"),
-        epoch_millis(F.col("_h.order_date")).alias("order_date"),
+        F.col("_h.order_date").alias("order_date"),
         F.col("_h.total_amount").alias("total_amount"),
         F.col("first_load").alias("span_from"),
         F.lead("first_load").over(nxt).alias("span_to"))

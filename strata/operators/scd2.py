@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions.text import label
-from strata.functions.time import epoch_millis
+from strata.functions.time import as_millis
 from strata.operators.keys import dense_keys
 from strata.specs import OPEN_END, DimensionSpec
 
@@ -38,7 +38,7 @@ from strata.specs import OPEN_END, DimensionSpec
 def staged_writes(staged: DataFrame, spec: DimensionSpec) -> DataFrame:
     """One candidate per (key, load_date, write time) with the greatest attribute tuple."""
     valid = staged.where(F.col(spec.key).isNotNull() & F.col(spec.ts).isNotNull())
-    return (valid.groupBy(spec.key, "load_date", epoch_millis(spec.ts).alias("effective_date"))
+    return (valid.groupBy(spec.key, "load_date", as_millis(staged, spec.ts).alias("effective_date"))
                  .agg(F.max(F.struct(*spec.attributes)).alias("_a"))
                  .select(spec.key, *[F.col(f"_a.{a}").alias(a) for a in spec.attributes],
                          "effective_date", "load_date"))
@@ -103,11 +103,14 @@ def merge(dim: DataFrame | None, staged: DataFrame, spec: DimensionSpec,
 
     ``dim`` is a stored snapshot with the dimension's columns (or None for an
     empty dimension).  Closed versions pass through untouched; only each key's
-    active version can be closed.  Returns the new snapshot.
+    active version can be closed.  Any number of batches can be applied in
+    one call: the result equals applying them one by one in load order.
+    Returns the new snapshot plus ``next_load_date`` (see ``build_history``;
+    null on versions that were already closed before these batches).
     """
     s = staged if through is None else staged.where(F.col("load_date") <= through)
     if dim is None:
-        return build_history(s, spec).select(*spec.columns)
+        return build_history(s, spec)
     stats = dim.agg(F.max("load_date").alias("last"), F.max("surrogate_key").alias("top")).first()
     last, top = stats["last"], stats["top"]
     if last is not None:
@@ -117,8 +120,21 @@ def merge(dim: DataFrame | None, staged: DataFrame, spec: DimensionSpec,
     keyed = dense_keys(new, ["load_date", spec.key, "effective_date"], after=int(top or 0))
     open_rows = dim.where(F.col("is_active")).select("surrogate_key", spec.key, *spec.attributes,
                                                      "effective_date", "load_date")
-    chained = chain(open_rows.unionByName(keyed), spec).select(*spec.columns)
-    return dim.where(~F.col("is_active")).select(*spec.columns).unionByName(chained)
+    chained = chain(open_rows.unionByName(keyed), spec).select(*spec.columns, "next_load_date")
+    closed = dim.where(~F.col("is_active")).select(*spec.columns, F.lit(None).cast("string").alias("next_load_date"))
+    return closed.unionByName(chained)
+
+
+def with_next_load(dim: DataFrame, spec: DimensionSpec) -> DataFrame:
+    """Add ``next_load_date`` to a stored snapshot: the batch of each version's successor.
+
+    The successor is the version of the same key starting at this version's
+    expiry_date, so this is an equi-join on (key, time).
+    """
+    succ = dim.select(F.col(spec.key).alias("_sk_key"), F.col("effective_date").alias("_sk_eff"),
+                      F.col("load_date").alias("next_load_date"))
+    j = dim.join(succ, (F.col(spec.key) == F.col("_sk_key")) & (F.col("expiry_date") == F.col("_sk_eff")), "left")
+    return j.drop("_sk_key", "_sk_eff")
 
 
 def rejected_writes(staged: DataFrame, spec: DimensionSpec) -> DataFrame:

@@ -23,7 +23,7 @@ def _ms(ts: str) -> int:
 
 def _initial(spark: SparkSession, folder: str, spec: DimensionSpec) -> DataFrame:
     batch = staged(spark, folder, spec.staged).where(F.col("load_date") == FIRST_LOAD)
-    return scd2.merge(None, batch, spec)
+    return scd2.merge(None, batch, spec).select(*spec.columns)
 
 
 def scd2_initial_customers(spark: SparkSession, folder: str) -> DataFrame:
@@ -45,7 +45,7 @@ def _merge_through(spark: SparkSession, folder: str, spec: DimensionSpec, load:
     prev = dates[-2] if len(dates) > 1 else None
     base = dimension(spark, folder, spec, prev) if prev else None
     batch = staged(spark, folder, spec.staged).where(F.col("load_date") == target)
-    return scd2.merge(base, batch, spec)
+    return scd2.merge(base, batch, spec).select(*spec.columns)
 
 
 def scd2_schema(spec: DimensionSpec):

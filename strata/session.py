@@ -67,3 +67,11 @@ def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+
+
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries (files and folders) directly under ``path``."""
+    p, fs = _fs(spark, path)
+    if not fs.exists(p):
+        return []
+    return sorted(s.getPath().getName() for s in fs.listStatus(p))

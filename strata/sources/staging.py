@@ -37,7 +37,8 @@ def typed(df: DataFrame) -> DataFrame:
 
 
 def batch_folder(root: str, table: str, load_date: str) -> str:
-    return f"{root}/{table}/{load_date}"
+    """Folder of one batch: ``root/table/load_date=<date>`` (a Hive-style partition folder)."""
+    return f"{root}/{table}/load_date={load_date}"
 
 
 def land(df: DataFrame, root: str, table: str, load_date: str, mode: str) -> str:
