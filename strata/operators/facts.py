@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions.time import as_millis, year_text
-from strata.operators.skew import DEFAULT_ROWS_PER_SPLIT, SALT, split_hot_keys
+from strata.operators.skew import DEFAULT_ROWS_PER_SPLIT, SALT, hot_keys, split_hot_keys
 from strata.specs import FACT_COLUMNS
 
 REASONS = ("no_header", "no_customer", "customer_not_yet_valid", "no_product", "product_not_yet_valid")
@@ -93,8 +93,8 @@ def _valid_then(prefix: str, key: Column, ts: Column, load: Column) -> Column:
 
 
 def _join_versions(x: DataFrame, versions: DataFrame, prefix: str, key: str, how: str,
-                   rows_per_split: int | None) -> DataFrame:
-    big, small = split_hot_keys(x, versions, [key], [f"{prefix}key"], rows_per_split)
+                   rows_per_split: int | None, hot: DataFrame | None) -> DataFrame:
+    big, small = split_hot_keys(x, versions, [key], [f"{prefix}key"], rows_per_split, hot=hot)
     small = small.withColumnRenamed(SALT, "_vsalt")
     cond = _valid_then(prefix, F.col(key), F.col("order_date"), F.col("load_date")) & (F.col(SALT) == F.col("_vsalt"))
     return big.join(small, cond, how).drop(SALT, "_vsalt")
@@ -117,15 +117,23 @@ def bind_lines(lines: DataFrame, spans: DataFrame, customers: DataFrame, product
     h = spans.select(F.col("order_id").alias("h_order_id"), "customer_id", "order_date", "total_amount",
                      "span_from", "span_to")
 
-    big, small = split_hot_keys(lines, h, ["order_id"], ["h_order_id"], rows_per_split)
+    # Hot keys are counted on the inputs (deduplicated lines, headers), so the
+    # joined intermediate results are never recomputed just to be counted.
+    hot_o = hot_p = hot_c = None
+    if rows_per_split is not None:
+        hot_o = hot_keys(lines, ["order_id"], rows_per_split)
+        hot_p = hot_keys(lines, ["product_id"], rows_per_split)
+        # orders per customer stand in for lines per customer (an order has few lines)
+        hot_c = hot_keys(spans.where(F.col("span_to").isNull()), ["customer_id"], max(1, rows_per_split // 4))
+    big, small = split_hot_keys(lines, h, ["order_id"], ["h_order_id"], rows_per_split, hot=hot_o)
     small = small.withColumnRenamed(SALT, "_hsalt")
     cond = ((F.col("order_id") == F.col("h_order_id")) & (F.col("span_from") <= F.col("load_date"))
             & (F.col("span_to").isNull() | (F.col("load_date") < F.col("span_to")))
             & (F.col(SALT) == F.col("_hsalt")))
     x = big.join(small, cond, how).drop(SALT, "_hsalt", "span_from", "span_to")
 
-    x = _join_versions(x, cv, "c_", "customer_id", how, rows_per_split)
-    x = _join_versions(x, pv, "p_", "product_id", how, rows_per_split)
+    x = _join_versions(x, cv, "c_", "customer_id", how, rows_per_split, hot_c)
+    x = _join_versions(x, pv, "p_", "product_id", how, rows_per_split, hot_p)
 
     out = [F.col("order_id"), F.col("c_sk").alias("customer_surrogate_key"),
            F.col("p_sk").alias("product_surrogate_key"), F.col("order_date"), F.col("quantity"),

@@ -39,23 +39,28 @@ def hot_keys(big: DataFrame, keys: Sequence[str], rows_per_split: int,
 
 def split_hot_keys(big: DataFrame, small: DataFrame, big_keys: Sequence[str], small_keys: Sequence[str],
                    rows_per_split: int | None = DEFAULT_ROWS_PER_SPLIT,
-                   max_hot_keys: int = DEFAULT_MAX_HOT_KEYS) -> tuple[DataFrame, DataFrame]:
+                   max_hot_keys: int = DEFAULT_MAX_HOT_KEYS, hot: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Add a ``_salt`` column to both sides; join on the keys plus ``_salt``.
 
+    ``hot`` may be given as (keys..., _splits) - e.g. counted on an input of
+    the big side, which avoids recomputing the big side just to count it.
     ``rows_per_split=None`` turns splitting off (both sides get salt 0).
     """
     if rows_per_split is None:
         return big.withColumn(SALT, F.lit(0)), small.withColumn(SALT, F.lit(0))
-    hot = F.broadcast(hot_keys(big, big_keys, rows_per_split, max_hot_keys))
+    if hot is None:
+        hot = hot_keys(big, big_keys, rows_per_split, max_hot_keys)
+    hot = F.broadcast(hot)
     hk = [f"_hk{i}" for i in range(len(big_keys))]
-    hot_big = hot.select(*[F.col(k).alias(h) for k, h in zip(big_keys, hk)], "_splits")
+    src_keys = [c for c in hot.columns if c != "_splits"]
+    hot_big = hot.select(*[F.col(k).alias(h) for k, h in zip(src_keys, hk)], "_splits")
     cond = [big[k] == hot_big[h] for k, h in zip(big_keys, hk)]
     row_hash = F.xxhash64(*[F.col(c) for c in big.columns])
     big_s = (big.join(hot_big, cond, "left")
                 .withColumn(SALT, F.when(F.col("_splits").isNull(), F.lit(0))
                                    .otherwise(F.pmod(row_hash, F.col("_splits")).cast("int")))
                 .drop("_splits", *hk))
-    hot_small = hot.select(*[F.col(k).alias(h) for k, h in zip(big_keys, hk)], "_splits")
+    hot_small = hot.select(*[F.col(k).alias(h) for k, h in zip(src_keys, hk)], "_splits")
     cond_s = [small[k] == hot_small[h] for k, h in zip(small_keys, hk)]
     small_s = (small.join(hot_small, cond_s, "left")
                     .withColumn(SALT, F.explode(F.when(F.col("_splits").isNull(), F.array(F.lit(0)))

@@ -43,6 +43,7 @@ class Warehouse:
     spark: SparkSession
     root: str
     staged: dict[str, DataFrame]
+    daily_revenue: bool = False   # also keep running revenue per (order day, tier at sale)
 
     # ---- locations -------------------------------------------------------
     def snapshot_path(self, spec: DimensionSpec, load: str) -> str:
@@ -128,6 +129,8 @@ class Warehouse:
              .parquet(self.fact_path))
         if stop_after == "fact_sales":
             raise LoadStopped(f"stopped after writing fact_sales for {target}")
+        if self.daily_revenue:
+            self._advance_daily_revenue(bound.where(F.col("reason").isNull()), base, target)
         stored_fact = self.fact().where(F.col("load_date").isin(loads)) if loads else self.fact().limit(0)
         counts["fact_sales"] = stored_fact.count()
         counts["unmatched_lines"] = bound.where(F.col("reason").isNotNull()).count()
@@ -137,6 +140,30 @@ class Warehouse:
             write_marker(self.spark, f"{self.loads_path}/{target}", target)
         return counts
 
+    def revenue_path(self, load: str) -> str:
+        return f"{self.root}/daily_revenue/snapshot={load}"
+
+    def daily_revenue_totals(self, load: str) -> DataFrame:
+        return self.spark.read.parquet(self.revenue_path(load))
+
+    def _advance_daily_revenue(self, matched: DataFrame, base: str | None, target: str) -> None:
+        """Running totals per (order day, tier): the totals after ``base`` plus this step's rows.
+
+        The totals table has one row per day and tier, so rewriting it per
+        load stays cheap however large the fact grows; each load writes a new
+        version and never overwrites the one it reads.
+        """
+        from strata.functions.money import revenue_sum
+        from strata.functions.text import label
+        from strata.functions.time import day_text
+        inc = (matched.groupBy(day_text("order_date").alias("order_day"), label("membership_tier").alias("tier"))
+                      .agg(revenue_sum().alias("revenue"), F.count(F.lit(1)).alias("lines")))
+        if base is not None and path_exists(self.spark, self.revenue_path(base)):
+            inc = inc.unionByName(self.daily_revenue_totals(base))
+        totals = inc.groupBy("order_day", "tier").agg(F.sum("revenue").cast("decimal(38,2)").alias("revenue"),
+                                                      F.sum("lines").cast("bigint").alias("lines"))
+        totals.coalesce(1).write.mode("overwrite").parquet(self.revenue_path(target))
+
     # ---- jobs ------------------------------------------------------------
     def initial_load(self, load: str = FIRST_LOAD) -> dict[str, int]:
         """First load: both dimensions and the fact from the full snapshot batch."""
