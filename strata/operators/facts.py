@@ -84,32 +84,41 @@ def version_lookup(dim: DataFrame, key: str, prefix: str, carry: dict[str, str])
         *[F.col(c).alias(o) for c, o in carry.items()])
 
 
-def _valid_then(prefix: str, key: Column, ts: Column, load: Column) -> Column:
-    """The version row was valid at ``ts`` in the dimension as it stood after ``load``."""
+def _valid_then(prefix: str, key: Column, ts: Column, load: Column | None) -> Column:
+    """The version row was valid at ``ts`` in the dimension as it stood after ``load``.
+
+    With ``load`` None the dimension is taken as it is (no earlier state).
+    """
     p = prefix
+    base = (F.col(f"{p}key") == key) & (F.col(f"{p}eff") <= ts)
+    if load is None:
+        return base & (ts < F.col(f"{p}exp"))
     still_open = F.col(f"{p}next").isNotNull() & (F.col(f"{p}next") > load)
-    return ((F.col(f"{p}key") == key) & (F.col(f"{p}eff") <= ts) & (F.col(f"{p}vload") <= load)
-            & ((ts < F.col(f"{p}exp")) | still_open))
+    return base & (F.col(f"{p}vload") <= load) & ((ts < F.col(f"{p}exp")) | still_open)
 
 
 def _join_versions(x: DataFrame, versions: DataFrame, prefix: str, key: str, how: str,
-                   rows_per_split: int | None, hot: DataFrame | None) -> DataFrame:
+                   rows_per_split: int | None, hot: DataFrame | None, as_of_load: bool) -> DataFrame:
     big, small = split_hot_keys(x, versions, [key], [f"{prefix}key"], rows_per_split, hot=hot)
     small = small.withColumnRenamed(SALT, "_vsalt")
-    cond = _valid_then(prefix, F.col(key), F.col("order_date"), F.col("load_date")) & (F.col(SALT) == F.col("_vsalt"))
+    load = F.col("load_date") if as_of_load else None
+    cond = _valid_then(prefix, F.col(key), F.col("order_date"), load) & (F.col(SALT) == F.col("_vsalt"))
     return big.join(small, cond, how).drop(SALT, "_vsalt")
 
 
 def bind_lines(lines: DataFrame, spans: DataFrame, customers: DataFrame, products: DataFrame,
                keep_unmatched: bool = False,
-               rows_per_split: int | None = DEFAULT_ROWS_PER_SPLIT) -> DataFrame:
+               rows_per_split: int | None = DEFAULT_ROWS_PER_SPLIT,
+               as_of_load: bool = True) -> DataFrame:
     """Bind deduplicated lines to headers and dimension versions.
 
     ``customers`` / ``products``: dimension frames (snapshot or history).
     Returns the fact columns plus customer_id, membership_tier, product_id (of
     the version), category and list_price, so analyses need no second join.
     With ``keep_unmatched`` every line is kept and unbound ones carry a
-    ``reason``; otherwise only bound lines are returned.
+    ``reason``; otherwise only bound lines are returned.  ``as_of_load=False``
+    looks versions up in the dimensions exactly as given (e.g. only today's
+    active versions) instead of as they stood after each line's load.
     """
     how = "left" if keep_unmatched else "inner"
     cv = version_lookup(customers, "customer_id", "c_", {"membership_tier": "membership_tier"})
@@ -132,8 +141,8 @@ def bind_lines(lines: DataFrame, spans: DataFrame, customers: DataFrame, product
             & (F.col(SALT) == F.col("_hsalt")))
     x = big.join(small, cond, how).drop(SALT, "_hsalt", "span_from", "span_to")
 
-    x = _join_versions(x, cv, "c_", "customer_id", how, rows_per_split, hot_c)
-    x = _join_versions(x, pv, "p_", "product_id", how, rows_per_split, hot_p)
+    x = _join_versions(x, cv, "c_", "customer_id", how, rows_per_split, hot_c, as_of_load)
+    x = _join_versions(x, pv, "p_", "product_id", how, rows_per_split, hot_p, as_of_load)
 
     out = [F.col("order_id"), F.col("c_sk").alias("customer_surrogate_key"),
            F.col("p_sk").alias("product_surrogate_key"), F.col("order_date"), F.col("quantity"),

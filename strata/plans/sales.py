@@ -24,9 +24,11 @@ def fact_sales_initial(spark: SparkSession, folder: str) -> DataFrame:
     return facts.fact_columns(bound_lines(spark, folder, only_load=FIRST_LOAD))
 
 
-def fact_sales_incremental(spark: SparkSession, folder: str, load: str = "2025-06-30") -> DataFrame:
-    """Fact rows of one load: its new lines bound to the versions valid at order time."""
-    return facts.fact_columns(bound_lines(spark, folder, only_load=load))
+def fact_sales_incremental(spark: SparkSession, folder: str, load: str | None = None) -> DataFrame:
+    """Fact rows of one load (default: the newest): its new lines bound to the versions valid at order time."""
+    from strata.plans.common import load_dates
+    target = load or load_dates(spark, folder)[-1]
+    return facts.fact_columns(bound_lines(spark, folder, only_load=target))
 
 
 def _tier(c="membership_tier"):
@@ -87,18 +89,33 @@ def tier_attribution_shift(spark: SparkSession, folder: str) -> DataFrame:
              .agg(revenue_sum().alias("revenue"), F.count(F.lit(1)).alias("lines")))
 
 
-def revenue_around_tier_change(spark: SparkSession, folder: str) -> DataFrame:
-    """Each tier change with the customer's revenue and orders 90 days before and after it."""
+def _near(events: DataFrame, rows: DataFrame, key: str, span_ms: int) -> DataFrame:
+    """Pair each event (key, changed_at) with the key's rows within ``span_ms`` of it.
+
+    Rows are bucketed by ``order_date // span_ms``; an event looks only at the
+    (at most three) buckets its window touches, so a key with a long history
+    never pairs every event with every row.
+    """
+    c = F.col("changed_at")
+    ev = events.withColumn("_b", F.explode(F.sequence(F.floor((c - span_ms) / span_ms).cast("bigint"),
+                                                      F.floor((c + span_ms - 1) / span_ms).cast("bigint"))))
+    rs = rows.withColumn("_rb", F.floor(F.col("order_date") / span_ms).cast("bigint"))
+    cond = ((F.col(key) == F.col("_k")) & (F.col("_b") == F.col("_rb"))
+            & (F.col("order_date") >= c - span_ms) & (F.col("order_date") < c + span_ms))
+    return ev.join(rs, cond, "left").drop("_b", "_rb")
+
+
+def revenue_around_tier_change(spark: SparkSession, folder: str, days: int = 90) -> DataFrame:
+    """Each tier change with the customer's revenue and orders ``days`` days before and after it."""
     from strata.plans.dimensions import tier_changes
-    span = 90 * DAY_MS
+    span = days * DAY_MS
     ch = tier_changes(spark, folder).select("customer_id", "changed_at", "old_tier", "new_tier")
     # one row per (customer, order): revenue of the order's fact lines
     per_order = (sales(spark, folder)
                  .groupBy(F.col("customer_id").alias("_k"), "order_id", "order_date")
                  .agg(F.sum(F.coalesce(line_amount(), F.lit(0))).alias("_rev")))
+    j = _near(ch, per_order, "customer_id", span)
     c = F.col("changed_at")
-    j = ch.join(per_order, (F.col("customer_id") == F.col("_k")) & (F.col("order_date") >= c - span)
-                & (F.col("order_date") < c + span), "left")
     before = F.col("order_date") < c
     after = F.col("order_date") >= c
     return (j.groupBy("customer_id", "changed_at", "old_tier", "new_tier")
@@ -108,17 +125,16 @@ def revenue_around_tier_change(spark: SparkSession, folder: str) -> DataFrame:
                   F.countDistinct(F.when(after, F.col("order_id"))).alias("orders_after")))
 
 
-def price_change_units_effect(spark: SparkSession, folder: str) -> DataFrame:
-    """Each list-price change with units of that product sold 30 days before and after."""
+def price_change_units_effect(spark: SparkSession, folder: str, days: int = 30) -> DataFrame:
+    """Each list-price change with units of that product sold ``days`` days before and after."""
     from strata.plans.dimensions import _price_changes
-    span = 30 * DAY_MS
+    span = days * DAY_MS
     ch = _price_changes(dimension(spark, folder, PRODUCTS))
     # roll lines up per (product, order time) before the range join
     per_time = (sales(spark, folder).groupBy(F.col("product_id").alias("_k"), "order_date")
                 .agg(F.sum(F.col("quantity").cast("bigint")).alias("_u")))
+    j = _near(ch, per_time, "product_id", span)
     c = F.col("changed_at")
-    j = ch.join(per_time, (F.col("product_id") == F.col("_k")) & (F.col("order_date") >= c - span)
-                & (F.col("order_date") < c + span), "left")
     return (j.groupBy("product_id", "changed_at", "old_price", "new_price")
              .agg(F.coalesce(F.sum(F.when(F.col("order_date") < c, F.col("_u"))), F.lit(0)).cast("bigint").alias("units_before"),
                   F.coalesce(F.sum(F.when(F.col("order_date") >= c, F.col("_u"))), F.lit(0)).cast("bigint").alias("units_after")))
@@ -259,7 +275,7 @@ def fact_sales_current_only(spark: SparkSession, folder: str) -> DataFrame:
     spans = facts.header_spans(staged(spark, folder, "staged_orders"))
     cust = dimension(spark, folder, CUSTOMERS).where(F.col("is_active"))
     prod = dimension(spark, folder, PRODUCTS).where(F.col("is_active"))
-    return facts.fact_columns(facts.bind_lines(lines, spans, cust, prod))
+    return facts.fact_columns(facts.bind_lines(lines, spans, cust, prod, as_of_load=False))
 
 
 def line_price_vs_list(spark: SparkSession, folder: str) -> DataFrame:

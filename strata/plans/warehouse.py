@@ -5,6 +5,8 @@ Layout under ``root``::
     dim_customers/snapshot=<L>/                 the customer dimension after load L
     dim_products/snapshot=<L>/                  the product dimension after load L
     fact_sales/load_date=<L>/order_year=<Y>/    fact rows added by load L
+    unmatched_lines/load_date=<L>/              lines of load L the fact could not bind, with the reason
+    daily_revenue/snapshot=<L>/                 running revenue per order day and tier (optional)
     _loads/<L>                                  marker: load L completed
 
 Every step is "advance the warehouse from its last completed load A to load
@@ -22,6 +24,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,6 +56,10 @@ class Warehouse:
     def fact_path(self) -> str:
         return f"{self.root}/fact_sales"
 
+    @property
+    def unmatched_path(self) -> str:
+        return f"{self.root}/unmatched_lines"
+
     @property
     def loads_path(self) -> str:
         return f"{self.root}/_loads"
@@ -123,17 +130,30 @@ class Warehouse:
         spans = facts.header_spans(self.staged["staged_orders"], target)
         bound = facts.bind_lines(lines, spans, merged[CUSTOMERS.name], merged[PRODUCTS.name],
                                  keep_unmatched=True)
-        fact = bound.where(F.col("reason").isNull()).select(*FACT_COLUMNS)
-        (fact.hint("rebalance", "load_date", "order_year").write.mode("overwrite")
-             .option("partitionOverwriteMode", "dynamic").partitionBy("load_date", "order_year")
-             .parquet(self.fact_path))
-        if stop_after == "fact_sales":
-            raise LoadStopped(f"stopped after writing fact_sales for {target}")
-        if self.daily_revenue:
-            self._advance_daily_revenue(bound.where(F.col("reason").isNull()), base, target)
-        stored_fact = self.fact().where(F.col("load_date").isin(loads)) if loads else self.fact().limit(0)
-        counts["fact_sales"] = stored_fact.count()
-        counts["unmatched_lines"] = bound.where(F.col("reason").isNotNull()).count()
+        # used by the fact write, the unmatched report and the running totals;
+        # a lost block is recomputed from its lineage
+        bound = bound.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            fact = bound.where(F.col("reason").isNull()).select(*FACT_COLUMNS)
+            (fact.hint("rebalance", "load_date", "order_year").write.mode("overwrite")
+                 .option("partitionOverwriteMode", "dynamic").partitionBy("load_date", "order_year")
+                 .parquet(self.fact_path))
+            if stop_after == "fact_sales":
+                raise LoadStopped(f"stopped after writing fact_sales for {target}")
+            # lines the fact could not take, kept per load for inspection
+            missed = bound.where(F.col("reason").isNotNull()).select(
+                "order_id", "product_id", "quantity", "unit_price", "reason", "load_date")
+            (missed.hint("rebalance", "load_date").write.mode("overwrite")
+                   .option("partitionOverwriteMode", "dynamic").partitionBy("load_date")
+                   .parquet(self.unmatched_path))
+            if self.daily_revenue:
+                self._advance_daily_revenue(bound.where(F.col("reason").isNull()), base, target)
+        finally:
+            bound.unpersist()
+        counts["fact_sales"] = self.fact().where(F.col("load_date").isin(loads)).count() if loads else 0
+        counts["unmatched_lines"] = (self.spark.read.parquet(self.unmatched_path)
+                                     .where(F.col("load_date").isin(loads)).count()
+                                     if loads and path_exists(self.spark, self.unmatched_path) else 0)
         for load in loads or [target]:
             write_marker(self.spark, f"{self.loads_path}/{load}", target)
         if target not in loads:
