@@ -103,3 +103,237 @@ SELECT order_year, lower(trim(membership_tier)) AS tier,
        CAST(coalesce(sum(quantity), 0) AS BIGINT) AS units, count(*) AS lines
 FROM f GROUP BY 1, 2
 """
+
+# ---- dimension queries ------------------------------------------------------
+
+CUSTOMERS_CURRENT_SQL = f"""
+SELECT customer_id, surrogate_key, first_name, last_name, email, address, membership_tier,
+       lower(trim(membership_tier)) AS membership_tier_label, effective_date
+FROM ({CUSTOMER_HISTORY_SQL}) d WHERE is_active
+"""
+
+PRODUCTS_CURRENT_SQL = f"""
+SELECT product_id, surrogate_key, product_name, lower(trim(category)) AS category_label, price, effective_date
+FROM ({PRODUCT_HISTORY_SQL}) d WHERE is_active
+"""
+
+TIER_CHANGES_SQL = f"""
+WITH v AS (
+  SELECT customer_id, surrogate_key, effective_date, lower(trim(membership_tier)) AS t,
+         lag(lower(trim(membership_tier))) OVER (PARTITION BY customer_id ORDER BY effective_date) AS prev_t,
+         row_number() OVER (PARTITION BY customer_id ORDER BY effective_date) AS n
+  FROM ({CUSTOMER_HISTORY_SQL}) d
+)
+SELECT customer_id, effective_date AS changed_at, prev_t AS old_tier, t AS new_tier, surrogate_key
+FROM v WHERE n > 1 AND prev_t IS DISTINCT FROM t
+"""
+
+ADDRESS_CHANGES_SQL = f"""
+WITH v AS (
+  SELECT customer_id, effective_date, address,
+         lag(address) OVER (PARTITION BY customer_id ORDER BY effective_date) AS prev_a,
+         row_number() OVER (PARTITION BY customer_id ORDER BY effective_date) AS n
+  FROM ({CUSTOMER_HISTORY_SQL}) d
+)
+SELECT customer_id, effective_date AS changed_at, prev_a AS old_address, address AS new_address
+FROM v WHERE n > 1 AND prev_a IS DISTINCT FROM address
+"""
+
+PRICE_CHANGES_SQL = f"""
+WITH v AS (
+  SELECT product_id, effective_date, price,
+         lag(price) OVER (PARTITION BY product_id ORDER BY effective_date) AS prev_p,
+         row_number() OVER (PARTITION BY product_id ORDER BY effective_date) AS n
+  FROM ({PRODUCT_HISTORY_SQL}) d
+)
+SELECT product_id, effective_date AS changed_at, prev_p AS old_price, price AS new_price,
+       CASE WHEN prev_p IS NULL OR price IS NULL OR prev_p = 0 THEN NULL
+            ELSE CAST(price - prev_p AS DOUBLE) / CAST(prev_p AS DOUBLE) END AS pct_change
+FROM v WHERE n > 1 AND prev_p IS DISTINCT FROM price
+"""
+
+# 2024-06-30 12:00:00 as epoch milliseconds
+AS_OF_MS = 1719748800000
+
+CUSTOMERS_AS_OF_SQL = f"""
+SELECT customer_id, surrogate_key, first_name, last_name, email, address, membership_tier,
+       effective_date, expiry_date
+FROM ({CUSTOMER_HISTORY_SQL}) d WHERE effective_date <= {AS_OF_MS} AND {AS_OF_MS} < expiry_date
+"""
+
+PRODUCTS_AS_OF_SQL = f"""
+SELECT product_id, surrogate_key, product_name, category, price, effective_date, expiry_date
+FROM ({PRODUCT_HISTORY_SQL}) d WHERE effective_date <= {AS_OF_MS} AND {AS_OF_MS} < expiry_date
+"""
+
+# 2025-07-01 00:00:00 as epoch milliseconds
+NOW_MS = 1751328000000
+
+TIER_TENURE_SQL = f"""
+SELECT customer_id, lower(trim(membership_tier)) AS tier,
+       CAST(floor(sum(greatest(least(expiry_date, {NOW_MS}) - effective_date, 0)) / 86400000) AS BIGINT) AS days,
+       count(*) AS versions
+FROM ({CUSTOMER_HISTORY_SQL}) d GROUP BY 1, 2
+"""
+
+TIER_MIGRATION_MATRIX_SQL = f"""
+SELECT lpad(CAST(year(make_timestamp(changed_at * 1000)) AS VARCHAR), 4, '0') AS change_year,
+       old_tier, new_tier, count(*) AS moves, count(DISTINCT customer_id) AS customers
+FROM ({TIER_CHANGES_SQL}) c GROUP BY 1, 2, 3
+"""
+
+CUSTOMERS_BY_TIER_MONTHLY_SQL = f"""
+WITH months AS (
+  SELECT strftime(m, '%Y-%m') AS month, epoch_ms(m + INTERVAL 1 MONTH) AS t
+  FROM generate_series(TIMESTAMP '2021-06-01', TIMESTAMP '2025-06-01', INTERVAL 1 MONTH) g(m)
+)
+SELECT month, lower(trim(membership_tier)) AS tier, count(*) AS customers
+FROM months JOIN ({CUSTOMER_HISTORY_SQL}) d ON d.effective_date <= t AND t < d.expiry_date
+GROUP BY 1, 2
+"""
+
+SOURCE_SNAPSHOT_SQL = """
+WITH r AS (
+  SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY last_updated DESC,
+           first_name DESC NULLS LAST, last_name DESC NULLS LAST, email DESC NULLS LAST,
+           address DESC NULLS LAST, membership_tier DESC NULLS LAST, load_date) AS pick
+  FROM staged_customers WHERE last_updated IS NOT NULL
+)
+SELECT customer_id, first_name, last_name, email, address, membership_tier,
+       epoch_ms(last_updated) AS last_updated, load_date AS source_load_date
+FROM r WHERE pick = 1
+"""
+
+READ_STAGING_TYPED_SQL = """
+SELECT product_id, product_name, category, price, epoch_ms(last_updated) AS last_updated, load_date
+FROM staged_products
+"""
+
+LOOKUP_IMPORT_MARK_SQL = """
+WITH t(table_name, dflt) AS (VALUES ('customers', '1970-01-01 00:00:00'), ('products', '1970-01-01 00:00:00'),
+                                     ('orders', '1970-01-01 00:00:00'), ('order_details', '0')),
+s AS (SELECT table_name, max(last_value) AS v FROM import_tracking WHERE last_value IS NOT NULL GROUP BY 1)
+SELECT t.table_name, coalesce(s.v, t.dflt) AS last_value, s.v IS NULL AS is_default
+FROM t LEFT JOIN s USING (table_name)
+"""
+
+# ---- sales queries ----------------------------------------------------------
+
+FACT_COLUMNS_SQL = ("order_id, customer_surrogate_key, product_surrogate_key, order_date, quantity, unit_price, "
+                    "total_amount, order_year, load_date")
+
+FACT_SALES_INITIAL_SQL = f"""
+SELECT {FACT_COLUMNS_SQL} FROM ({BOUND_FACT_SQL}) f WHERE load_date = '2024-01-01'
+"""
+
+REVENUE = "CAST(sum(coalesce(quantity * unit_price, 0)) AS DECIMAL(38,2))"
+UNITS = "CAST(coalesce(sum(quantity), 0) AS BIGINT)"
+
+CURRENT_TIER = f"""(SELECT customer_id AS cid, lower(trim(membership_tier)) AS tier_now
+                    FROM ({CUSTOMER_HISTORY_SQL}) d WHERE is_active)"""
+
+SALES_BY_TIER_CURRENT_SQL = f"""
+SELECT order_year, tier_now AS tier, {REVENUE} AS revenue, {UNITS} AS units, count(*) AS lines
+FROM ({BOUND_FACT_SQL}) f LEFT JOIN {CURRENT_TIER} c ON c.cid = f.customer_id GROUP BY 1, 2
+"""
+
+SALES_BY_CATEGORY_AT_SALE_SQL = f"""
+SELECT order_year, lower(trim(category)) AS category, {REVENUE} AS revenue, {UNITS} AS units, count(*) AS lines
+FROM ({BOUND_FACT_SQL}) f GROUP BY 1, 2
+"""
+
+SALES_BY_PRICE_VERSION_SQL = f"""
+SELECT f.product_surrogate_key, p.product_id, p.price, p.effective_date, p.expiry_date,
+       {UNITS} AS units, {REVENUE} AS revenue, count(*) AS lines
+FROM ({BOUND_FACT_SQL}) f JOIN ({PRODUCT_HISTORY_SQL}) p ON p.surrogate_key = f.product_surrogate_key
+GROUP BY 1, 2, 3, 4, 5
+"""
+
+TIER_ATTRIBUTION_SHIFT_SQL = f"""
+SELECT order_year, lower(trim(membership_tier)) AS tier_at_sale, tier_now, {REVENUE} AS revenue, count(*) AS lines
+FROM ({BOUND_FACT_SQL}) f LEFT JOIN {CURRENT_TIER} c ON c.cid = f.customer_id GROUP BY 1, 2, 3
+"""
+
+MONTHLY_REVENUE_BY_CATEGORY_SQL = f"""
+SELECT strftime(make_timestamp(order_date * 1000), '%Y-%m') AS month, lower(trim(category)) AS category,
+       {REVENUE} AS revenue, count(DISTINCT order_id) AS orders, {UNITS} AS units
+FROM ({BOUND_FACT_SQL}) f GROUP BY 1, 2
+"""
+
+TOP_PRODUCTS_BY_REVENUE_SQL = f"""
+WITH per AS (
+  SELECT order_year, product_id, {REVENUE} AS revenue FROM ({BOUND_FACT_SQL}) f GROUP BY 1, 2
+), r AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY order_year ORDER BY revenue DESC, product_id) AS INTEGER) AS rank
+  FROM per
+)
+SELECT order_year, rank, r.product_id, p.product_name, revenue
+FROM r LEFT JOIN ({PRODUCT_HISTORY_SQL}) p ON p.product_id = r.product_id AND p.is_active
+WHERE rank <= 10
+"""
+
+TOP_CUSTOMERS_BY_REVENUE_SQL = f"""
+WITH per AS (
+  SELECT customer_id, {REVENUE} AS revenue, count(DISTINCT order_id) AS orders
+  FROM ({BOUND_FACT_SQL}) f GROUP BY 1
+), r AS (
+  SELECT *, CAST(row_number() OVER (ORDER BY revenue DESC, customer_id) AS INTEGER) AS rank FROM per
+)
+SELECT rank, customer_id, tier_now AS tier, revenue, orders
+FROM r LEFT JOIN {CURRENT_TIER} c ON c.cid = r.customer_id WHERE rank <= 100
+"""
+
+ORDER_REVENUE = f"""(SELECT order_year, lower(trim(membership_tier)) AS tier, order_id,
+                      CAST(sum(coalesce(quantity * unit_price, 0)) AS DECIMAL(38,2)) AS order_revenue
+                     FROM ({BOUND_FACT_SQL}) f GROUP BY 1, 2, 3)"""
+
+AVERAGE_ORDER_VALUE_BY_TIER_SQL = f"""
+SELECT order_year, tier, count(*) AS orders, CAST(sum(order_revenue) AS DECIMAL(38,2)) AS revenue,
+       CAST(sum(order_revenue) AS DOUBLE) / count(*) AS avg_order_value
+FROM {ORDER_REVENUE} o GROUP BY 1, 2
+"""
+
+FACT_PARTITION_COUNTS_SQL = f"""
+SELECT order_year, load_date, count(*) AS rows, {REVENUE} AS revenue FROM ({BOUND_FACT_SQL}) f GROUP BY 1, 2
+"""
+
+PRODUCTS_NEVER_SOLD_SQL = f"""
+WITH d AS ({PRODUCT_HISTORY_SQL})
+SELECT product_id, product_name, lower(trim(category)) AS category_label, price,
+       (SELECT min(effective_date) FROM d d2 WHERE d2.product_id = d.product_id) AS first_seen
+FROM d WHERE is_active AND product_id NOT IN (SELECT product_id FROM ({BOUND_FACT_SQL}) f)
+"""
+
+DORMANT_CUSTOMERS_BY_TIER_SQL = f"""
+WITH last AS (
+  SELECT customer_id AS cid, max(order_date) AS last_order FROM ({BOUND_FACT_SQL}) f
+  WHERE order_date <= {NOW_MS} GROUP BY 1
+)
+SELECT lower(trim(membership_tier)) AS tier, count(*) AS customers,
+       count(*) FILTER (WHERE last_order IS NULL OR last_order < {NOW_MS} - CAST(180 AS BIGINT) * 86400000) AS dormant,
+       count(*) FILTER (WHERE last_order IS NULL) AS never_ordered
+FROM ({CUSTOMER_HISTORY_SQL}) d LEFT JOIN last ON last.cid = d.customer_id
+WHERE is_active GROUP BY 1
+"""
+
+CUSTOMER_LIFETIME_SUMMARY_SQL = f"""
+WITH f AS ({BOUND_FACT_SQL}), per AS (
+  SELECT customer_id, min(order_date) AS first_order, max(order_date) AS last_order,
+         count(DISTINCT order_id) AS orders, {REVENUE} AS revenue,
+         (list(lower(trim(membership_tier)) ORDER BY order_date, order_id, customer_surrogate_key))[1] AS first_tier
+  FROM f GROUP BY 1
+)
+SELECT per.customer_id, first_order, last_order, orders, revenue, first_tier, tier_now
+FROM per LEFT JOIN {CURRENT_TIER} c ON c.cid = per.customer_id
+"""
+
+CATEGORY_MIX_BY_TIER_SQL = f"""
+WITH per AS (
+  SELECT order_year, lower(trim(membership_tier)) AS tier, lower(trim(category)) AS category, {REVENUE} AS revenue
+  FROM ({BOUND_FACT_SQL}) f GROUP BY 1, 2, 3
+)
+SELECT order_year, tier, category, revenue,
+       CASE WHEN sum(revenue) OVER w = 0 THEN NULL
+            ELSE CAST(revenue AS DOUBLE) / CAST(sum(revenue) OVER w AS DOUBLE) END AS share
+FROM per WINDOW w AS (PARTITION BY order_year, tier)
+"""

@@ -30,3 +30,44 @@ def test_sales_by_tier_at_sale(spark, request, folder_fixture):
     got = sales.sales_by_tier_at_sale(spark, folder)
     want = duck_rows(duck(folder), reference_sql.SALES_BY_TIER_AT_SALE_SQL, got.columns)
     assert rows_of(got) == want
+
+
+CASES = {
+    "customers_current": (dimensions.customers_current, reference_sql.CUSTOMERS_CURRENT_SQL),
+    "products_current": (dimensions.products_current, reference_sql.PRODUCTS_CURRENT_SQL),
+    "tier_changes": (dimensions.tier_changes, reference_sql.TIER_CHANGES_SQL),
+    "address_changes": (dimensions.address_changes, reference_sql.ADDRESS_CHANGES_SQL),
+    "price_changes": (dimensions.price_changes, reference_sql.PRICE_CHANGES_SQL),
+    "customers_as_of": (dimensions.customers_as_of, reference_sql.CUSTOMERS_AS_OF_SQL),
+    "products_as_of": (dimensions.products_as_of, reference_sql.PRODUCTS_AS_OF_SQL),
+    "tier_tenure": (dimensions.tier_tenure, reference_sql.TIER_TENURE_SQL),
+    "tier_migration_matrix": (dimensions.tier_migration_matrix, reference_sql.TIER_MIGRATION_MATRIX_SQL),
+    "customers_by_tier_monthly": (dimensions.customers_by_tier_monthly, reference_sql.CUSTOMERS_BY_TIER_MONTHLY_SQL),
+    "source_snapshot_as_of": (dimensions.source_snapshot_as_of, reference_sql.SOURCE_SNAPSHOT_SQL),
+    "fact_sales_initial": (sales.fact_sales_initial, reference_sql.FACT_SALES_INITIAL_SQL),
+    "sales_by_tier_current": (sales.sales_by_tier_current, reference_sql.SALES_BY_TIER_CURRENT_SQL),
+    "sales_by_category_at_sale": (sales.sales_by_category_at_sale, reference_sql.SALES_BY_CATEGORY_AT_SALE_SQL),
+    "sales_by_price_version": (sales.sales_by_price_version, reference_sql.SALES_BY_PRICE_VERSION_SQL),
+    "tier_attribution_shift": (sales.tier_attribution_shift, reference_sql.TIER_ATTRIBUTION_SHIFT_SQL),
+    "monthly_revenue_by_category": (sales.monthly_revenue_by_category,
+                                    reference_sql.MONTHLY_REVENUE_BY_CATEGORY_SQL),
+    "top_products_by_revenue": (sales.top_products_by_revenue, reference_sql.TOP_PRODUCTS_BY_REVENUE_SQL),
+    "top_customers_by_revenue": (sales.top_customers_by_revenue, reference_sql.TOP_CUSTOMERS_BY_REVENUE_SQL),
+    "average_order_value_by_tier": (sales.average_order_value_by_tier,
+                                    reference_sql.AVERAGE_ORDER_VALUE_BY_TIER_SQL),
+    "fact_partition_counts": (sales.fact_partition_counts, reference_sql.FACT_PARTITION_COUNTS_SQL),
+    "products_never_sold": (sales.products_never_sold, reference_sql.PRODUCTS_NEVER_SOLD_SQL),
+    "dormant_customers_by_tier": (sales.dormant_customers_by_tier, reference_sql.DORMANT_CUSTOMERS_BY_TIER_SQL),
+    "customer_lifetime_summary": (sales.customer_lifetime_summary, reference_sql.CUSTOMER_LIFETIME_SUMMARY_SQL),
+    "category_mix_by_tier": (sales.category_mix_by_tier, reference_sql.CATEGORY_MIX_BY_TIER_SQL),
+}
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+@pytest.mark.parametrize("folder_fixture", ["sf", "odd"])
+def test_query_matches_reference_sql(spark, request, folder_fixture, name):
+    folder = request.getfixturevalue(folder_fixture)
+    fn, sql = CASES[name]
+    got = fn(spark, folder)
+    want = duck_rows(duck(folder), sql, got.columns)
+    assert rows_of(got) == want
