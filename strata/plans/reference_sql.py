@@ -337,3 +337,273 @@ SELECT order_year, tier, category, revenue,
             ELSE CAST(revenue AS DOUBLE) / CAST(sum(revenue) OVER w AS DOUBLE) END AS share
 FROM per WINDOW w AS (PARTITION BY order_year, tier)
 """
+
+# ---- every line with the reason it could not be bound (null when bound) ------
+
+LINE_OUTCOMES_SQL = f"""
+WITH cust AS ({CUSTOMER_HISTORY_SQL}), prod AS ({PRODUCT_HISTORY_SQL}),
+lines AS (
+  SELECT order_id, product_id, quantity, unit_price, min(load_date) AS load_date,
+         row_number() OVER () AS line_no
+  FROM staged_order_details WHERE order_id IS NOT NULL AND product_id IS NOT NULL
+  GROUP BY order_id, product_id, quantity, unit_price
+), heads AS (
+  SELECT order_id, customer_id, order_date, total_amount, min(load_date) AS first_load
+  FROM staged_orders WHERE order_id IS NOT NULL
+  GROUP BY order_id, customer_id, order_date, total_amount
+), hdr AS (
+  SELECT l.line_no, h.customer_id, epoch_ms(h.order_date) AS order_ms,
+         row_number() OVER (PARTITION BY l.line_no ORDER BY h.first_load DESC, h.total_amount DESC NULLS LAST,
+                            h.customer_id DESC NULLS LAST, h.order_date DESC NULLS LAST) AS pick
+  FROM lines l JOIN heads h ON h.order_id = l.order_id AND h.first_load <= l.load_date
+), x AS (
+  SELECT l.*, hdr.line_no IS NOT NULL AS has_header, hdr.customer_id, hdr.order_ms
+  FROM lines l LEFT JOIN hdr ON hdr.line_no = l.line_no AND hdr.pick = 1
+), y AS (
+  SELECT x.*,
+    EXISTS (SELECT 1 FROM cust c WHERE c.customer_id = x.customer_id AND c.load_date <= x.load_date) AS cust_known,
+    EXISTS (SELECT 1 FROM cust c WHERE c.customer_id = x.customer_id AND c.load_date <= x.load_date
+                                   AND c.effective_date <= x.order_ms) AS cust_ok,
+    EXISTS (SELECT 1 FROM prod p WHERE p.product_id = x.product_id AND p.load_date <= x.load_date) AS prod_known,
+    EXISTS (SELECT 1 FROM prod p WHERE p.product_id = x.product_id AND p.load_date <= x.load_date
+                                   AND p.effective_date <= x.order_ms) AS prod_ok
+  FROM x
+)
+SELECT order_id, product_id, quantity, unit_price, load_date,
+       CASE WHEN NOT has_header THEN 'no_header'
+            WHEN customer_id IS NULL OR NOT cust_known THEN 'no_customer'
+            WHEN NOT cust_ok THEN 'customer_not_yet_valid'
+            WHEN NOT prod_known THEN 'no_product'
+            WHEN NOT prod_ok THEN 'product_not_yet_valid' END AS reason
+FROM y
+"""
+
+UNMATCHED_LINES_SQL = f"""
+SELECT order_id, product_id, quantity, unit_price, load_date, reason FROM ({LINE_OUTCOMES_SQL}) o
+WHERE reason IS NOT NULL
+"""
+
+LOAD_RECONCILIATION_SQL = f"""
+WITH raw AS (SELECT load_date, count(*) AS staged_rows FROM staged_order_details GROUP BY 1),
+o AS (SELECT load_date, count(*) AS lines, count(*) FILTER (WHERE reason IS NULL) AS fact_rows,
+             count(*) FILTER (WHERE reason IS NOT NULL) AS unmatched
+      FROM ({LINE_OUTCOMES_SQL}) x GROUP BY 1)
+SELECT raw.load_date, staged_rows, coalesce(lines, 0) AS lines, coalesce(fact_rows, 0) AS fact_rows,
+       coalesce(unmatched, 0) AS unmatched
+FROM raw LEFT JOIN o USING (load_date)
+"""
+
+# ---- staged-data audits -----------------------------------------------------
+
+KEY_VIOLATIONS_SQL = """
+WITH h AS (SELECT DISTINCT order_id, customer_id, order_date, total_amount FROM staged_orders),
+l AS (SELECT DISTINCT order_id, product_id, quantity, unit_price FROM staged_order_details)
+SELECT 'duplicate_order' AS kind, CAST(order_id AS VARCHAR) AS key_text, count(*) AS occurrences
+FROM h GROUP BY order_id HAVING count(*) > 1
+UNION ALL
+SELECT 'duplicate_line', CAST(order_id AS VARCHAR) || '/' || CAST(product_id AS VARCHAR), count(*)
+FROM l GROUP BY order_id, product_id HAVING count(*) > 1
+UNION ALL
+SELECT 'orphan_customer', CAST(customer_id AS VARCHAR), count(*) FROM h
+WHERE customer_id IS NOT NULL
+  AND customer_id NOT IN (SELECT customer_id FROM staged_customers WHERE customer_id IS NOT NULL)
+GROUP BY customer_id
+UNION ALL
+SELECT 'orphan_order', CAST(order_id AS VARCHAR), count(*) FROM l
+WHERE order_id NOT IN (SELECT order_id FROM staged_orders WHERE order_id IS NOT NULL)
+GROUP BY order_id
+UNION ALL
+SELECT 'orphan_product', CAST(product_id AS VARCHAR), count(*) FROM l
+WHERE product_id NOT IN (SELECT product_id FROM staged_products WHERE product_id IS NOT NULL)
+GROUP BY product_id
+"""
+
+
+def _duplicates_sql(table: str, content: str) -> str:
+    return f"""
+    SELECT '{table}' AS table_name, load_date, CAST(sum(copies - 1) AS BIGINT) AS retry_copies,
+           count(*) FILTER (WHERE first_load < load_date) AS replayed_rows
+    FROM (SELECT *, min(load_date) OVER (PARTITION BY {content}) AS first_load
+          FROM (SELECT {content}, load_date, count(*) AS copies FROM {table} GROUP BY ALL) g) f
+    GROUP BY load_date HAVING sum(copies - 1) > 0 OR count(*) FILTER (WHERE first_load < load_date) > 0
+    """
+
+
+DUPLICATE_STAGED_ROWS_SQL = " UNION ALL ".join([
+    _duplicates_sql("staged_customers",
+                    "customer_id, first_name, last_name, email, address, membership_tier, last_updated"),
+    _duplicates_sql("staged_products", "product_id, product_name, category, price, last_updated"),
+    _duplicates_sql("staged_orders", "order_id, customer_id, order_date, total_amount"),
+    _duplicates_sql("staged_order_details", "order_id, product_id, quantity, unit_price"),
+])
+
+LATEST_HEADER_SQL = """
+SELECT order_id, customer_id, order_date, total_amount FROM (
+  SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY first_load DESC, total_amount DESC NULLS LAST,
+                               customer_id DESC NULLS LAST, order_date DESC NULLS LAST) AS pick
+  FROM (SELECT order_id, customer_id, order_date, total_amount, min(load_date) AS first_load
+        FROM staged_orders WHERE order_id IS NOT NULL GROUP BY 1, 2, 3, 4) d) r
+WHERE pick = 1
+"""
+
+ORDER_LINE_TOTALS_SQL = """
+SELECT order_id, CAST(sum(coalesce(quantity * unit_price, 0)) AS DECIMAL(38,2)) AS computed, count(*) AS n
+FROM (SELECT DISTINCT order_id, product_id, quantity, unit_price FROM staged_order_details
+      WHERE order_id IS NOT NULL) l GROUP BY 1
+"""
+
+ORDER_TOTAL_MISMATCH_SQL = f"""
+WITH h AS ({LATEST_HEADER_SQL}), t AS ({ORDER_LINE_TOTALS_SQL})
+SELECT h.order_id, h.total_amount AS stored_total,
+       coalesce(t.computed, CAST(0 AS DECIMAL(38,2))) AS computed_total,
+       CAST(h.total_amount - coalesce(t.computed, 0) AS DECIMAL(38,2)) AS difference,
+       coalesce(t.n, 0) AS lines
+FROM h LEFT JOIN t USING (order_id)
+WHERE h.total_amount IS NULL OR h.total_amount <> coalesce(t.computed, 0)
+"""
+
+REFRESH_ORDER_TOTALS_SQL = f"""
+WITH h AS ({LATEST_HEADER_SQL}), t AS ({ORDER_LINE_TOTALS_SQL})
+SELECT h.order_id, h.customer_id, epoch_ms(h.order_date) AS order_date,
+       CASE WHEN t.order_id IS NOT NULL THEN CAST(t.computed AS DECIMAL(10,2)) ELSE h.total_amount END AS total_amount
+FROM h LEFT JOIN t USING (order_id)
+"""
+
+QUARANTINE_INVALID_ROWS_SQL = """
+SELECT table_name, load_date, rule, count(*) AS rows FROM (
+  SELECT 'staged_customers' AS table_name, load_date,
+         CASE WHEN last_updated IS NULL THEN 'null_timestamp' WHEN customer_id IS NULL THEN 'null_key' END AS rule
+  FROM staged_customers
+  UNION ALL
+  SELECT 'staged_products', load_date,
+         CASE WHEN last_updated IS NULL THEN 'null_timestamp' WHEN product_id IS NULL THEN 'null_key' END
+  FROM staged_products
+  UNION ALL
+  SELECT 'staged_orders', load_date,
+         CASE WHEN customer_id IS NULL THEN 'null_customer' WHEN order_date IS NULL THEN 'null_order_date'
+              WHEN order_id IS NULL THEN 'null_key' END
+  FROM staged_orders
+  UNION ALL
+  SELECT 'staged_order_details', load_date,
+         CASE WHEN order_id IS NULL OR product_id IS NULL THEN 'null_key' END
+  FROM staged_order_details) r
+WHERE rule IS NOT NULL GROUP BY 1, 2, 3
+"""
+
+
+def _late_sql(table: str, entity: str, key: str, attrs: str) -> str:
+    same = " AND ".join(f"s.{c} IS NOT DISTINCT FROM r.{c}" for c in [key, *attrs.split(", "), "last_updated"])
+    return f"""
+    SELECT '{entity}' AS entity, {key} AS key_id, epoch_ms(last_updated) AS last_updated, load_date,
+           epoch_ms(newest_before) AS newest_before, kind
+    FROM (
+      SELECT r.*,
+        (SELECT max(s.last_updated) FROM {table} s WHERE s.{key} = r.{key} AND s.load_date < r.load_date
+           AND s.last_updated IS NOT NULL) AS newest_before,
+        CASE WHEN EXISTS (SELECT 1 FROM {table} s WHERE s.load_date < r.load_date AND {same})
+             THEN 'replay' ELSE 'late' END AS kind
+      FROM (SELECT DISTINCT * FROM {table} WHERE {key} IS NOT NULL AND last_updated IS NOT NULL) r) p
+    WHERE last_updated <= newest_before
+    """
+
+
+LATE_DIMENSION_WRITES_SQL = (
+    _late_sql("staged_customers", "customer", "customer_id",
+              "first_name, last_name, email, address, membership_tier")
+    + " UNION ALL " + _late_sql("staged_products", "product", "product_id", "product_name, category, price"))
+
+BACKDATED_ORDERS_SQL = """
+WITH first AS (
+  SELECT order_id, customer_id, order_date, total_amount, min(load_date) AS load_date
+  FROM staged_orders WHERE load_date > '2024-01-01' AND order_id IS NOT NULL GROUP BY 1, 2, 3, 4
+), one AS (
+  SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY load_date, order_date NULLS FIRST) AS pick FROM first
+), pb AS (SELECT load_date AS ld, max(order_date) AS bmax FROM staged_orders GROUP BY 1),
+o AS (
+  SELECT one.*, (SELECT max(bmax) FROM pb WHERE pb.ld < one.load_date) AS mark,
+         date_diff('day', CAST(order_date AS DATE), CAST(load_date AS DATE)) AS lag
+  FROM one WHERE pick = 1
+)
+SELECT order_id, epoch_ms(order_date) AS order_date, load_date, CAST(lag AS INTEGER) AS lag_days,
+       coalesce(order_date <= mark, false) AS missed_by_date_mark
+FROM o WHERE lag > 1 AND CAST(order_date AS DATE) <= CAST(load_date AS DATE)
+"""
+
+CUSTOMER_VERSION_AT_ORDER_SQL = f"""
+WITH h AS ({LATEST_HEADER_SQL}), c AS ({CUSTOMER_HISTORY_SQL})
+SELECT h.order_id, h.customer_id, epoch_ms(h.order_date) AS order_date, c.surrogate_key, c.membership_tier
+FROM h LEFT JOIN c ON c.customer_id = h.customer_id AND c.effective_date <= epoch_ms(h.order_date)
+                  AND epoch_ms(h.order_date) < c.expiry_date
+"""
+
+LINE_PRICE_VS_LIST_SQL = f"""
+WITH h AS ({LATEST_HEADER_SQL}), p AS ({PRODUCT_HISTORY_SQL}),
+l AS (SELECT DISTINCT order_id, product_id, quantity, unit_price FROM staged_order_details WHERE order_id IS NOT NULL)
+SELECT l.order_id, l.product_id, l.quantity, l.unit_price, p.price AS list_price,
+       CAST(p.price - l.unit_price AS DECIMAL(11,2)) AS discount
+FROM l JOIN h ON h.order_id = l.order_id
+LEFT JOIN p ON p.product_id = l.product_id AND p.effective_date <= epoch_ms(h.order_date)
+           AND epoch_ms(h.order_date) < p.expiry_date
+"""
+
+LATEST_LOAD_SQL = """(SELECT max(load_date) FROM (
+  SELECT load_date FROM staged_customers UNION ALL SELECT load_date FROM staged_products
+  UNION ALL SELECT load_date FROM staged_orders UNION ALL SELECT load_date FROM staged_order_details) a)"""
+
+FACT_SALES_INCREMENTAL_SQL = f"""
+SELECT {FACT_COLUMNS_SQL} FROM ({BOUND_FACT_SQL}) f WHERE load_date = {LATEST_LOAD_SQL}
+"""
+
+FACT_SALES_CURRENT_ONLY_SQL = f"""
+WITH cust AS ({CUSTOMER_HISTORY_SQL}), prod AS ({PRODUCT_HISTORY_SQL}),
+lines AS (
+  SELECT order_id, product_id, quantity, unit_price, min(load_date) AS load_date, row_number() OVER () AS line_no
+  FROM staged_order_details WHERE order_id IS NOT NULL AND product_id IS NOT NULL
+  GROUP BY order_id, product_id, quantity, unit_price
+), heads AS (
+  SELECT order_id, customer_id, order_date, total_amount, min(load_date) AS first_load
+  FROM staged_orders WHERE order_id IS NOT NULL GROUP BY 1, 2, 3, 4
+), lh AS (
+  SELECT l.*, h.customer_id, epoch_ms(h.order_date) AS order_ms, h.total_amount,
+         row_number() OVER (PARTITION BY l.line_no ORDER BY h.first_load DESC, h.total_amount DESC NULLS LAST,
+                            h.customer_id DESC NULLS LAST, h.order_date DESC NULLS LAST) AS pick
+  FROM lines l JOIN heads h ON h.order_id = l.order_id AND h.first_load <= l.load_date
+)
+SELECT lh.order_id, c.surrogate_key AS customer_surrogate_key, p.surrogate_key AS product_surrogate_key,
+       order_ms AS order_date, quantity, unit_price, total_amount,
+       lpad(CAST(year(make_timestamp(order_ms * 1000)) AS VARCHAR), 4, '0') AS order_year, lh.load_date
+FROM lh JOIN cust c ON c.customer_id = lh.customer_id AND c.is_active AND c.effective_date <= order_ms
+                    AND order_ms < c.expiry_date
+        JOIN prod p ON p.product_id = lh.product_id AND p.is_active AND p.effective_date <= order_ms
+                    AND order_ms < p.expiry_date
+WHERE pick = 1
+"""
+
+REVENUE_AROUND_TIER_CHANGE_SQL = f"""
+WITH ch AS ({TIER_CHANGES_SQL}),
+po AS (SELECT customer_id, order_id, order_date, sum(coalesce(quantity * unit_price, 0)) AS rev
+       FROM ({BOUND_FACT_SQL}) f GROUP BY 1, 2, 3)
+SELECT ch.customer_id, ch.changed_at, ch.old_tier, ch.new_tier,
+  CAST(coalesce(sum(rev) FILTER (WHERE order_date < changed_at), 0) AS DECIMAL(38,2)) AS revenue_before,
+  CAST(coalesce(sum(rev) FILTER (WHERE order_date >= changed_at), 0) AS DECIMAL(38,2)) AS revenue_after,
+  count(DISTINCT order_id) FILTER (WHERE order_date < changed_at) AS orders_before,
+  count(DISTINCT order_id) FILTER (WHERE order_date >= changed_at) AS orders_after
+FROM ch LEFT JOIN po ON po.customer_id = ch.customer_id
+  AND po.order_date >= ch.changed_at - CAST(90 AS BIGINT) * 86400000
+  AND po.order_date < ch.changed_at + CAST(90 AS BIGINT) * 86400000
+GROUP BY 1, 2, 3, 4
+"""
+
+PRICE_CHANGE_UNITS_EFFECT_SQL = f"""
+WITH ch AS ({PRICE_CHANGES_SQL}), f AS ({BOUND_FACT_SQL})
+SELECT ch.product_id, ch.changed_at, ch.old_price, ch.new_price,
+  CAST(coalesce(sum(quantity) FILTER (WHERE order_date < changed_at), 0) AS BIGINT) AS units_before,
+  CAST(coalesce(sum(quantity) FILTER (WHERE order_date >= changed_at), 0) AS BIGINT) AS units_after
+FROM ch LEFT JOIN f ON f.product_id = ch.product_id
+  AND f.order_date >= ch.changed_at - CAST(30 AS BIGINT) * 86400000
+  AND f.order_date < ch.changed_at + CAST(30 AS BIGINT) * 86400000
+GROUP BY 1, 2, 3, 4
+"""
+
+# The stored fact of every load, as the backfill and the streaming append leave it.
+FACT_SQL = f"SELECT {FACT_COLUMNS_SQL} FROM ({BOUND_FACT_SQL}) f"

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from strata.plans import dimensions, reference_sql, sales
+from strata.plans import dimensions, ingest, quality, reference_sql, sales
 from tests.conftest import duck, duck_rows, rows_of
 
 
@@ -60,6 +60,24 @@ CASES = {
     "dormant_customers_by_tier": (sales.dormant_customers_by_tier, reference_sql.DORMANT_CUSTOMERS_BY_TIER_SQL),
     "customer_lifetime_summary": (sales.customer_lifetime_summary, reference_sql.CUSTOMER_LIFETIME_SUMMARY_SQL),
     "category_mix_by_tier": (sales.category_mix_by_tier, reference_sql.CATEGORY_MIX_BY_TIER_SQL),
+    "unmatched_lines": (quality.unmatched_lines, reference_sql.UNMATCHED_LINES_SQL),
+    "load_reconciliation": (quality.load_reconciliation, reference_sql.LOAD_RECONCILIATION_SQL),
+    "key_violations": (quality.key_violations, reference_sql.KEY_VIOLATIONS_SQL),
+    "duplicate_staged_rows": (quality.duplicate_staged_rows, reference_sql.DUPLICATE_STAGED_ROWS_SQL),
+    "order_total_mismatch": (quality.order_total_mismatch, reference_sql.ORDER_TOTAL_MISMATCH_SQL),
+    "refresh_order_totals": (quality.refresh_order_totals, reference_sql.REFRESH_ORDER_TOTALS_SQL),
+    "quarantine_invalid_rows": (quality.quarantine_invalid_rows, reference_sql.QUARANTINE_INVALID_ROWS_SQL),
+    "late_dimension_writes": (quality.late_dimension_writes, reference_sql.LATE_DIMENSION_WRITES_SQL),
+    "backdated_orders": (quality.backdated_orders, reference_sql.BACKDATED_ORDERS_SQL),
+    "customer_version_at_order": (sales.customer_version_at_order, reference_sql.CUSTOMER_VERSION_AT_ORDER_SQL),
+    "line_price_vs_list": (sales.line_price_vs_list, reference_sql.LINE_PRICE_VS_LIST_SQL),
+    "fact_sales_incremental": (sales.fact_sales_incremental, reference_sql.FACT_SALES_INCREMENTAL_SQL),
+    "fact_sales_current_only": (sales.fact_sales_current_only, reference_sql.FACT_SALES_CURRENT_ONLY_SQL),
+    "revenue_around_tier_change": (sales.revenue_around_tier_change,
+                                   reference_sql.REVENUE_AROUND_TIER_CHANGE_SQL),
+    "price_change_units_effect": (sales.price_change_units_effect, reference_sql.PRICE_CHANGE_UNITS_EFFECT_SQL),
+    "read_staging_typed": (ingest.read_staging_typed, reference_sql.READ_STAGING_TYPED_SQL),
+    "lookup_import_mark": (ingest.lookup_import_mark, reference_sql.LOOKUP_IMPORT_MARK_SQL),
 }
 
 
