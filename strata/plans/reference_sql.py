@@ -607,3 +607,29 @@ GROUP BY 1, 2, 3, 4
 
 # The stored fact of every load, as the backfill and the streaming append leave it.
 FACT_SQL = f"SELECT {FACT_COLUMNS_SQL} FROM ({BOUND_FACT_SQL}) f"
+
+DAILY_REVENUE_BY_TIER_SQL = f"""
+SELECT strftime(make_timestamp(order_date * 1000), '%Y-%m-%d') AS order_day,
+       lower(trim(membership_tier)) AS tier, {REVENUE} AS revenue, count(*) AS lines
+FROM ({BOUND_FACT_SQL}) f GROUP BY 1, 2
+"""
+
+
+def _initial_history_sql(table: str, key: str, attrs: str) -> str:
+    order = ", ".join(f"{a} DESC NULLS LAST" for a in attrs.split(", "))
+    return f"""
+    WITH c AS (SELECT *, row_number() OVER (PARTITION BY {key}, last_updated ORDER BY {order}) AS pick
+               FROM {table} WHERE load_date = '2024-01-01' AND {key} IS NOT NULL AND last_updated IS NOT NULL)
+    SELECT CAST(row_number() OVER (ORDER BY {key}, last_updated) AS BIGINT) AS surrogate_key, {key}, {attrs},
+           epoch_ms(last_updated) AS effective_date,
+           CAST(coalesce(epoch_ms(lead(last_updated) OVER (PARTITION BY {key} ORDER BY last_updated)),
+                         253402214400000) AS BIGINT) AS expiry_date,
+           lead(last_updated) OVER (PARTITION BY {key} ORDER BY last_updated) IS NULL AS is_active,
+           load_date
+    FROM c WHERE pick = 1
+    """
+
+
+SCD2_INITIAL_CUSTOMERS_SQL = _initial_history_sql(
+    "staged_customers", "customer_id", "first_name, last_name, email, address, membership_tier")
+SCD2_INITIAL_PRODUCTS_SQL = _initial_history_sql("staged_products", "product_id", "product_name, category, price")
