@@ -13,8 +13,8 @@ or from a stored snapshot (where it is null); in both cases "as it stood after
 L" is the version row's own interval unless its successor was created by a
 later load, in which case it was still open at L.  So every load - one day or
 all of history at once - is a single set of keyed joins with a range condition,
-never a loop over days.  Hot keys (a house account, a best-selling product, a
-huge order) are split before each join.
+never a loop over days.  Hot customers and products (a house account, a
+best-selling product) are split into sub-keys before their joins.
 """
 
 from __future__ import annotations
@@ -106,17 +106,34 @@ def _join_versions(x: DataFrame, versions: DataFrame, prefix: str, key: str, how
     return big.join(small, cond, how).drop(SALT, "_vsalt")
 
 
+def hot_inputs(raw_lines: DataFrame, raw_headers: DataFrame,
+               rows_per_split: int | None = DEFAULT_ROWS_PER_SPLIT) -> dict[str, DataFrame] | None:
+    """Hot products and customers counted on the raw staged tables.
+
+    Counting the raw rows (copies included, which only errs towards
+    splitting) needs one column and a map-side combined aggregate, instead of
+    recomputing the deduplicated inputs.
+    """
+    if rows_per_split is None:
+        return None
+    return {"product_id": hot_keys(raw_lines, ["product_id"], rows_per_split),
+            # orders per customer stand in for lines per customer (an order has few lines)
+            "customer_id": hot_keys(raw_headers, ["customer_id"], max(1, rows_per_split // 4))}
+
+
 def bind_lines(lines: DataFrame, spans: DataFrame, customers: DataFrame, products: DataFrame,
                keep_unmatched: bool = False,
                rows_per_split: int | None = DEFAULT_ROWS_PER_SPLIT,
-               as_of_load: bool = True) -> DataFrame:
+               as_of_load: bool = True, hot: dict[str, DataFrame] | None = None) -> DataFrame:
     """Bind deduplicated lines to headers and dimension versions.
 
     ``customers`` / ``products``: dimension frames (snapshot or history).
     Returns the fact columns plus customer_id, membership_tier, product_id (of
     the version), category and list_price, so analyses need no second join.
     With ``keep_unmatched`` every line is kept and unbound ones carry a
-    ``reason``; otherwise only bound lines are returned.  ``as_of_load=False``
+    ``reason``; otherwise only bound lines are returned.  ``hot`` gives the hot
+    keys (see ``hot_inputs``); by default they are counted on ``lines`` and
+    ``spans``.  ``as_of_load=False``
     looks versions up in the dimensions exactly as given (e.g. only today's
     active versions) instead of as they stood after each line's load.
     """
@@ -126,20 +143,21 @@ def bind_lines(lines: DataFrame, spans: DataFrame, customers: DataFrame, product
     h = spans.select(F.col("order_id").alias("h_order_id"), "customer_id", "order_date", "total_amount",
                      "span_from", "span_to")
 
-    # Hot keys are counted on the inputs (deduplicated lines, headers), so the
-    # joined intermediate results are never recomputed just to be counted.
-    hot_o = hot_p = hot_c = None
+    # Hot customers and products are counted on the inputs (headers, deduplicated
+    # lines; map-side combined, so the shuffle carries one row per key and
+    # partition), never on the joined intermediate results.  The header join
+    # is left to adaptive skew handling: its build side has one row per order
+    # and span, and counting nearly unique order ids would shuffle them all.
+    hot_p = hot_c = None
     if rows_per_split is not None:
-        hot_o = hot_keys(lines, ["order_id"], rows_per_split)
-        hot_p = hot_keys(lines, ["product_id"], rows_per_split)
-        # orders per customer stand in for lines per customer (an order has few lines)
-        hot_c = hot_keys(spans.where(F.col("span_to").isNull()), ["customer_id"], max(1, rows_per_split // 4))
-    big, small = split_hot_keys(lines, h, ["order_id"], ["h_order_id"], rows_per_split, hot=hot_o)
-    small = small.withColumnRenamed(SALT, "_hsalt")
+        if hot is None:
+            hot = {"product_id": hot_keys(lines, ["product_id"], rows_per_split),
+                   "customer_id": hot_keys(spans.where(F.col("span_to").isNull()), ["customer_id"],
+                                           max(1, rows_per_split // 4))}
+        hot_p, hot_c = hot["product_id"], hot["customer_id"]
     cond = ((F.col("order_id") == F.col("h_order_id")) & (F.col("span_from") <= F.col("load_date"))
-            & (F.col("span_to").isNull() | (F.col("load_date") < F.col("span_to")))
-            & (F.col(SALT) == F.col("_hsalt")))
-    x = big.join(small, cond, how).drop(SALT, "_hsalt", "span_from", "span_to")
+            & (F.col("span_to").isNull() | (F.col("load_date") < F.col("span_to"))))
+    x = lines.join(h, cond, how).drop("span_from", "span_to")
 
     x = _join_versions(x, cv, "c_", "customer_id", how, rows_per_split, hot_c, as_of_load)
     x = _join_versions(x, pv, "p_", "product_id", how, rows_per_split, hot_p, as_of_load)

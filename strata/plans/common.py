@@ -31,13 +31,16 @@ def bound_lines(spark: SparkSession, folder: str, keep_unmatched: bool = False,
     day's fact); the lookups still see everything up to it.
     """
     limit = only_load or through
-    lines = facts.distinct_lines(staged(spark, folder, "staged_order_details"), limit)
+    raw_lines = staged(spark, folder, "staged_order_details")
+    raw_headers = staged(spark, folder, "staged_orders")
+    lines = facts.distinct_lines(raw_lines, limit)
     if only_load is not None:
         lines = lines.where(F.col("load_date") == only_load)
-    spans = facts.header_spans(staged(spark, folder, "staged_orders"), limit)
+    spans = facts.header_spans(raw_headers, limit)
     cust = history(spark, folder, CUSTOMERS, limit)
     prod = history(spark, folder, PRODUCTS, limit)
-    return facts.bind_lines(lines, spans, cust, prod, keep_unmatched=keep_unmatched)
+    return facts.bind_lines(lines, spans, cust, prod, keep_unmatched=keep_unmatched,
+                            hot=facts.hot_inputs(raw_lines, raw_headers))
 
 
 def sales(spark: SparkSession, folder: str) -> DataFrame:

@@ -43,7 +43,9 @@ def _merge_through(spark: SparkSession, folder: str, spec: DimensionSpec, load:
         return spark.createDataFrame([], scd2_schema(spec))
     target = dates[-1]
     prev = dates[-2] if len(dates) > 1 else None
-    base = dimension(spark, folder, spec, prev) if prev else None
+    # the dimension as of the previous load, materialised in the checkpoint
+    # folder and read from there, as a stored snapshot would be
+    base = dimension(spark, folder, spec, prev).checkpoint(eager=True) if prev else None
     batch = staged(spark, folder, spec.staged).where(F.col("load_date") == target)
     return scd2.merge(base, batch, spec).select(*spec.columns)
 

@@ -128,8 +128,10 @@ class Warehouse:
         if base is not None:
             lines = lines.where(F.col("load_date") > base)
         spans = facts.header_spans(self.staged["staged_orders"], target)
+        hot = facts.hot_inputs(self.staged["staged_order_details"].where(F.col("load_date") <= target),
+                               self.staged["staged_orders"].where(F.col("load_date") <= target))
         bound = facts.bind_lines(lines, spans, merged[CUSTOMERS.name], merged[PRODUCTS.name],
-                                 keep_unmatched=True)
+                                 keep_unmatched=True, hot=hot)
         # used by the fact write, the unmatched report and the running totals;
         # a lost block is recomputed from its lineage
         bound = bound.persist(StorageLevel.MEMORY_AND_DISK)
