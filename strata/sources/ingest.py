@@ -78,8 +78,14 @@ def create_warehouse_tables(spark: SparkSession, root: str, prefix: str) -> None
 
 
 def store_marks(spark: SparkSession, rows: list[tuple], root: str) -> DataFrame:
-    """Replace the tracking table in one write (the rows are four small tuples)."""
+    """Replace the tracking table in one write (the rows are four small tuples).
+
+    A copy is kept per load date under ``import_tracking_history`` so that a
+    rerun of a load can start again from the marks that were current before it.
+    """
     df = spark.createDataFrame(rows, TRACKING_SCHEMA)
+    load = rows[0][2]
+    df.coalesce(1).write.mode("overwrite").parquet(f"{root}/import_tracking_history/load_date={load}")
     df.coalesce(1).write.mode("overwrite").parquet(f"{root}/import_tracking")
     return spark.read.schema(TRACKING_SCHEMA).parquet(f"{root}/import_tracking")
 
@@ -88,6 +94,17 @@ def read_marks(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(TRACKING_SCHEMA).parquet(f"{root}/import_tracking")
 
 
+def marks_before(spark: SparkSession, root: str, load_date: str) -> DataFrame:
+    """The marks that were current before the import of ``load_date`` (for first runs and reruns)."""
+    from strata.session import list_subdirs
+    kept = sorted(d.split("=", 1)[1] for d in list_subdirs(spark, f"{root}/import_tracking_history")
+                  if d.startswith("load_date="))
+    earlier = [d for d in kept if d < load_date]
+    if not earlier:
+        raise ValueError(f"no import finished before {load_date}; run the initial import first")
+    return spark.read.schema(TRACKING_SCHEMA).parquet(f"{root}/import_tracking_history/load_date={earlier[-1]}")
+
+
 def initial_import(spark: SparkSession, sources: dict[str, DataFrame], root: str,
                    load_date: str = FIRST_LOAD, prefix: str | None = "") -> DataFrame:
     """Copy every source table whole into batch ``load_date`` and seed the marks.
