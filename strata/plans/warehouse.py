@@ -121,7 +121,10 @@ class Warehouse:
                 .write.mode("overwrite").parquet(self.snapshot_path(spec, target)))
             stored = self.dimension(spec, target)
             counts[spec.name] = stored.count()
-            merged[spec.name] = scd2.with_next_load(stored, spec)
+            # Lines of several loads need the dimension as it stood after each
+            # of them, which the successor's load date tells; lines of a single
+            # load see the new snapshot as it is, so that self-join is skipped.
+            merged[spec.name] = scd2.with_next_load(stored, spec) if len(loads) > 1 else stored
             if stop_after == spec.name:
                 raise LoadStopped(f"stopped after writing {spec.name} for {target}")
         lines = facts.distinct_lines(self.staged["staged_order_details"], target)
@@ -131,7 +134,7 @@ class Warehouse:
         hot = facts.hot_inputs(self.staged["staged_order_details"].where(F.col("load_date") <= target),
                                self.staged["staged_orders"].where(F.col("load_date") <= target))
         bound = facts.bind_lines(lines, spans, merged[CUSTOMERS.name], merged[PRODUCTS.name],
-                                 keep_unmatched=True, hot=hot)
+                                 keep_unmatched=True, hot=hot, as_of_load=len(loads) > 1)
         # used by the fact write, the unmatched report and the running totals;
         # a lost block is recomputed from its lineage
         bound = bound.persist(StorageLevel.MEMORY_AND_DISK)
