@@ -62,6 +62,33 @@ def newer_than_earlier(writes: DataFrame, spec: DimensionSpec, seed: DataFrame |
                   .drop("_prior"))
 
 
+def drop_unchanged(new: DataFrame, spec: DimensionSpec, stored_open: DataFrame | None = None) -> DataFrame:
+    """Drop new versions whose attributes equal (null-safely) their predecessor's.
+
+    The predecessor is the previous version of the key: inside the same batch,
+    else the last version of the key's previous batch, else the stored active
+    version.  Comparing with the immediate predecessor collapses runs of equal
+    versions, so A, A, B, A keeps A, B, A.
+    """
+    k = spec.key
+    attrs = F.struct(*spec.attributes)
+    cand = new.select(k, "load_date", "effective_date", attrs.alias("_a"), F.lit(True).alias("_new"))
+    if stored_open is not None:
+        cand = cand.unionByName(stored_open.select(k, "load_date", "effective_date", attrs.alias("_a"),
+                                                   F.lit(False).alias("_new")))
+    in_batch = Window.partitionBy(k, "load_date").orderBy("effective_date")
+    batches = Window.partitionBy(k).orderBy("load_date")
+    last_of_batch = (cand.groupBy(k, "load_date")
+                         .agg(F.max_by("_a", "effective_date").alias("_last"))
+                         .select(k, "load_date", F.lag("_last").over(batches).alias("_prev_batch_last")))
+    c = (cand.withColumn("_prev_in", F.lag("_a").over(in_batch))
+             .withColumn("_n_in", F.row_number().over(in_batch))
+             .join(last_of_batch, [k, "load_date"]))
+    prev = F.when(F.col("_n_in") > 1, F.col("_prev_in")).otherwise(F.col("_prev_batch_last"))
+    keep = c.where(F.col("_new") & (prev.isNull() | ~prev.eqNullSafe(F.col("_a")))).select(k, "load_date", "effective_date")
+    return new.join(keep, [k, "load_date", "effective_date"], "left_semi")
+
+
 def chain(versions: DataFrame, spec: DimensionSpec) -> DataFrame:
     """Set expiry_date, is_active and next_load_date on versions of each key.
 
@@ -84,7 +111,8 @@ def chain(versions: DataFrame, spec: DimensionSpec) -> DataFrame:
              .drop("_next_in", "_nb_first", "_nb_load"))
 
 
-def build_history(staged: DataFrame, spec: DimensionSpec, through: str | None = None) -> DataFrame:
+def build_history(staged: DataFrame, spec: DimensionSpec, through: str | None = None,
+                  skip_unchanged: bool = False) -> DataFrame:
     """The dimension after applying every staged batch up to ``through`` in order.
 
     Returns the dimension's columns plus ``next_load_date``: the batch that
@@ -93,12 +121,14 @@ def build_history(staged: DataFrame, spec: DimensionSpec, through: str | None =
     """
     s = staged if through is None else staged.where(F.col("load_date") <= through)
     new = newer_than_earlier(staged_writes(s, spec), spec)
+    if skip_unchanged:
+        new = drop_unchanged(new, spec)
     keyed = dense_keys(new, ["load_date", spec.key, "effective_date"])
     return chain(keyed, spec).select(*spec.columns, "next_load_date")
 
 
 def merge(dim: DataFrame | None, staged: DataFrame, spec: DimensionSpec,
-          through: str | None = None) -> DataFrame:
+          through: str | None = None, skip_unchanged: bool = False) -> DataFrame:
     """Apply the staged batches later than the dimension's last load (up to ``through``).
 
     ``dim`` is a stored snapshot with the dimension's columns (or None for an
@@ -106,20 +136,23 @@ def merge(dim: DataFrame | None, staged: DataFrame, spec: DimensionSpec,
     active version can be closed.  Any number of batches can be applied in
     one call: the result equals applying them one by one in load order.
     Returns the new snapshot plus ``next_load_date`` (see ``build_history``;
-    null on versions that were already closed before these batches).
+    null on versions that were already closed before these batches).  With
+    ``skip_unchanged`` a write equal to its predecessor makes no version.
     """
     s = staged if through is None else staged.where(F.col("load_date") <= through)
     if dim is None:
-        return build_history(s, spec)
+        return build_history(s, spec, skip_unchanged=skip_unchanged)
     stats = dim.agg(F.max("load_date").alias("last"), F.max("surrogate_key").alias("top")).first()
     last, top = stats["last"], stats["top"]
     if last is not None:
         s = s.where(F.col("load_date") > last)
     seed = dim.groupBy(spec.key).agg(F.max("effective_date").alias("_bmax"))
     new = newer_than_earlier(staged_writes(s, spec), spec, seed)
-    keyed = dense_keys(new, ["load_date", spec.key, "effective_date"], after=int(top or 0))
     open_rows = dim.where(F.col("is_active")).select("surrogate_key", spec.key, *spec.attributes,
                                                      "effective_date", "load_date")
+    if skip_unchanged:
+        new = drop_unchanged(new, spec, open_rows)
+    keyed = dense_keys(new, ["load_date", spec.key, "effective_date"], after=int(top or 0))
     chained = chain(open_rows.unionByName(keyed), spec).select(*spec.columns, "next_load_date")
     closed = dim.where(~F.col("is_active")).select(*spec.columns, F.lit(None).cast("string").alias("next_load_date"))
     return closed.unionByName(chained)

@@ -109,3 +109,21 @@ def test_audit_finds_broken_chains(spark):
     assert ("overlap", 1, 1) in got
     assert ("gap", 2, 4) in got
     assert ("active_count", 2, None) in got
+
+
+def test_skip_unchanged_keeps_open_version(spark):
+    got = scd2.merge(_dim(spark), _batch(spark, BATCH), CUSTOMERS, skip_unchanged=True).select(
+        "surrogate_key", "customer_id", "membership_tier", "effective_date", "expiry_date", "is_active")
+    rows = sorted(tuple(r) for r in got.collect())
+    assert (3, 3, "Premium", 1000, OPEN_END, True) in rows
+    assert (7, 5, "Basic", 2500, OPEN_END, True) in rows
+    assert len(rows) == 7
+
+
+def test_skip_unchanged_collapses_runs_and_null_to_value_is_a_change(spark):
+    rows = [(9, "Basic", 1000), (9, "Basic", 2000), (9, "Premium", 3000), (9, "Basic", 4000)]
+    batch = _batch(spark, rows).withColumn("load_date", F.lit(D1))
+    hist = scd2.build_history(batch, CUSTOMERS, skip_unchanged=True)
+    assert [r["effective_date"] for r in hist.orderBy("effective_date").collect()] == [1000, 3000, 4000]
+    nulls = _batch(spark, [(8, None, 1000), (8, "Basic", 2000)]).withColumn("load_date", F.lit(D1))
+    assert scd2.build_history(nulls, CUSTOMERS, skip_unchanged=True).count() == 2
