@@ -282,3 +282,26 @@ def continue_id_sequence(spark: SparkSession, folder: str, load: str = "2025-01-
                   .select("customer_id", epoch_millis("order_date").alias("order_date"), "total_amount"))
     return dense_keys(new, ["order_date", "customer_id", "total_amount"], after=start,
                       name="new_order_id").select("new_order_id", "customer_id", "order_date", "total_amount")
+
+
+def dimension_growth(spark: SparkSession, folder: str) -> DataFrame:
+    """Per dimension and load: versions opened, keys seen for the first time, versions closed.
+
+    A version is closed by the load that created its successor, which the
+    history records as ``next_load_date``; the counts show how much each
+    daily batch changed each dimension.
+    """
+    parts = []
+    for spec, entity in ((CUSTOMERS, "customer"), (PRODUCTS, "product")):
+        hist = history(spark, folder, spec)
+        opened = hist.groupBy("load_date").agg(F.count(F.lit(1)).alias("versions_opened"))
+        first = (hist.groupBy(spec.key).agg(F.min("load_date").alias("load_date"))
+                     .groupBy("load_date").agg(F.count(F.lit(1)).alias("keys_first_seen")))
+        closed = (hist.where(F.col("next_load_date").isNotNull())
+                      .groupBy(F.col("next_load_date").alias("load_date"))
+                      .agg(F.count(F.lit(1)).alias("versions_closed")))
+        j = opened.join(first, "load_date", "full").join(closed, "load_date", "full")
+        parts.append(j.select(F.lit(entity).alias("entity"), "load_date",
+                              *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
+                                for c in ("versions_opened", "keys_first_seen", "versions_closed")]))
+    return parts[0].unionByName(parts[1])

@@ -633,3 +633,21 @@ def _initial_history_sql(table: str, key: str, attrs: str) -> str:
 SCD2_INITIAL_CUSTOMERS_SQL = _initial_history_sql(
     "staged_customers", "customer_id", "first_name, last_name, email, address, membership_tier")
 SCD2_INITIAL_PRODUCTS_SQL = _initial_history_sql("staged_products", "product_id", "product_name, category, price")
+
+
+def _growth_sql(history_sql: str, entity: str, key: str) -> str:
+    return f"""
+    WITH h AS (SELECT *, lead(load_date) OVER (PARTITION BY {key} ORDER BY effective_date) AS next_load
+               FROM ({history_sql}) d),
+    o AS (SELECT load_date, count(*) AS n FROM h GROUP BY 1),
+    f AS (SELECT load_date, count(*) AS n FROM (SELECT {key}, min(load_date) AS load_date FROM h GROUP BY 1) x GROUP BY 1),
+    c AS (SELECT next_load AS load_date, count(*) AS n FROM h WHERE next_load IS NOT NULL GROUP BY 1),
+    d AS (SELECT load_date FROM o UNION SELECT load_date FROM f UNION SELECT load_date FROM c)
+    SELECT '{entity}' AS entity, d.load_date, coalesce(o.n, 0) AS versions_opened,
+           coalesce(f.n, 0) AS keys_first_seen, coalesce(c.n, 0) AS versions_closed
+    FROM d LEFT JOIN o USING (load_date) LEFT JOIN f USING (load_date) LEFT JOIN c USING (load_date)
+    """
+
+
+DIMENSION_GROWTH_SQL = (f"SELECT * FROM ({_growth_sql(CUSTOMER_HISTORY_SQL, 'customer', 'customer_id')}) a "
+                        f"UNION ALL SELECT * FROM ({_growth_sql(PRODUCT_HISTORY_SQL, 'product', 'product_id')}) b")

@@ -78,6 +78,7 @@ CASES = {
     "price_change_units_effect": (sales.price_change_units_effect, reference_sql.PRICE_CHANGE_UNITS_EFFECT_SQL),
     "read_staging_typed": (ingest.read_staging_typed, reference_sql.READ_STAGING_TYPED_SQL),
     "lookup_import_mark": (ingest.lookup_import_mark, reference_sql.LOOKUP_IMPORT_MARK_SQL),
+    "dimension_growth": (dimensions.dimension_growth, reference_sql.DIMENSION_GROWTH_SQL),
 }
 
 
