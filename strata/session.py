@@ -52,13 +52,6 @@ def list_subdirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
 
 
-def delete_own_path(spark: SparkSession, path: str) -> None:
-    """Remove a folder this run created itself (never call it on an input path)."""
-    p, fs = _fs(spark, path)
-    if fs.exists(p):
-        fs.delete(p, True)
-
-
 def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
     """Create a small file, used to record that a step finished."""
     p, fs = _fs(spark, path)

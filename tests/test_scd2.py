@@ -13,6 +13,7 @@ ATTRS = ("first_name", "last_name", "email", "address")
 
 
 def _dim(spark):
+    # made-up customers for the test
     rows = []
     for k in range(1, 5):
         tier = "Premium" if k == 3 else "Basic"
