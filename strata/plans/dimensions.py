@@ -260,15 +260,16 @@ def sample_change_keys(spark: SparkSession, folder: str, n: int | None = None, s
     """Exactly min(n, population) distinct customers, repeatable for a seed.
 
     Each id gets a pseudo-random rank from a hash of (seed, id); the n lowest
-    ranks win.  Only the n smallest ranks travel to the final step (a top-n),
-    so the sample never passes whole through one task.
+    ranks win.  Ranks are numbered with the distributed dense-key operator
+    and cut at n, so a large sample never passes through a single task.
     """
     ids = staged(spark, folder, "staged_customers").select("customer_id").where(
         F.col("customer_id").isNotNull()).distinct()
     if n is None:
         n = ids.count() * 5 // 100
-    rank = F.xxhash64(F.lit(seed), F.col("customer_id"))
-    return ids.withColumn("_r", rank).orderBy("_r", "customer_id").limit(int(n)).select("customer_id")
+    ranked = ids.withColumn("_r", F.xxhash64(F.lit(seed), F.col("customer_id")))
+    numbered = dense_keys(ranked, ["_r", "customer_id"], name="_pos")
+    return numbered.where(F.col("_pos") <= int(n)).select("customer_id")
 
 
 def continue_id_sequence(spark: SparkSession, folder: str, load: str = "2025-01-02") -> DataFrame:

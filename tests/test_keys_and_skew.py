@@ -49,3 +49,13 @@ def test_fact_plus_unmatched_equals_lines(spark, odd):
                          keep_unmatched=True)
     assert b.count() == lines.count()
     assert set(r[0] for r in b.select("reason").distinct().collect()) <= set(facts.REASONS) | {None}
+
+
+def test_sample_is_exact_and_repeatable(spark, sf):
+    from strata.plans.dimensions import sample_change_keys
+    a = sorted(r[0] for r in sample_change_keys(spark, sf, n=17, seed=7).collect())
+    b = sorted(r[0] for r in sample_change_keys(spark, sf, n=17, seed=7).collect())
+    c = sorted(r[0] for r in sample_change_keys(spark, sf, n=17, seed=8).collect())
+    assert a == b and len(a) == 17 == len(set(a)) and a != c
+    everyone = staged(spark, sf, "staged_customers").select("customer_id").distinct().count()
+    assert sample_change_keys(spark, sf, n=10 ** 9).count() == everyone
