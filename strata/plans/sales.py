@@ -15,6 +15,7 @@ from strata.functions.money import line_amount, revenue_sum, units_sum
 from strata.functions.text import label
 from strata.functions.time import day_text, month_text
 from strata.operators import facts
+from strata.operators.topk import top_k_per_group
 from strata.plans.common import bound_lines, dimension, sales
 from strata.specs import CUSTOMERS, DAY_MS, FACT_COLUMNS, FIRST_LOAD, PRODUCTS, REVENUE
 
@@ -152,8 +153,8 @@ def top_products_by_revenue(spark: SparkSession, folder: str, n: int = 10) -> Da
     """The ``n`` best-selling products by revenue in each order year, with current names."""
     f = sales(spark, folder)
     per = f.groupBy("order_year", "product_id").agg(revenue_sum().alias("revenue"))
-    w = Window.partitionBy("order_year").orderBy(F.col("revenue").desc(), F.col("product_id").asc())
-    top = per.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
+    top = top_k_per_group(per, ["order_year"], [F.col("revenue").desc(), F.col("product_id").asc()], n,
+                          spread_by="product_id")
     names = dimension(spark, folder, PRODUCTS).where(F.col("is_active")).select(
         F.col("product_id").alias("_pid"), "product_name")
     return (top.join(names, F.col("product_id") == F.col("_pid"), "left")

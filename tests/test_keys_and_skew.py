@@ -59,3 +59,15 @@ def test_sample_is_exact_and_repeatable(spark, sf):
     assert a == b and len(a) == 17 == len(set(a)) and a != c
     everyone = staged(spark, sf, "staged_customers").select("customer_id").distinct().count()
     assert sample_change_keys(spark, sf, n=10 ** 9).count() == everyone
+
+
+def test_top_k_per_group_matches_row_number(spark):
+    from strata.operators.topk import top_k_per_group
+    # one large group and several small ones, with tied values broken by id
+    rows = [(0, i, i % 37) for i in range(3000)] + [(g, i, i % 5) for g in range(1, 6) for i in range(g * 3)]
+    df = spark.createDataFrame(rows, "g int, id int, v int")
+    order = [F.col("v").desc(), F.col("id").asc()]
+    got = top_k_per_group(df, ["g"], order, 10, spread_by="id", buckets=8)
+    want = df.withColumn("rank", F.row_number().over(Window.partitionBy("g").orderBy(*order))).where("rank <= 10")
+    assert sorted(map(tuple, got.select("g", "id", "v", "rank").collect())) == \
+        sorted(map(tuple, want.select("g", "id", "v", "rank").collect()))
