@@ -124,7 +124,8 @@ def hot_inputs(raw_lines: DataFrame, raw_headers: DataFrame,
 def bind_lines(lines: DataFrame, spans: DataFrame, customers: DataFrame, products: DataFrame,
                keep_unmatched: bool = False,
                rows_per_split: int | None = DEFAULT_ROWS_PER_SPLIT,
-               as_of_load: bool = True, hot: dict[str, DataFrame] | None = None) -> DataFrame:
+               as_of_load: bool = True, hot: dict[str, DataFrame] | None = None,
+               prune_versions: bool = False) -> DataFrame:
     """Bind deduplicated lines to headers and dimension versions.
 
     ``customers`` / ``products``: dimension frames (snapshot or history).
@@ -133,7 +134,10 @@ def bind_lines(lines: DataFrame, spans: DataFrame, customers: DataFrame, product
     With ``keep_unmatched`` every line is kept and unbound ones carry a
     ``reason``; otherwise only bound lines are returned.  ``hot`` gives the hot
     keys (see ``hot_inputs``); by default they are counted on ``lines`` and
-    ``spans``.  ``as_of_load=False``
+    ``spans``.  ``prune_versions`` first keeps only the versions of customers
+    and products the lines mention (a left-semi join on the distinct keys,
+    which Spark broadcasts when they are few) - worth it when a small day of
+    lines meets a large dimension.  ``as_of_load=False``
     looks versions up in the dimensions exactly as given (e.g. only today's
     active versions) instead of as they stood after each line's load.
     """
@@ -158,6 +162,11 @@ def bind_lines(lines: DataFrame, spans: DataFrame, customers: DataFrame, product
     cond = ((F.col("order_id") == F.col("h_order_id")) & (F.col("span_from") <= F.col("load_date"))
             & (F.col("span_to").isNull() | (F.col("load_date") < F.col("span_to"))))
     x = lines.join(h, cond, how).drop("span_from", "span_to")
+    if prune_versions:
+        cust_keys = x.select(F.col("customer_id").alias("c_key")).where(F.col("c_key").isNotNull()).distinct()
+        prod_keys = lines.select(F.col("product_id").alias("p_key")).distinct()
+        cv = cv.join(cust_keys, "c_key", "left_semi")
+        pv = pv.join(prod_keys, "p_key", "left_semi")
 
     x = _join_versions(x, cv, "c_", "customer_id", how, rows_per_split, hot_c, as_of_load)
     x = _join_versions(x, pv, "p_", "product_id", how, rows_per_split, hot_p, as_of_load)
@@ -174,8 +183,8 @@ def bind_lines(lines: DataFrame, spans: DataFrame, customers: DataFrame, product
     matched = x.where(bound).select(*out, F.lit(None).cast("string").alias("reason"))
     missed = x.where(~bound)
     # First batch in which each key had any version: before it the key is unknown.
-    c_first = customers.groupBy(F.col("customer_id").alias("_ck")).agg(F.min("load_date").alias("_cfirst"))
-    p_first = products.groupBy(F.col("product_id").alias("_pk")).agg(F.min("load_date").alias("_pfirst"))
+    c_first = cv.groupBy(F.col("c_key").alias("_ck")).agg(F.min("c_vload").alias("_cfirst"))
+    p_first = pv.groupBy(F.col("p_key").alias("_pk")).agg(F.min("p_vload").alias("_pfirst"))
     missed = (missed.join(c_first, F.col("customer_id") == F.col("_ck"), "left")
                     .join(p_first, F.col("product_id") == F.col("_pk"), "left"))
     load = F.col("load_date")

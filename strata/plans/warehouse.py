@@ -134,7 +134,8 @@ class Warehouse:
         hot = facts.hot_inputs(self.staged["staged_order_details"].where(F.col("load_date") <= target),
                                self.staged["staged_orders"].where(F.col("load_date") <= target))
         bound = facts.bind_lines(lines, spans, merged[CUSTOMERS.name], merged[PRODUCTS.name],
-                                 keep_unmatched=True, hot=hot, as_of_load=len(loads) > 1)
+                                 keep_unmatched=True, hot=hot, as_of_load=len(loads) > 1,
+                                 prune_versions=len(loads) == 1)
         # used by the fact write, the unmatched report and the running totals;
         # a lost block is recomputed from its lineage
         bound = bound.persist(StorageLevel.MEMORY_AND_DISK)
