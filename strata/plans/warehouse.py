@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators import facts, scd2
-from strata.session import list_names, path_exists, write_marker
+from strata.session import list_names, path_exists, read_small_text, write_marker
 from strata.specs import CUSTOMERS, FACT_COLUMNS, FACT_SCHEMA, FIRST_LOAD, PRODUCTS, DimensionSpec, dimension_schema
 
 STAGED_NAMES = ("staged_customers", "staged_products", "staged_orders", "staged_order_details")
@@ -66,12 +66,34 @@ class Warehouse:
 
     # ---- state -----------------------------------------------------------
     def completed_loads(self) -> list[str]:
-        return sorted(n for n in list_names(self.spark, self.loads_path) if not n.startswith("."))
+        """Loads recorded as complete: each step's marker lists the loads it applied."""
+        done = set()
+        for name in list_names(self.spark, self.loads_path):
+            if name.startswith(".") or name.startswith("_"):
+                continue
+            done.add(name)
+            done.update(x for x in read_small_text(self.spark, f"{self.loads_path}/{name}").split("\n") if x)
+        return sorted(done)
 
     def last_completed(self, before: str | None = None) -> str | None:
         done = [d for d in self.completed_loads() if before is None or d < before]
         return done[-1] if done else None
 
+    def last_snapshot(self, before: str | None = None) -> str | None:
+        """The newest completed load before ``before`` that wrote both dimension snapshots.
+
+        A step that applied several loads writes snapshots for its last one
+        only; a later step starts from such a load.
+        """
+        done = set(self.completed_loads())
+        found = []
+        for spec in (CUSTOMERS, PRODUCTS):
+            names = list_names(self.spark, f"{self.root}/{spec.name}")
+            found.append({n.split("=", 1)[1] for n in names if n.startswith("snapshot=")
+                          and path_exists(self.spark, f"{self.root}/{spec.name}/{n}/_SUCCESS")})
+        usable = sorted(d for d in done & found[0] & found[1] if before is None or d < before)
+        return usable[-1] if usable else None
+
     def dimension(self, spec: DimensionSpec, load: str) -> DataFrame:
         """The stored dimension snapshot written by ``load``."""
         return (self.spark.read.schema(dimension_schema(spec)).parquet(self.snapshot_path(spec, load))
@@ -154,16 +176,12 @@ class Warehouse:
                    .parquet(self.unmatched_path))
             if self.daily_revenue:
                 self._advance_daily_revenue(bound.where(F.col("reason").isNull()), base, target)
+            counts["fact_sales"] = bound.where(F.col("reason").isNull()).count()
+            counts["unmatched_lines"] = bound.where(F.col("reason").isNotNull()).count()
         finally:
             bound.unpersist()
-        counts["fact_sales"] = self.fact().where(F.col("load_date").isin(loads)).count() if loads else 0
-        counts["unmatched_lines"] = (self.spark.read.parquet(self.unmatched_path)
-                                     .where(F.col("load_date").isin(loads)).count()
-                                     if loads and path_exists(self.spark, self.unmatched_path) else 0)
-        for load in loads or [target]:
-            write_marker(self.spark, f"{self.loads_path}/{load}", target)
-        if target not in loads:
-            write_marker(self.spark, f"{self.loads_path}/{target}", target)
+        # last: one marker for the step, named by its target and listing every load it applied
+        write_marker(self.spark, f"{self.loads_path}/{target}", "\n".join(sorted(set(loads) | {target})))
         return counts
 
     def revenue_path(self, load: str) -> str:
@@ -201,7 +219,7 @@ class Warehouse:
         Loads after the last completed one and before ``load`` are applied too
         (a daily run after missed days catches up first).
         """
-        base = self.last_completed(before=load)
+        base = self.last_snapshot(before=load)
         later = [d for d in self.completed_loads() if d > load]
         if later:
             raise ValueError(f"load {load} is older than completed load {later[-1]}; only the latest may be rerun")
@@ -218,4 +236,4 @@ class Warehouse:
 
     def backfill(self, through: str) -> dict[str, int]:
         """Rebuild from the last completed load (nothing, at first) up to ``through`` in one step."""
-        return self.advance(through, self.last_completed(before=through))
+        return self.advance(through, self.last_snapshot(before=through))

@@ -51,3 +51,14 @@ def test_each_load_fact_equals_incremental_query(spark, sf):
     stored = wh.fact().where(F.col("load_date") == target)
     query = common.bound_lines(spark, sf, only_load=target).select(*FACT_COLUMNS)
     assert _rows(stored) == _rows(query)
+
+
+def test_rerun_latest_load_after_backfill(spark, sf):
+    dates = common.load_dates(spark, sf)
+    target = dates[4]
+    wh = open_warehouse(spark, sf, tempfile.mkdtemp(prefix="strata-wh-"))
+    wh.backfill(target)
+    before = _rows(wh.fact())
+    wh.daily_load(target)  # the backfill wrote no snapshot for the load before; start from an earlier one
+    assert _rows(wh.fact()) == before
+    assert _rows(wh.dimension(CUSTOMERS, target)) == _rows(common.dimension(spark, sf, CUSTOMERS, target))
