@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.text import label
@@ -12,7 +12,7 @@ from strata.functions.time import epoch_millis, millis_to_ts, year_text
 from strata.operators import scd2
 from strata.operators.keys import dense_keys
 from strata.plans.common import dimension, history, load_dates, staged
-from strata.specs import CUSTOMERS, DAY_MS, FIRST_LOAD, OPEN_END, PRODUCTS, DimensionSpec
+from strata.specs import CUSTOMERS, DAY_MS, FIRST_LOAD, OPEN_END, PRODUCTS, DimensionSpec, dimension_schema
 
 
 def _ms(ts: str) -> int:
@@ -40,7 +40,7 @@ def _merge_through(spark: SparkSession, folder: str, spec: DimensionSpec, load:
     """The dimension as of ``load``: the previous load's dimension, then batch ``load`` merged into it."""
     dates = [d for d in load_dates(spark, folder, through=load)]
     if not dates:
-        return spark.createDataFrame([], scd2_schema(spec))
+        return spark.createDataFrame([], dimension_schema(spec))
     target = dates[-1]
     prev = dates[-2] if len(dates) > 1 else None
     # the dimension as of the previous load, materialised in the checkpoint
@@ -50,11 +50,6 @@ def _merge_through(spark: SparkSession, folder: str, spec: DimensionSpec, load:
     return scd2.merge(base, batch, spec).select(*spec.columns)
 
 
-def scd2_schema(spec: DimensionSpec):
-    from strata.specs import dimension_schema
-    return dimension_schema(spec)
-
-
 def scd2_merge_customers(spark: SparkSession, folder: str, load: str | None = None) -> DataFrame:
     """Customer history after every batch up to ``load`` (default: the latest)."""
     return _merge_through(spark, folder, CUSTOMERS, load)

@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 
 from strata.functions.money import line_amount, revenue_sum, units_sum
 from strata.functions.text import label
-from strata.functions.time import day_text, month_text
+from strata.functions.time import month_text
 from strata.operators import facts
 from strata.operators.topk import top_k_per_group
 from strata.plans.common import bound_lines, dimension, sales
-from strata.specs import CUSTOMERS, DAY_MS, FACT_COLUMNS, FIRST_LOAD, PRODUCTS, REVENUE
+from strata.specs import CUSTOMERS, DAY_MS, FIRST_LOAD, PRODUCTS, REVENUE
 
 
 def fact_sales_initial(spark: SparkSession, folder: str) -> DataFrame:
