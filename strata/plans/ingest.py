@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.time import epoch_millis
 from strata.sources import marks as mk
-from strata.sources.staging import (add_partition, batch_folder, create_staging_table, land, read_landed,
+from strata.sources.staging import (add_partitions, batch_folder, create_staging_table, land, read_landed,
                                     read_tracking)
 from strata.plans.common import load_dates, staged
 from strata.session import list_subdirs, new_work_dir
@@ -75,8 +75,7 @@ def register_staging_partitions(spark: SparkSession, folder: str, root: str | No
          .option("partitionOverwriteMode", "dynamic").partitionBy("load_date")
          .parquet(f"{out}/staged_customers"))
     create_staging_table(spark, name, STAGED_SCHEMAS["staged_customers"], f"{out}/staged_customers")
-    for sub in list_subdirs(spark, f"{out}/staged_customers"):
-        if sub.startswith("load_date="):
-            d = sub.split("=", 1)[1]
-            add_partition(spark, name, d, batch_folder(out, "staged_customers", d))
+    dates = [sub.split("=", 1)[1] for sub in list_subdirs(spark, f"{out}/staged_customers")
+             if sub.startswith("load_date=")]
+    add_partitions(spark, name, [(d, batch_folder(out, "staged_customers", d)) for d in dates])
     return spark.table(name).groupBy("load_date").agg(F.count(F.lit(1)).alias("rows"))

@@ -91,6 +91,13 @@ def add_partition(spark: SparkSession, name: str, load_date: str, location: str)
               f"LOCATION '{location}'")
 
 
+def add_partitions(spark: SparkSession, name: str, folders: list[tuple[str, str]], chunk: int = 500) -> None:
+    """Attach many (load_date, location) folders with a few multi-partition statements."""
+    for i in range(0, len(folders), chunk):
+        specs = " ".join(f"PARTITION (load_date='{d}') LOCATION '{loc}'" for d, loc in folders[i:i + chunk])
+        spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {specs}")
+
+
 def create_table(spark: SparkSession, name: str, schema: StructType, location: str,
                  partition_by: list[str] | None = None) -> None:
     """Create a warehouse table (tracking, dimension or fact) if it is missing."""

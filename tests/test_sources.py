@@ -106,3 +106,17 @@ def test_jdbc_round_trip_and_split_read(spark):
     for n in (1, 4, 7):
         part = jdbc.split_read(spark, url, "orders", "order_id", n, props)
         assert sorted(map(tuple, part.collect())) == sorted(rows)
+
+
+def test_add_many_partitions_at_once(spark):
+    from strata.sources.staging import add_partitions
+    root = tempfile.mkdtemp(prefix="strata-many-")
+    name = f"staging_orders_{uuid.uuid4().hex[:8]}"
+    dates = [f"2024-05-{d:02d}" for d in range(1, 8)]
+    for d in dates:
+        land(_orders(spark, ROWS[:1]).withColumn("load_date", F.lit(d)), root, "staged_orders", d, "snapshot")
+    create_staging_table(spark, name, STAGED_SCHEMAS["staged_orders"], f"{root}/staged_orders")
+    folders = [(d, batch_folder(root, "staged_orders", d)) for d in dates]
+    add_partitions(spark, name, folders, chunk=3)
+    add_partitions(spark, name, folders, chunk=3)
+    assert spark.table(name).count() == len(dates)
