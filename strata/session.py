@@ -85,3 +85,21 @@ def read_small_text(spark: SparkSession, path: str) -> str:
         return "\n".join(lines)
     finally:
         stream.close()
+
+
+# Settings the jobs are designed for, for whoever builds the session (the
+# library never changes a running session's configuration itself).
+RECOMMENDED_CONF = {
+    # re-plan joins and partition counts from real sizes; split skewed join partitions
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    # start wide and let adaptive execution coalesce; large inputs stay in memory-sized tasks
+    "spark.sql.shuffle.partitions": "4000",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    # filter a big join side with a bloom filter built from a selective small side
+    "spark.sql.optimizer.runtime.bloomFilter.enabled": "true",
+    # zone-free times are compared as written; the session zone never enters a result
+    "spark.sql.session.timeZone": "UTC",
+}
