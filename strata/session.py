@@ -88,7 +88,8 @@ def read_small_text(spark: SparkSession, path: str) -> str:
 
 
 # Settings the jobs are designed for, for whoever builds the session (the
-# library never changes a running session's configuration itself).
+# library does not apply them; it only names a checkpoint folder for a
+# local-mode session that has none).
 RECOMMENDED_CONF = {
     # re-plan joins and partition counts from real sizes; split skewed join partitions
     "spark.sql.adaptive.enabled": "true",
