@@ -223,7 +223,11 @@ class Warehouse:
         later = [d for d in self.completed_loads() if d > load]
         if later:
             raise ValueError(f"load {load} is older than completed load {later[-1]}; only the latest may be rerun")
-        return self.advance(load, base, stop_after=stop_after)
+        # what an earlier, possibly stopped, run of this load left behind; all of it is replaced
+        found = self.leftovers(load)
+        counts = self.advance(load, base, stop_after=stop_after)
+        counts.update({f"replaced_{k}": int(v) for k, v in found.items()})
+        return counts
 
     def catch_up(self, through: str) -> list[str]:
         """Process every pending load up to ``through`` one at a time, in order."""

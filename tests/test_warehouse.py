@@ -62,3 +62,16 @@ def test_rerun_latest_load_after_backfill(spark, sf):
     wh.daily_load(target)  # the backfill wrote no snapshot for the load before; start from an earlier one
     assert _rows(wh.fact()) == before
     assert _rows(wh.dimension(CUSTOMERS, target)) == _rows(common.dimension(spark, sf, CUSTOMERS, target))
+
+
+def test_rerun_reports_what_it_replaced(spark, sf):
+    dates = common.load_dates(spark, sf)
+    wh = open_warehouse(spark, sf, tempfile.mkdtemp(prefix="strata-wh-"))
+    wh.initial_load()
+    try:
+        wh.daily_load(dates[1], stop_after="dim_customers")
+    except LoadStopped:
+        pass
+    counts = wh.daily_load(dates[1])
+    assert counts["replaced_dim_customers"] == 1 and counts["replaced_completed"] == 0
+    assert counts["replaced_fact_sales"] in (0, 1)
