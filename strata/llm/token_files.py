@@ -14,23 +14,33 @@ lengths, only the metadata, or only the documents of a range of ids.
 from __future__ import annotations
 
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-REMEMBERED = 400_000
-TEXTS, LETTERS = 200, 200_000
+from strata.llm.byte_bpe import PATTERN
+
+REMEMBERED = 300_000
+TEXTS = 200
 FILE_OPTIONS = {"compression": "zstd", "parquet.block.size": 64 << 20, "parquet.page.size": 1 << 20,
                 "parquet.enable.dictionary": "true", "parquet.dictionary.page.size": 1 << 20}
 
 
-class WordIds:
-    """Encodes texts with a byte-level BPE tokenizer and remembers the ids of words.
+_PIECE = regex.compile(PATTERN)
+# Byte-level vocabularies write a byte as the visible character with its number, all others as characters from 256 on.
+_VISIBLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+_LETTERS = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in _VISIBLE)}
+
+
+class WordIds(dict):
+    """Token ids of words under a byte-level BPE tokenizer; filled in when a word is first asked for.
 
     A word is what stands between two blanks, with the blank before it.  A word
     that begins with a visible character has the same ids in every text, since
@@ -39,35 +49,36 @@ class WordIds:
     """
 
     def __init__(self, definition: str) -> None:
+        super().__init__()
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, bytes] = {}
+        self.pieces: dict[str, bytes] = {}
+
+    def __missing__(self, word: str) -> bytes:
+        if not word or word[0].isspace():
+            raise KeyError(word)
+        pieces = _PIECE.findall(" " + word)
+        self[word] = ids = b"".join([self.pieces.get(p) or self.learn(p) for p in pieces])
+        return ids
+
+    def learn(self, piece: str) -> bytes:
+        written = piece.encode().decode("latin-1").translate(_LETTERS)
+        self.pieces[piece] = ids = array("i", [t.id for t in self.tokenizer.model.tokenize(written)]).tobytes()
+        return ids
 
     def whole(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, "<i4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def learn(self, words: list[str]) -> None:
-        starts = np.cumsum([0, *(len(w) + 1 for w in words)])
-        found = self.tokenizer.encode(" " + " ".join(words), add_special_tokens=False)
-        cuts = np.searchsorted([a for a, _ in found.offsets], starts) * 4
-        ids = np.array(found.ids, "<i4").tobytes()
-        self.known.update((w, ids[a:z]) for w, a, z in zip(words, cuts[:-1].tolist(), cuts[1:].tolist()))
-
     def encode(self, texts: list[str]) -> list[bytes]:
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        split = [t.split(" ") for t in texts]
-        new = [w for w in {w for _, *rest in split for w in rest} - self.known.keys() if w and not w[0].isspace()]
-        size = 0
-        for w in new:
-            size += len(w) + 1
-        step = max(1, len(new) * LETTERS // max(size, 1))
-        for at in range(0, len(new), step):
-            self.learn(new[at: at + step])
+        """The ids of each text as 32-bit integers."""
+        for known in (self, self.pieces):
+            if len(known) > REMEMBERED:
+                known.clear()
+        split = [text.split(" ") for text in texts]
         found = []
         for text, first, (_, *rest) in zip(texts, self.whole([first for first, *_ in split]), split):
             try:
-                found.append(first + b"".join(map(self.known.__getitem__, rest)))
+                found.append(first + b"".join(map(self.__getitem__, rest)))
             except KeyError:
                 found += self.whole([text])
         return found
@@ -92,9 +103,8 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int | None
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         words = _word_ids(shared.value)
         for texts in batches:
-            texts = texts.tolist()
-            yield pd.Series([np.frombuffer(ids + end, "<i4") for at in range(0, len(texts), TEXTS)
-                             for ids in words.encode(texts[at: at + TEXTS])])
+            for at in range(0, len(texts), TEXTS):
+                yield pd.Series([np.frombuffer(ids + end, "<i4") for ids in words.encode(texts.iloc[at: at + TEXTS].tolist())])
 
     meta = [F.struct(*metadata).alias("meta")] if metadata else []
     (docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"), *meta)
