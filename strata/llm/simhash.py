@@ -103,7 +103,9 @@ def close_pairs(prints: DataFrame, max_distance: int = 3) -> DataFrame:
 
 def _grouped(rows: DataFrame, max_distance: int) -> DataFrame:
     """``rows`` (with a column fingerprint) and root, the smallest fingerprint of each row's component."""
-    distinct = rows.select("fingerprint").distinct().checkpoint()
+    # each fingerprint becomes dozens of rows, so they are dealt out again after the copies are folded
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    distinct = rows.select("fingerprint").distinct().repartition(tasks).checkpoint()
     roots = components(close_pairs(distinct, max_distance)).withColumnRenamed("node", "fingerprint")
     return rows.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
 
