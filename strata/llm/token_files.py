@@ -27,7 +27,7 @@ from tokenizers import Tokenizer
 
 from strata.llm.byte_bpe import PATTERN
 
-REMEMBERED = 300_000
+REMEMBERED = 600_000
 TEXTS = 200
 FILE_OPTIONS = {"compression": "zstd", "parquet.block.size": 64 << 20, "parquet.page.size": 1 << 20,
                 "parquet.enable.dictionary": "true", "parquet.dictionary.page.size": 1 << 20}
@@ -62,7 +62,8 @@ class WordIds(dict):
         return ids
 
     def learn(self, piece: str) -> bytes:
-        written = piece.encode().decode("latin-1").translate(_LETTERS)
+        plain = piece.isascii() and piece.isprintable()
+        written = piece.replace(" ", chr(_LETTERS[32])) if plain else piece.encode().decode("latin-1").translate(_LETTERS)
         self.pieces[piece] = ids = array("i", [t.id for t in self.tokenizer.model.tokenize(written)]).tobytes()
         return ids
 
