@@ -22,6 +22,7 @@ from collections.abc import Iterator
 from functools import lru_cache
 from hashlib import sha256
 
+import numpy as np
 import pandas as pd
 import regex
 import tiktoken
@@ -31,6 +32,7 @@ from pyspark.sql import functions as F
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 CHUNK = 1 << 16
 OVERLAP = 1 << 10
+TEXTS = 200
 
 
 @lru_cache(maxsize=2)
@@ -93,7 +95,8 @@ def encode(docs: DataFrame, ranks: bytes, id_col: str = "doc_id", text_col: str
     def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         encoding = _encoding(shared.value, pattern)
         for texts in batches:
-            yield pd.Series([encoding.encode_ordinary(t) for t in texts])
+            for at in range(0, len(texts), TEXTS):
+                yield pd.Series([np.array(encoding.encode_ordinary(t), np.int32) for t in texts.iloc[at: at + TEXTS]])
 
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     is_long = F.length("text") > size
