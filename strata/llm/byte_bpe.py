@@ -113,10 +113,9 @@ def decode(ids: Column, ranks: bytes, session, pattern: str = PATTERN) -> Column
     shared = session.sparkContext.broadcast(ranks)
 
     @F.pandas_udf("binary")
-    def text(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def text(rows: pd.Series) -> pd.Series:
         encoding = _encoding(shared.value, pattern)
-        for rows in batches:
-            yield pd.Series([None if r is None else encoding.decode_bytes(r.tolist()) for r in rows], dtype=object)
+        return pd.Series([None if r is None else encoding.decode_bytes(r.tolist()) for r in rows], dtype=object)
 
     return text(ids)
 
