@@ -77,7 +77,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: in
     return [(r.text, r.label) for r in sorted(rows, key=lambda r: (r.id, r.text))]
 
 
-def fit_quality(docs: DataFrame, labels: DataFrame, label: str = "quality", max_rows: int = 1500,
+def fit_quality(docs: DataFrame, labels: DataFrame, label: str = "quality", max_rows: int = 1000,
                 max_chars: int = 50_000, id_col: str = "doc_id", text_col: str = "text") -> QualityModel:
     """A model of ``labels`` (id and a label of 0 or 1); only labelled ids are learned from."""
     rows = labelled_sample(docs, labels.where(F.col(label).isin(0, 1)), label, max_rows, max_chars, id_col, text_col)
