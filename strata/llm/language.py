@@ -38,8 +38,10 @@ def letters(text: str | None) -> bytes:
 
 def codewords(languages: int, seed: int = 3) -> np.ndarray:
     """A row of -1 and 1 for each language: all ways to split up to six languages, else the best of 200 random codes."""
+    if languages < 2:
+        return np.zeros((languages, 0), int)
     if languages <= 6:
-        splits = np.arange(1, max(1 << languages - 1, 1))
+        splits = np.arange(1, 1 << languages - 1)
         return np.array([(splits >> i & 1) * 2 - 1 for i in range(languages)]).reshape(languages, len(splits))
     rng, size = np.random.default_rng(seed), 10 * int(np.ceil(np.log2(languages)))
     codes = [rng.choice([-1, 1], (languages, size)) for _ in range(200)]
