@@ -3,8 +3,8 @@
 A key that carries a large share of one side (the house customer, the
 best-selling product) would put all of its rows into one join task.  Keys with
 more than ``rows_per_split`` rows are counted with a partial (map-side)
-aggregate, the heaviest ``max_hot_keys`` of them are broadcast - a size bound
-that does not grow with the data - and each hot key is cut into
+aggregate and broadcast - there are at most rows / ``rows_per_split`` of them -
+and each hot key is cut into
 ``ceil(rows / rows_per_split)`` sub-keys: the big side picks a sub-key from a
 hash of the row (deterministic, so a recomputed task after a lost executor
 lands its rows in the same place), the small side is copied once per sub-key.
@@ -21,25 +21,21 @@ from pyspark.sql import functions as F
 
 SALT = "_salt"
 DEFAULT_ROWS_PER_SPLIT = 2_000_000
-DEFAULT_MAX_HOT_KEYS = 10_000
 
 
-def hot_keys(big: DataFrame, keys: Sequence[str], rows_per_split: int,
-             max_hot_keys: int = DEFAULT_MAX_HOT_KEYS) -> DataFrame:
+def hot_keys(big: DataFrame, keys: Sequence[str], rows_per_split: int) -> DataFrame:
     """Keys of ``big`` with more than ``rows_per_split`` rows and their number of splits."""
     present = F.col(keys[0]).isNotNull()
     for k in keys[1:]:
         present = present & F.col(k).isNotNull()
     counts = big.where(present).groupBy(*keys).count()
     return (counts.where(F.col("count") > rows_per_split)
-                  .orderBy(F.col("count").desc(), *keys)
-                  .limit(max_hot_keys)
                   .select(*keys, F.ceil(F.col("count") / F.lit(rows_per_split)).cast("int").alias("_splits")))
 
 
 def split_hot_keys(big: DataFrame, small: DataFrame, big_keys: Sequence[str], small_keys: Sequence[str],
                    rows_per_split: int | None = DEFAULT_ROWS_PER_SPLIT,
-                   max_hot_keys: int = DEFAULT_MAX_HOT_KEYS, hot: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+                   hot: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Add a ``_salt`` column to both sides; join on the keys plus ``_salt``.
 
     ``hot`` may be given as (keys..., _splits) - e.g. counted on an input of
@@ -49,7 +45,7 @@ def split_hot_keys(big: DataFrame, small: DataFrame, big_keys: Sequence[str], sm
     if rows_per_split is None:
         return big.withColumn(SALT, F.lit(0)), small.withColumn(SALT, F.lit(0))
     if hot is None:
-        hot = hot_keys(big, big_keys, rows_per_split, max_hot_keys)
+        hot = hot_keys(big, big_keys, rows_per_split)
     hot = F.broadcast(hot)
     hk = [f"_hk{i}" for i in range(len(big_keys))]
     src_keys = [c for c in hot.columns if c != "_splits"]

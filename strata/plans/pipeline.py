@@ -9,12 +9,17 @@ tables.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StructField, StructType
 
 from strata.plans.warehouse import STAGED_NAMES, Warehouse
 from strata.sources import ingest
-from strata.specs import FIRST_LOAD, STAGED_SCHEMAS
+from strata.specs import FIRST_LOAD, SOURCE_TABLES, STAGED_SCHEMAS
+
+# Order dates may lie far in the future or the past, so new headers are told by their growing ids.
+TABLES = tuple(replace(t, check_col="order_id", kind="id") if t.name == "orders" else t for t in SOURCE_TABLES)
 
 
 def landed_schema(table: str) -> StructType:
@@ -34,7 +39,7 @@ def landed_staging(spark: SparkSession, staging_root: str) -> dict[str, DataFram
 def run_initial(spark: SparkSession, sources: dict[str, DataFrame], staging_root: str, warehouse_root: str,
                 load_date: str = FIRST_LOAD, prefix: str = "") -> dict[str, int]:
     """Full import of every source table, then the first warehouse load."""
-    ingest.initial_import(spark, sources, staging_root, load_date, prefix=prefix)
+    ingest.initial_import(spark, sources, staging_root, load_date, prefix=prefix, tables=TABLES)
     return Warehouse(spark, warehouse_root, landed_staging(spark, staging_root)).initial_load(load_date)
 
 
@@ -42,5 +47,5 @@ def run_daily(spark: SparkSession, sources: dict[str, DataFrame], staging_root:
               load_date: str, prefix: str = "") -> dict[str, int]:
     """Incremental import above the stored marks, then the daily warehouse load for ``load_date``."""
     tracking = ingest.marks_before(spark, staging_root, load_date)
-    ingest.incremental_import(spark, sources, tracking, staging_root, load_date, prefix=prefix)
+    ingest.incremental_import(spark, sources, tracking, staging_root, load_date, prefix=prefix, tables=TABLES)
     return Warehouse(spark, warehouse_root, landed_staging(spark, staging_root)).daily_load(load_date)

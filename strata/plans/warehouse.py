@@ -121,6 +121,19 @@ class Warehouse:
             "completed": load in self.completed_loads(),
         }
 
+    def _replace(self, rows: DataFrame, path: str, loads: list[str], within: list[str]) -> None:
+        """Store the rows of ``loads`` in partitions by load_date, then ``within``.
+
+        A single load replaces its whole folder, so that a rerun with fewer
+        rows leaves none of the old ones.
+        """
+        if len(loads) == 1:
+            (rows.drop("load_date").hint("rebalance", *within).write.mode("overwrite")
+                 .option("partitionOverwriteMode", "static").partitionBy(*within).parquet(f"{path}/load_date={loads[0]}"))
+        else:
+            (rows.hint("rebalance", "load_date", *within).write.mode("overwrite")
+                 .option("partitionOverwriteMode", "dynamic").partitionBy("load_date", *within).parquet(path))
+
     # ---- the one step ----------------------------------------------------
     def advance(self, target: str, base: str | None, stop_after: str | None = None) -> dict[str, int]:
         """Apply every staged batch in (base, target] and store the results.
@@ -163,17 +176,13 @@ class Warehouse:
         bound = bound.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             fact = bound.where(F.col("reason").isNull()).select(*FACT_COLUMNS)
-            (fact.hint("rebalance", "load_date", "order_year").write.mode("overwrite")
-                 .option("partitionOverwriteMode", "dynamic").partitionBy("load_date", "order_year")
-                 .parquet(self.fact_path))
+            self._replace(fact, self.fact_path, loads, ["order_year"])
             if stop_after == "fact_sales":
                 raise LoadStopped(f"stopped after writing fact_sales for {target}")
             # lines the fact could not take, kept per load for inspection
             missed = bound.where(F.col("reason").isNotNull()).select(
                 "order_id", "product_id", "quantity", "unit_price", "reason", "load_date")
-            (missed.hint("rebalance", "load_date").write.mode("overwrite")
-                   .option("partitionOverwriteMode", "dynamic").partitionBy("load_date")
-                   .parquet(self.unmatched_path))
+            self._replace(missed, self.unmatched_path, loads, [])
             if self.daily_revenue:
                 self._advance_daily_revenue(bound.where(F.col("reason").isNull()), base, target)
             counts["fact_sales"] = bound.where(F.col("reason").isNull()).count()

@@ -52,6 +52,15 @@ def list_subdirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
 
 
+def move_files(spark: SparkSession, source: str, target: str) -> None:
+    """Move the data files of one folder into another; hidden files stay."""
+    for name in list_names(spark, source):
+        if not name.startswith(("_", ".")):
+            p, fs = _fs(spark, f"{source}/{name}")
+            if not fs.rename(p, _fs(spark, f"{target}/{name}")[0]):
+                raise OSError(f"can't move {source}/{name} to {target}")
+
+
 def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
     """Create a small file, used to record that a step finished."""
     p, fs = _fs(spark, path)

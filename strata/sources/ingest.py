@@ -17,15 +17,16 @@ any frame in tests.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.functions.time import format_seconds, parse_mark_ts
+from strata.functions.time import format_seconds, millis_to_ts, parse_mark_ts
 from strata.sources import marks as mk
 from strata.sources.staging import add_partition, create_staging_table, create_table, land
-from strata.specs import FIRST_LOAD, SOURCE_TABLES, STAGED_SCHEMAS, TRACKING_SCHEMA, SourceTable
+from strata.specs import FIRST_LOAD, SOURCE_TABLES, TRACKING_SCHEMA, SourceTable
 
 
 class ImportStopped(RuntimeError):
@@ -62,11 +63,19 @@ def _land_and_register(spark: SparkSession, df: DataFrame, table: SourceTable, r
     path = land(df, root, table.staged, load_date, mode="snapshot")
     if prefix is not None:
         name = staging_name(prefix, table)
-        create_staging_table(spark, name, STAGED_SCHEMAS[table.staged], f"{root}/{table.staged}")
+        create_staging_table(spark, name, df.schema, f"{root}/{table.staged}")
         add_partition(spark, name, load_date, path)
     return path
 
 
+def landed_max(spark: SparkSession, landed: DataFrame, path: str, table: SourceTable) -> str | None:
+    """The largest check value among the rows landed under ``path``, as mark text."""
+    rows = spark.read.schema(landed.schema).parquet(path)
+    if table.kind == "timestamp":
+        rows = rows.withColumn(table.check_col, millis_to_ts(table.check_col))
+    return mk.batch_max(rows, table).first()["batch_value"]
+
+
 def create_warehouse_tables(spark: SparkSession, root: str, prefix: str) -> None:
     """Create the tracking, dimension and fact tables if they are missing."""
     from strata.specs import CUSTOMERS, FACT_SCHEMA, PRODUCTS, dimension_schema
@@ -106,26 +115,28 @@ def marks_before(spark: SparkSession, root: str, load_date: str) -> DataFrame:
 
 
 def initial_import(spark: SparkSession, sources: dict[str, DataFrame], root: str,
-                   load_date: str = FIRST_LOAD, prefix: str | None = "") -> DataFrame:
+                   load_date: str = FIRST_LOAD, prefix: str | None = "",
+                   tables: Sequence[SourceTable] = SOURCE_TABLES) -> DataFrame:
     """Copy every source table whole into batch ``load_date`` and seed the marks.
 
     A mark is the largest check value landed (null when the table has none).
+    It is taken from the landed files, so rows that reach the source meanwhile
+    stay above it.
     """
     from strata.sources.staging import typed
     if prefix is not None:
         create_warehouse_tables(spark, root, prefix)
     seeds = []
-    for t in SOURCE_TABLES:
-        src = sources[t.name]
-        _land_and_register(spark, typed(src), t, root, load_date, prefix)
-        seeds.append(mk.batch_max(src, t))
-    values = {r["table_name"]: r["batch_value"] for df in seeds for r in df.collect()}
-    return store_marks(spark, [(t.name, values.get(t.name), load_date) for t in SOURCE_TABLES], root)
+    for t in tables:
+        rows = typed(sources[t.name])
+        path = _land_and_register(spark, rows, t, root, load_date, prefix)
+        seeds.append((t.name, landed_max(spark, rows, path, t), load_date))
+    return store_marks(spark, seeds, root)
 
 
 def incremental_import(spark: SparkSession, sources: dict[str, DataFrame], tracking: DataFrame, root: str,
                        load_date: str, prefix: str | None = "", stop_after: str | None = None,
-                       lookback_seconds: int = 0) -> DataFrame:
+                       lookback_seconds: int = 0, tables: Sequence[SourceTable] = SOURCE_TABLES) -> DataFrame:
     """Extract, land and register each table's rows above its mark, then advance the marks.
 
     ``stop_after`` names a table after whose landing the run stops (to test
@@ -133,22 +144,19 @@ def incremental_import(spark: SparkSession, sources: dict[str, DataFrame], track
     """
     from strata.sources.staging import typed
     old = mk.lookup_marks(tracking).collect()
-    by_name = {r["table_name"]: r for r in old}
+    stored = {r["table_name"]: r["last_value"] for r in old if not r["is_default"]}
+    marks = {t.name: stored.get(t.name, t.default_mark) for t in tables}
     batch_values = {}
-    for t in SOURCE_TABLES:
-        mark = by_name[t.name]["last_value"]
+    for t in tables:
+        mark = marks[t.name]
         lb = lookback_seconds if t.kind == "timestamp" and t.name in ("customers", "products") else 0
         ext = extract_increment(sources[t.name], t, mark, load_date, lb)
-        _land_and_register(spark, typed(ext), t, root, load_date, prefix)
-        batch_values[t.name] = mk.batch_max(ext, t).first()["batch_value"]
+        rows = typed(ext)
+        path = _land_and_register(spark, rows, t, root, load_date, prefix)
+        batch_values[t.name] = landed_max(spark, rows, path, t)
         if stop_after == t.name:
             raise ImportStopped(f"stopped after landing {t.name} for {load_date}")
-    rows = []
-    for t in SOURCE_TABLES:
-        new = batch_values[t.name]
-        cur = by_name[t.name]["last_value"]
-        rows.append((t.name, _greater(t, cur, new), load_date))
-    return store_marks(spark, rows, root)
+    return store_marks(spark, [(t.name, _greater(t, marks[t.name], batch_values[t.name]), load_date) for t in tables], root)
 
 
 def _greater(t: SourceTable, old: str | None, new: str | None) -> str | None:

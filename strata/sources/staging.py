@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from strata.functions.time import epoch_millis
-from strata.session import path_exists
+from strata.session import move_files, path_exists, write_marker
 from strata.specs import STAGED_SCHEMAS, TRACKING_SCHEMA
 
 
@@ -41,33 +41,37 @@ def batch_folder(root: str, table: str, load_date: str) -> str:
     return f"{root}/{table}/load_date={load_date}"
 
 
-def land(df: DataFrame, root: str, table: str, load_date: str, mode: str) -> str:
+def land(df: DataFrame, root: str, table: str, load_date: str, mode: str, batch: str | None = None) -> str:
     """Write one extract as Parquet under ``root/table/load_date``.
 
-    ``mode='snapshot'`` replaces the folder; ``mode='increment'`` adds the rows
-    to it unless that folder already holds exactly this batch (a repeated
-    write of the same batch leaves it unchanged).  The input must not be read
-    from the folder it is written to.
+    ``mode='snapshot'`` replaces the folder; ``mode='increment'`` adds all rows
+    to it, unless this batch was added before.  A batch is known by ``batch``,
+    or by a digest of its rows.  It is first written to a hidden folder of its
+    own, whose files then move next to the others; a stopped run goes on from
+    there.  The input must not be read from the folder it is written to.
     """
     target = batch_folder(root, table, load_date)
     body = df.drop("load_date") if "load_date" in df.columns else df
     spark = df.sparkSession
+    if mode not in ("snapshot", "increment"):
+        raise ValueError(f"unknown landing mode {mode!r}")
+    own = f"{target}/_batch-{batch or rows_digest(body)}"
     if mode == "snapshot":
         body.write.mode("overwrite").parquet(target)
-    elif mode == "increment":
-        if path_exists(spark, target):
-            existing = spark.read.schema(body.schema).parquet(target)
-            fresh = body.exceptAll(existing)
-            if fresh.isEmpty():
-                return target
-            fresh.write.mode("append").parquet(target)
-        else:
-            body.write.mode("append").parquet(target)
+        write_marker(spark, f"{own}/_SUCCESS")
     else:
-        raise ValueError(f"unknown landing mode {mode!r}")
+        if not path_exists(spark, f"{own}/_SUCCESS"):
+            body.write.mode("overwrite").parquet(own)
+        move_files(spark, own, target)
     return target
 
 
+def rows_digest(df: DataFrame) -> str:
+    """Names the rows of ``df``, whatever their order: their number and the sum of their hashes."""
+    n, total = df.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)"))).first()
+    return f"{n}-{int(total or 0) % 2**64:016x}"
+
+
 def read_landed(spark: SparkSession, root: str, table: str, load_date: str, schema: StructType) -> DataFrame:
     """One landed batch read back with the declared staging schema."""
     body = StructType([f for f in schema.fields if f.name != "load_date"])

@@ -34,7 +34,8 @@ def test_initial_then_daily_runs(spark, sf):
     dates = common.load_dates(spark, sf)
     day = dates[1]
     counts = pipeline.run_daily(spark, _sources(spark, sf, day), staging, wh, day, prefix="p1_")
-    assert counts["dim_customers"] >= 0
+    day_lines = common.staged(spark, sf, "staged_order_details").where(F.col("load_date") == day).drop("load_date").distinct()
+    assert counts["fact_sales"] + counts["unmatched_lines"] == day_lines.count() > 0
     landed = pipeline.landed_staging(spark, staging)["staged_order_details"]
     assert set(r[0] for r in landed.select("load_date").distinct().collect()) == {FIRST_LOAD, day}
     # a rerun of the same day leaves the same fact

@@ -120,3 +120,14 @@ def test_add_many_partitions_at_once(spark):
     add_partitions(spark, name, folders, chunk=3)
     add_partitions(spark, name, folders, chunk=3)
     assert spark.table(name).count() == len(dates)
+
+
+def test_equal_rows_of_another_increment_are_added_once(spark, tmp_path):
+    def land_one(values, **options):
+        land(spark.createDataFrame([(v,) for v in values], "v int"), str(tmp_path), "t", "2024-01-01", "increment", **options)
+        return sorted(r.v for r in spark.read.parquet(f"{tmp_path}/t/load_date=2024-01-01").collect())
+
+    assert land_one([1]) == [1]
+    assert land_one([1, 2]) == [1, 1, 2]
+    assert land_one([2, 1]) == [1, 1, 2]
+    assert land_one([1], batch="retry-2") == [1, 1, 1, 2]
