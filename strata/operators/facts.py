@@ -19,6 +19,8 @@ best-selling product) are split into sub-keys before their joins.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,6 +28,7 @@ from strata.functions.time import as_millis, year_text
 from strata.operators.skew import DEFAULT_ROWS_PER_SPLIT, SALT, hot_keys, split_hot_keys
 from strata.specs import FACT_COLUMNS
 
+START_OF_TIME = -(1 << 62)
 REASONS = ("no_header", "no_customer", "customer_not_yet_valid", "no_product", "product_not_yet_valid")
 
 
@@ -97,12 +100,25 @@ def _valid_then(prefix: str, key: Column, ts: Column, load: Column | None) -> Co
     return base & (F.col(f"{p}vload") <= load) & ((ts < F.col(f"{p}exp")) | still_open)
 
 
-def _join_versions(x: DataFrame, versions: DataFrame, prefix: str, key: str, how: str,
+def with_time_before(versions: DataFrame, prefix: str) -> DataFrame:
+    """Add a row without surrogate key for the time before each key's first version.
+
+    A lookup then tells a key that is not valid yet from one that no load up
+    to the line's has seen, without a second join.
+    """
+    p = prefix
+    before = (versions.groupBy(f"{p}key").agg(F.min(f"{p}eff").alias(f"{p}exp"), F.min(f"{p}vload").alias(f"{p}vload"))
+                      .withColumn(f"{p}eff", F.lit(START_OF_TIME)))
+    return versions.unionByName(before, allowMissingColumns=True)
+
+
+def join_versions(x: DataFrame, versions: DataFrame, prefix: str, key: str, how: str,
                    rows_per_split: int | None, hot: DataFrame | None, as_of_load: bool) -> DataFrame:
     big, small = split_hot_keys(x, versions, [key], [f"{prefix}key"], rows_per_split, hot=hot)
     small = small.withColumnRenamed(SALT, "_vsalt")
     load = F.col("load_date") if as_of_load else None
-    cond = _valid_then(prefix, F.col(key), F.col("order_date"), load) & (F.col(SALT) == F.col("_vsalt"))
+    when = F.coalesce(F.col("order_date"), F.lit(START_OF_TIME))
+    cond = _valid_then(prefix, F.col(key), when, load) & (F.col(SALT) == F.col("_vsalt"))
     return big.join(small, cond, how).drop(SALT, "_vsalt")
 
 
@@ -125,12 +141,13 @@ def bind_lines(lines: DataFrame, spans: DataFrame, customers: DataFrame, product
                keep_unmatched: bool = False,
                rows_per_split: int | None = DEFAULT_ROWS_PER_SPLIT,
                as_of_load: bool = True, hot: dict[str, DataFrame] | None = None,
-               prune_versions: bool = False) -> DataFrame:
+               prune_versions: bool = False, carry: Sequence[str] = ()) -> DataFrame:
     """Bind deduplicated lines to headers and dimension versions.
 
     ``customers`` / ``products``: dimension frames (snapshot or history).
     Returns the fact columns plus customer_id, membership_tier, product_id (of
-    the version), category and list_price, so analyses need no second join.
+    the version), product_name, category and list_price, so analyses need no
+    second join, and the columns of ``lines`` named in ``carry``.
     With ``keep_unmatched`` every line is kept and unbound ones carry a
     ``reason``; otherwise only bound lines are returned.  ``hot`` gives the hot
     keys (see ``hot_inputs``); by default they are counted on ``lines`` and
@@ -143,7 +160,8 @@ def bind_lines(lines: DataFrame, spans: DataFrame, customers: DataFrame, product
     """
     how = "left" if keep_unmatched else "inner"
     cv = version_lookup(customers, "customer_id", "c_", {"membership_tier": "membership_tier"})
-    pv = version_lookup(products, "product_id", "p_", {"category": "category", "price": "list_price"})
+    pv = version_lookup(products, "product_id", "p_", {"product_name": "product_name", "category": "category",
+                                                        "price": "list_price"})
     h = spans.select(F.col("order_id").alias("h_order_id"), "customer_id", "order_date", "total_amount",
                      "span_from", "span_to")
 
@@ -168,40 +186,32 @@ def bind_lines(lines: DataFrame, spans: DataFrame, customers: DataFrame, product
         cv = cv.join(cust_keys, "c_key", "left_semi")
         pv = pv.join(prod_keys, "p_key", "left_semi")
 
-    x = _join_versions(x, cv, "c_", "customer_id", how, rows_per_split, hot_c, as_of_load)
-    x = _join_versions(x, pv, "p_", "product_id", how, rows_per_split, hot_p, as_of_load)
+    if keep_unmatched:
+        cv, pv = with_time_before(cv, "c_"), with_time_before(pv, "p_")
+
+    x = join_versions(x, cv, "c_", "customer_id", how, rows_per_split, hot_c, as_of_load)
+    x = join_versions(x, pv, "p_", "product_id", how, rows_per_split, hot_p, as_of_load)
 
     out = [F.col("order_id"), F.col("c_sk").alias("customer_surrogate_key"),
            F.col("p_sk").alias("product_surrogate_key"), F.col("order_date"), F.col("quantity"),
            F.col("unit_price"), F.col("total_amount"), year_text("order_date").alias("order_year"),
            F.col("load_date"), F.col("c_key").alias("customer_id"), F.col("membership_tier"),
-           F.col("p_key").alias("product_id"), F.col("category"), F.col("list_price")]
+           F.col("p_key").alias("product_id"), F.col("product_name"), F.col("category"), F.col("list_price")]
     if not keep_unmatched:
-        return x.select(*out)
-
-    bound = F.col("h_order_id").isNotNull() & F.col("c_sk").isNotNull() & F.col("p_sk").isNotNull()
-    matched = x.where(bound).select(*out, F.lit(None).cast("string").alias("reason"))
-    missed = x.where(~bound)
-    # First batch in which each key had any version: before it the key is unknown.
-    c_first = cv.groupBy(F.col("c_key").alias("_ck")).agg(F.min("c_vload").alias("_cfirst"))
-    p_first = pv.groupBy(F.col("p_key").alias("_pk")).agg(F.min("p_vload").alias("_pfirst"))
-    missed = (missed.join(c_first, F.col("customer_id") == F.col("_ck"), "left")
-                    .join(p_first, F.col("product_id") == F.col("_pk"), "left"))
-    load = F.col("load_date")
+        return x.select(*out, *carry)
     reason = (F.when(F.col("h_order_id").isNull(), "no_header")
-               .when(F.col("c_sk").isNull() & (F.col("customer_id").isNull() | F.col("_cfirst").isNull()
-                                               | (F.col("_cfirst") > load)), "no_customer")
+               .when(F.col("c_key").isNull(), "no_customer")
                .when(F.col("c_sk").isNull(), "customer_not_yet_valid")
-               .when(F.col("_pfirst").isNull() | (F.col("_pfirst") > load), "no_product")
-               .otherwise("product_not_yet_valid"))
-    unmatched = missed.select(
-        "order_id", F.lit(None).cast("bigint").alias("customer_surrogate_key"),
-        F.lit(None).cast("bigint").alias("product_surrogate_key"), "order_date", "quantity", "unit_price",
-        "total_amount", F.lit(None).cast("string").alias("order_year"), "load_date",
-        F.col("customer_id"), F.lit(None).cast("string").alias("membership_tier"),
-        F.col("product_id"), F.lit(None).cast("string").alias("category"),
-        F.lit(None).cast("decimal(10,2)").alias("list_price"), reason.alias("reason"))
-    return matched.unionByName(unmatched)
+               .when(F.col("p_key").isNull(), "no_product")
+               .when(F.col("p_sk").isNull(), "product_not_yet_valid"))
+    # what a line without a fact row still has: its own columns and its header's
+    known = {"order_id", "order_date", "quantity", "unit_price", "total_amount", "load_date"}
+    found = x.withColumn("reason", reason).select(*out, *carry, "reason", F.col("customer_id").alias("_customer"),
+                                                  F.col("product_id").alias("_product"))
+    ids = {"customer_id": "_customer", "product_id": "_product"}
+    return found.select(*[F.col(ids[c]).alias(c) if c in ids else F.col(c) if c in known or c in (*carry, "reason")
+                          else F.when(F.col("reason").isNull(), F.col(c)).alias(c)
+                          for c in found.columns if c not in ids.values()])
 
 
 def fact_columns(bound: DataFrame) -> DataFrame:

@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from strata.functions.text import label
 from strata.functions.time import as_millis
 from strata.operators.keys import dense_keys
-from strata.specs import OPEN_END, DimensionSpec
+from strata.specs import DAY_MS, OPEN_END, DimensionSpec
 
 
 def staged_writes(staged: DataFrame, spec: DimensionSpec) -> DataFrame:
@@ -62,6 +62,11 @@ def newer_than_earlier(writes: DataFrame, spec: DimensionSpec, seed: DataFrame |
                   .drop("_prior"))
 
 
+def newest_writes(staged: DataFrame, spec: DimensionSpec) -> DataFrame:
+    """The newest write time of each key (``_bmax``), whether or not it made a version."""
+    return staged.groupBy(spec.key).agg(F.max(as_millis(staged, spec.ts)).alias("_bmax"))
+
+
 def drop_unchanged(new: DataFrame, spec: DimensionSpec, stored_open: DataFrame | None = None) -> DataFrame:
     """Drop new versions whose attributes equal (null-safely) their predecessor's.
 
@@ -128,7 +133,7 @@ def build_history(staged: DataFrame, spec: DimensionSpec, through: str | None =
 
 
 def merge(dim: DataFrame | None, staged: DataFrame, spec: DimensionSpec,
-          through: str | None = None, skip_unchanged: bool = False) -> DataFrame:
+          through: str | None = None, skip_unchanged: bool = False, seen: DataFrame | None = None) -> DataFrame:
     """Apply the staged batches later than the dimension's last load (up to ``through``).
 
     ``dim`` is a stored snapshot with the dimension's columns (or None for an
@@ -137,7 +142,10 @@ def merge(dim: DataFrame | None, staged: DataFrame, spec: DimensionSpec,
     one call: the result equals applying them one by one in load order.
     Returns the new snapshot plus ``next_load_date`` (see ``build_history``;
     null on versions that were already closed before these batches).  With
-    ``skip_unchanged`` a write equal to its predecessor makes no version.
+    ``skip_unchanged`` a write equal to its predecessor makes no version; such
+    writes leave no trace in ``dim``, so merging day by day then also needs
+    ``seen``, the newest write of each key so far (see ``newest_writes``).
+    Keys without new writes pass through untouched.
     """
     s = staged if through is None else staged.where(F.col("load_date") <= through)
     if dim is None:
@@ -146,15 +154,21 @@ def merge(dim: DataFrame | None, staged: DataFrame, spec: DimensionSpec,
     last, top = stats["last"], stats["top"]
     if last is not None:
         s = s.where(F.col("load_date") > last)
-    seed = dim.groupBy(spec.key).agg(F.max("effective_date").alias("_bmax"))
+    touched = s.select(spec.key).distinct().withColumn("_touched", F.lit(True))
+    dim = dim.join(touched, spec.key, "left")
+    open_now = F.col("is_active") & F.col("_touched").isNotNull()
+    stored = dim.where("_touched").select(spec.key, F.col("effective_date").alias("_bmax"))
+    if seen is not None:
+        stored = stored.unionByName(seen.select(spec.key, "_bmax"))
+    seed = stored.groupBy(spec.key).agg(F.max("_bmax").alias("_bmax"))
     new = newer_than_earlier(staged_writes(s, spec), spec, seed)
-    open_rows = dim.where(F.col("is_active")).select("surrogate_key", spec.key, *spec.attributes,
+    open_rows = dim.where(open_now).select("surrogate_key", spec.key, *spec.attributes,
                                                      "effective_date", "load_date")
     if skip_unchanged:
         new = drop_unchanged(new, spec, open_rows)
     keyed = dense_keys(new, ["load_date", spec.key, "effective_date"], after=int(top or 0))
     chained = chain(open_rows.unionByName(keyed), spec).select(*spec.columns, "next_load_date")
-    closed = dim.where(~F.col("is_active")).select(*spec.columns, F.lit(None).cast("string").alias("next_load_date"))
+    closed = dim.where(~open_now).select(*spec.columns, F.lit(None).cast("string").alias("next_load_date"))
     return closed.unionByName(chained)
 
 
@@ -170,6 +184,40 @@ def with_next_load(dim: DataFrame, spec: DimensionSpec) -> DataFrame:
     return j.drop("_sk_key", "_sk_eff")
 
 
+def close_deleted(dim: DataFrame, deletions: DataFrame, spec: DimensionSpec) -> DataFrame:
+    """End each version at the first deletion of its key that falls inside it.
+
+    ``deletions`` holds (key, deleted_at).  Copies, their order, unknown keys
+    and deletions applied before change nothing.  Adds closed_by_deletion.
+    """
+    times = deletions.select(F.col(spec.key).alias("_gone"), as_millis(deletions, "deleted_at").alias("_at")).dropna()
+    inside = ((F.col(spec.key) == F.col("_gone")) & (F.col("effective_date") < F.col("_at"))
+              & (F.col("_at") < F.col("expiry_date")))
+    ends = dim.join(times.distinct(), inside).groupBy("surrogate_key").agg(F.min("_at").alias("_end"))
+    closed = F.col("_end").isNotNull()
+    before = F.col("closed_by_deletion") if "closed_by_deletion" in dim.columns else F.lit(False)
+    return (dim.join(ends, "surrogate_key", "left")
+               .withColumn("expiry_date", F.coalesce("_end", "expiry_date"))
+               .withColumn("is_active", F.col("is_active") & ~closed)
+               .withColumn("closed_by_deletion", before | closed)
+               .select(*spec.columns, "closed_by_deletion"))
+
+
+def by_write_time(staged: DataFrame, spec: DimensionSpec) -> DataFrame:
+    """The history in which every write counts from its own time on, whichever batch delivered it.
+
+    ``load_date`` is the batch that first delivered the version's time.
+    """
+    valid = staged.where(F.col(spec.key).isNotNull() & F.col(spec.ts).isNotNull())
+    versions = (valid.groupBy(spec.key, as_millis(staged, spec.ts).alias("effective_date"))
+                     .agg(F.max(F.struct(*spec.attributes)).alias("_a"), F.min("load_date").alias("_delivered"))
+                     .select(spec.key, "_a.*", "effective_date", "_delivered"))
+    # the day of the write takes the place of the batch, so that no key's whole chain is sorted in one window
+    days = versions.withColumn("load_date", F.floor(F.col("effective_date") / DAY_MS))
+    keyed = dense_keys(days, ["effective_date", spec.key])
+    return chain(keyed, spec).withColumn("load_date", F.col("_delivered")).select(*spec.columns)
+
+
 def rejected_writes(staged: DataFrame, spec: DimensionSpec) -> DataFrame:
     """Staged rows no merge can use: null business key or null write time."""
     return staged.where(F.col(spec.key).isNull() | F.col(spec.ts).isNull())

@@ -8,19 +8,22 @@ and each hot key is cut into
 ``ceil(rows / rows_per_split)`` sub-keys: the big side picks a sub-key from a
 hash of the row (deterministic, so a recomputed task after a lost executor
 lands its rows in the same place), the small side is copied once per sub-key.
-Other keys keep sub-key 0.  Spark's adaptive skew handling covers what is
+Rows without a key match nothing but stay in an outer join; they are spread
+over many sub-keys too.  Other keys keep sub-key 0.  Spark's adaptive skew handling covers what is
 left.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SALT = "_salt"
 DEFAULT_ROWS_PER_SPLIT = 2_000_000
+NULL_SPLITS = 4096
 
 
 def hot_keys(big: DataFrame, keys: Sequence[str], rows_per_split: int) -> DataFrame:
@@ -52,8 +55,10 @@ def split_hot_keys(big: DataFrame, small: DataFrame, big_keys: Sequence[str], sm
     hot_big = hot.select(*[F.col(k).alias(h) for k, h in zip(src_keys, hk)], "_splits")
     cond = [big[k] == hot_big[h] for k, h in zip(big_keys, hk)]
     row_hash = F.xxhash64(*[F.col(c) for c in big.columns])
+    no_key = reduce(Column.__or__, [F.col(k).isNull() for k in big_keys])
     big_s = (big.join(hot_big, cond, "left")
-                .withColumn(SALT, F.when(F.col("_splits").isNull(), F.lit(0))
+                .withColumn(SALT, F.when(no_key, F.pmod(row_hash, F.lit(NULL_SPLITS)).cast("int"))
+                                   .when(F.col("_splits").isNull(), F.lit(0))
                                    .otherwise(F.pmod(row_hash, F.col("_splits")).cast("int")))
                 .drop("_splits", *hk))
     hot_small = hot.select(*[F.col(k).alias(h) for k, h in zip(src_keys, hk)], "_splits")

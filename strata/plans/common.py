@@ -24,11 +24,13 @@ def dimension(spark: SparkSession, folder: str, spec: DimensionSpec, through: st
 
 
 def bound_lines(spark: SparkSession, folder: str, keep_unmatched: bool = False,
-                through: str | None = None, only_load: str | None = None) -> DataFrame:
+                through: str | None = None, only_load: str | None = None,
+                customers: DataFrame | None = None, products: DataFrame | None = None) -> DataFrame:
     """Every load's deduplicated lines bound to headers and versions valid then.
 
     ``only_load`` restricts to the lines first landed by that batch (one
-    day's fact); the lookups still see everything up to it.
+    day's fact); the lookups still see everything up to it.  A caller that has
+    built a dimension's history up to there passes it in.
     """
     limit = only_load or through
     raw_lines = staged(spark, folder, "staged_order_details")
@@ -37,15 +39,16 @@ def bound_lines(spark: SparkSession, folder: str, keep_unmatched: bool = False,
     if only_load is not None:
         lines = lines.where(F.col("load_date") == only_load)
     spans = facts.header_spans(raw_headers, limit)
-    cust = history(spark, folder, CUSTOMERS, limit)
-    prod = history(spark, folder, PRODUCTS, limit)
+    cust = history(spark, folder, CUSTOMERS, limit) if customers is None else customers
+    prod = history(spark, folder, PRODUCTS, limit) if products is None else products
     return facts.bind_lines(lines, spans, cust, prod, keep_unmatched=keep_unmatched,
                             hot=facts.hot_inputs(raw_lines, raw_headers))
 
 
-def sales(spark: SparkSession, folder: str) -> DataFrame:
+def sales(spark: SparkSession, folder: str, customers: DataFrame | None = None,
+          products: DataFrame | None = None) -> DataFrame:
     """The whole fact (every load) with version attributes carried along."""
-    return bound_lines(spark, folder)
+    return bound_lines(spark, folder, customers=customers, products=products)
 
 
 def latest_load(spark: SparkSession, folder: str) -> str:

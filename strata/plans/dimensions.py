@@ -60,6 +60,12 @@ def scd2_merge_products(spark: SparkSession, folder: str, load: str | None = Non
     return _merge_through(spark, folder, PRODUCTS, load)
 
 
+def scd2_merge_customers_skip_unchanged(spark: SparkSession, folder: str, load: str | None = None) -> DataFrame:
+    """Customer history up to ``load`` without the writes that changed nothing."""
+    rows = staged(spark, folder, CUSTOMERS.staged)
+    return scd2.build_history(rows, CUSTOMERS, load, skip_unchanged=True).select(*CUSTOMERS.columns)
+
+
 def customers_as_of(spark: SparkSession, folder: str, at: str = "2024-06-30 12:00:00") -> DataFrame:
     """Each customer's version valid at instant ``at`` (zone-free)."""
     dim = dimension(spark, folder, CUSTOMERS)

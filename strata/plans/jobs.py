@@ -7,6 +7,8 @@ returns fact rows read back from storage.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -84,3 +86,17 @@ def catch_up_missed_loads(spark: SparkSession, folder: str, after: str | None =
     wh.backfill(a)
     wh.catch_up(b)
     return wh.fact().where((F.col("load_date") > a) & (F.col("load_date") <= b))
+
+
+def publish_warehouse_tables(spark: SparkSession, folder: str, root: str | None = None,
+                             prefix: str = "") -> DataFrame:
+    """Load every batch, name the tables in the catalog and count their rows by name."""
+    wh = open_warehouse(spark, folder, root)
+    wh.backfill(load_dates(spark, folder)[-1])
+    counts = []
+    for name in wh.publish(prefix):
+        rows = spark.table(name)
+        active = F.count(F.when(F.col("is_active"), 1)) if "is_active" in rows.columns else F.lit(None).cast("bigint")
+        counts.append(rows.groupBy("load_date").agg(F.count(F.lit(1)).alias("rows"), active.alias("active_rows"))
+                          .select(F.lit(name.removeprefix(prefix)).alias("table_name"), "load_date", "rows", "active_rows"))
+    return reduce(DataFrame.unionByName, counts)

@@ -57,10 +57,8 @@ SELECT CAST(row_number() OVER (ORDER BY load_date, product_id, effective_date) A
 FROM ver
 """
 
-# Every load's fact: a line (first batch L) sees the newest header landed up to
-# L, and the newest customer / product version created up to L that starts no
-# later than the order.
-BOUND_FACT_SQL = f"""
+# Both histories and each distinct line with the newest header landed up to its first batch.
+LINES_WITH_HEADERS = f"""
 WITH cust AS ({CUSTOMER_HISTORY_SQL}), prod AS ({PRODUCT_HISTORY_SQL}),
 lines AS (
   SELECT order_id, product_id, quantity, unit_price, min(load_date) AS load_date,
@@ -76,7 +74,12 @@ lines AS (
          row_number() OVER (PARTITION BY l.line_no ORDER BY h.first_load DESC, h.total_amount DESC NULLS LAST,
                             h.customer_id DESC NULLS LAST, h.order_date DESC NULLS LAST) AS pick
   FROM lines l JOIN heads h ON h.order_id = l.order_id AND h.first_load <= l.load_date
-), lc AS (
+)"""
+
+# Every load's fact: a line (first batch L) sees the newest header landed up to
+# L, and the newest customer / product version created up to L that starts no
+# later than the order.
+BOUND_FACT_SQL = f"""{LINES_WITH_HEADERS}, lc AS (
   SELECT lh.*, cv.surrogate_key AS csk, cv.customer_id AS cid, cv.membership_tier,
          row_number() OVER (PARTITION BY lh.line_no ORDER BY cv.effective_date DESC) AS pick_c
   FROM lh JOIN cust cv ON cv.customer_id = lh.customer_id AND cv.load_date <= lh.load_date
@@ -651,3 +654,85 @@ def _growth_sql(history_sql: str, entity: str, key: str) -> str:
 
 DIMENSION_GROWTH_SQL = (f"SELECT * FROM ({_growth_sql(CUSTOMER_HISTORY_SQL, 'customer', 'customer_id')}) a "
                         f"UNION ALL SELECT * FROM ({_growth_sql(PRODUCT_HISTORY_SQL, 'product', 'product_id')}) b")
+
+# ---- corrections and exports -------------------------------------------------
+
+CUSTOMER_HISTORY_WITHOUT_REWRITES_SQL = f"""
+WITH v AS (
+  SELECT *, lag((first_name, last_name, email, address, membership_tier)) OVER w
+              IS DISTINCT FROM (first_name, last_name, email, address, membership_tier) AS changed,
+         row_number() OVER w AS n
+  FROM ({CUSTOMER_HISTORY_SQL}) d WINDOW w AS (PARTITION BY customer_id ORDER BY effective_date)
+), k AS (SELECT * FROM v WHERE changed OR n = 1)
+SELECT row_number() OVER (ORDER BY load_date, customer_id, effective_date) AS surrogate_key, customer_id,
+       first_name, last_name, email, address, membership_tier, effective_date,
+       coalesce(lead(effective_date) OVER w, 253402214400000) AS expiry_date,
+       lead(effective_date) OVER w IS NULL AS is_active, load_date
+FROM k WINDOW w AS (PARTITION BY customer_id ORDER BY effective_date)
+"""
+
+
+def _deletions_sql(history: str, entity: str) -> str:
+    key = f"{entity}_id"
+    return f"""
+SELECT '{entity}' AS entity, surrogate_key, key_id, effective_date, coalesce(d, expiry_date) AS expiry_date,
+       is_active AND d IS NULL AS is_active, d IS NOT NULL AS closed_by_deletion
+FROM (SELECT h.*, h.{key} AS key_id,
+             (SELECT min(epoch_ms(x.deleted_at)) FROM staged_{entity}_deletes x
+              WHERE x.{key} = h.{key} AND epoch_ms(x.deleted_at) > h.effective_date
+                AND epoch_ms(x.deleted_at) < h.expiry_date) AS d
+      FROM ({history}) h) q"""
+
+
+SOURCE_DELETIONS_SQL = (_deletions_sql(CUSTOMER_HISTORY_SQL, "customer") + " UNION ALL "
+                        + _deletions_sql(PRODUCT_HISTORY_SQL, "product"))
+
+ERASED_CUSTOMERS_SQL = f"""
+WITH gone AS (
+  SELECT customer_id FROM staged_customer_deletes d WHERE deleted_at IS NOT NULL AND NOT EXISTS (
+    SELECT 1 FROM staged_customers c WHERE c.customer_id = d.customer_id AND c.last_updated >= d.deleted_at)
+), h AS (SELECT *, customer_id IN (SELECT customer_id FROM gone) AS erased FROM ({CUSTOMER_HISTORY_SQL}) d)
+SELECT surrogate_key, customer_id, CASE WHEN NOT erased THEN first_name END AS first_name,
+       CASE WHEN NOT erased THEN last_name END AS last_name, CASE WHEN NOT erased THEN email END AS email,
+       CASE WHEN NOT erased THEN address END AS address, membership_tier, effective_date, expiry_date,
+       is_active, load_date, erased
+FROM h
+"""
+
+RESTATED_LINES_SQL = f"""
+SELECT * FROM ({LINES_WITH_HEADERS}
+SELECT order_id, product_id, quantity, unit_price, load_date, order_ms AS order_date,
+  (SELECT max(v.effective_date) FROM cust v WHERE v.customer_id = lh.customer_id AND v.load_date <= lh.load_date
+     AND v.effective_date <= lh.order_ms) AS customer_from,
+  (SELECT max(epoch_ms(c.last_updated)) FROM staged_customers c WHERE c.customer_id = lh.customer_id
+     AND epoch_ms(c.last_updated) <= lh.order_ms) AS new_customer_from,
+  (SELECT max(v.effective_date) FROM prod v WHERE v.product_id = lh.product_id AND v.load_date <= lh.load_date
+     AND v.effective_date <= lh.order_ms) AS product_from,
+  (SELECT max(epoch_ms(p.last_updated)) FROM staged_products p WHERE p.product_id = lh.product_id
+     AND epoch_ms(p.last_updated) <= lh.order_ms) AS new_product_from
+FROM lh WHERE pick = 1) x
+WHERE customer_from IS DISTINCT FROM new_customer_from OR product_from IS DISTINCT FROM new_product_from
+"""
+
+UNMATCHED_LINES_BY_REASON_SQL = f"""
+SELECT load_date, reason, count(*) AS lines,
+       CAST(sum(coalesce(quantity * unit_price, 0)) AS DECIMAL(38,2)) AS revenue
+FROM ({UNMATCHED_LINES_SQL}) u GROUP BY 1, 2
+"""
+
+SALES_FLAT_SQL = f"""
+SELECT order_id, make_timestamp(order_date * 1000) AS ordered_at, f.customer_id,
+       lower(trim(membership_tier)) AS tier_at_sale, tier_now, f.product_id, p.product_name,
+       lower(trim(f.category)) AS category, list_price, quantity, unit_price,
+       CAST(quantity * unit_price AS DECIMAL(21,2)) AS amount, order_year, f.load_date
+FROM ({BOUND_FACT_SQL}) f JOIN ({PRODUCT_HISTORY_SQL}) p ON p.surrogate_key = f.product_surrogate_key
+LEFT JOIN {CURRENT_TIER} c ON c.cid = f.customer_id
+"""
+
+PUBLISHED_TABLES_SQL = f"""
+SELECT 'dim_customers' AS table_name, load_date, count(*) AS rows, count(*) FILTER (is_active) AS active_rows
+FROM ({CUSTOMER_HISTORY_SQL}) d GROUP BY load_date
+UNION ALL SELECT 'dim_products', load_date, count(*), count(*) FILTER (is_active)
+FROM ({PRODUCT_HISTORY_SQL}) d GROUP BY load_date
+UNION ALL SELECT 'fact_sales', load_date, count(*), NULL FROM ({BOUND_FACT_SQL}) f GROUP BY load_date
+"""

@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 from strata.functions.money import line_amount, revenue_sum, units_sum
 from strata.functions.text import label
-from strata.functions.time import month_text
-from strata.operators import facts
+from strata.functions.time import millis_to_ts, month_text
+from strata.operators import facts, scd2
 from strata.operators.topk import top_k_per_group
-from strata.plans.common import bound_lines, dimension, sales
+from strata.plans.common import bound_lines, dimension, history, sales
+from strata.session import new_work_dir
 from strata.specs import CUSTOMERS, DAY_MS, FIRST_LOAD, PRODUCTS, REVENUE
 
 
@@ -44,19 +45,20 @@ def sales_by_tier_at_sale(spark: SparkSession, folder: str) -> DataFrame:
                   F.count(F.lit(1)).alias("lines")))
 
 
-def _current_tiers(spark: SparkSession, folder: str) -> DataFrame:
-    dim = dimension(spark, folder, CUSTOMERS)
+def _current_tiers(dim: DataFrame) -> DataFrame:
     return dim.where(F.col("is_active")).select(
         F.col("customer_id").alias("_cid"), _tier().alias("tier_now"))
 
 
-def _with_tier_now(spark: SparkSession, folder: str, f: DataFrame) -> DataFrame:
-    return f.join(_current_tiers(spark, folder), F.col("customer_id") == F.col("_cid"), "left").drop("_cid")
+def with_tier_now(f: DataFrame, customers: DataFrame) -> DataFrame:
+    """Add the tier that each fact row's customer has in its active version."""
+    return f.join(_current_tiers(customers), F.col("customer_id") == F.col("_cid"), "left").drop("_cid")
 
 
 def sales_by_tier_current(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue per order year by each customer's current tier."""
-    f = _with_tier_now(spark, folder, sales(spark, folder))
+    customers = history(spark, folder, CUSTOMERS)
+    f = with_tier_now(sales(spark, folder, customers=customers), customers)
     return (f.groupBy("order_year", F.col("tier_now").alias("tier"))
              .agg(revenue_sum().alias("revenue"), units_sum().alias("units"),
                   F.count(F.lit(1)).alias("lines")))
@@ -72,10 +74,11 @@ def sales_by_category_at_sale(spark: SparkSession, folder: str) -> DataFrame:
 
 def sales_by_price_version(spark: SparkSession, folder: str) -> DataFrame:
     """Units and revenue sold under each product version (each list price)."""
-    f = sales(spark, folder)
+    products = history(spark, folder, PRODUCTS)
+    f = sales(spark, folder, products=products)
     per = (f.groupBy("product_surrogate_key")
             .agg(units_sum().alias("units"), revenue_sum().alias("revenue"), F.count(F.lit(1)).alias("lines")))
-    dim = dimension(spark, folder, PRODUCTS).select(
+    dim = products.select(
         F.col("surrogate_key").alias("product_surrogate_key"), "product_id", "price",
         "effective_date", "expiry_date")
     return per.join(dim, "product_surrogate_key").select(
@@ -85,11 +88,27 @@ def sales_by_price_version(spark: SparkSession, folder: str) -> DataFrame:
 
 def tier_attribution_shift(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue per year by tier at sale crossed with current tier."""
-    f = _with_tier_now(spark, folder, sales(spark, folder))
+    customers = history(spark, folder, CUSTOMERS)
+    f = with_tier_now(sales(spark, folder, customers=customers), customers)
     return (f.groupBy("order_year", _tier().alias("tier_at_sale"), "tier_now")
              .agg(revenue_sum().alias("revenue"), F.count(F.lit(1)).alias("lines")))
 
 
+def export_sales_flat(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Every fact row with its customer and product attributes at sale and the customer's tier now.
+
+    Stored under ``path`` in a folder per order year, for dashboards.
+    """
+    from strata.plans.corrections import store
+    customers = history(spark, folder, CUSTOMERS)
+    f = with_tier_now(sales(spark, folder, customers=customers), customers)
+    flat = f.select("order_id", millis_to_ts("order_date").alias("ordered_at"), "customer_id",
+                    _tier().alias("tier_at_sale"), "tier_now", "product_id", "product_name",
+                    label("category").alias("category"), "list_price", "quantity", "unit_price",
+                    line_amount().cast("decimal(21,2)").alias("amount"), "order_year", "load_date")
+    return store(flat, path or new_work_dir(spark, "sales-export"), "order_year").select(*flat.columns)
+
+
 def _near(events: DataFrame, rows: DataFrame, key: str, span_ms: int) -> DataFrame:
     """Pair each event (key, changed_at) with the key's rows within ``span_ms`` of it.
 
@@ -108,11 +127,12 @@ def _near(events: DataFrame, rows: DataFrame, key: str, span_ms: int) -> DataFra
 
 def revenue_around_tier_change(spark: SparkSession, folder: str, days: int = 90) -> DataFrame:
     """Each tier change with the customer's revenue and orders ``days`` days before and after it."""
-    from strata.plans.dimensions import tier_changes
     span = days * DAY_MS
-    ch = tier_changes(spark, folder).select("customer_id", "changed_at", "old_tier", "new_tier")
+    customers = history(spark, folder, CUSTOMERS)
+    ch = scd2.changes(customers, CUSTOMERS, "membership_tier", label).select(
+        "customer_id", "changed_at", F.col("old").alias("old_tier"), F.col("new").alias("new_tier"))
     # one row per (customer, order): revenue of the order's fact lines
-    per_order = (sales(spark, folder)
+    per_order = (sales(spark, folder, customers=customers)
                  .groupBy(F.col("customer_id").alias("_k"), "order_id", "order_date")
                  .agg(F.sum(F.coalesce(line_amount(), F.lit(0))).alias("_rev")))
     j = _near(ch, per_order, "customer_id", span)
@@ -130,9 +150,10 @@ def price_change_units_effect(spark: SparkSession, folder: str, days: int = 30)
     """Each list-price change with units of that product sold ``days`` days before and after."""
     from strata.plans.dimensions import _price_changes
     span = days * DAY_MS
-    ch = _price_changes(dimension(spark, folder, PRODUCTS))
+    products = history(spark, folder, PRODUCTS)
+    ch = _price_changes(products)
     # roll lines up per (product, order time) before the range join
-    per_time = (sales(spark, folder).groupBy(F.col("product_id").alias("_k"), "order_date")
+    per_time = (sales(spark, folder, products=products).groupBy(F.col("product_id").alias("_k"), "order_date")
                 .agg(F.sum(F.col("quantity").cast("bigint")).alias("_u")))
     j = _near(ch, per_time, "product_id", span)
     c = F.col("changed_at")
@@ -151,11 +172,12 @@ def monthly_revenue_by_category(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_products_by_revenue(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
     """The ``n`` best-selling products by revenue in each order year, with current names."""
-    f = sales(spark, folder)
+    products = history(spark, folder, PRODUCTS)
+    f = sales(spark, folder, products=products)
     per = f.groupBy("order_year", "product_id").agg(revenue_sum().alias("revenue"))
     top = top_k_per_group(per, ["order_year"], [F.col("revenue").desc(), F.col("product_id").asc()], n,
                           spread_by="product_id")
-    names = dimension(spark, folder, PRODUCTS).where(F.col("is_active")).select(
+    names = products.where(F.col("is_active")).select(
         F.col("product_id").alias("_pid"), "product_name")
     return (top.join(names, F.col("product_id") == F.col("_pid"), "left")
                .select("order_year", F.col("rank").cast("int").alias("rank"), "product_id", "product_name", "revenue"))
@@ -163,12 +185,13 @@ def top_products_by_revenue(spark: SparkSession, folder: str, n: int = 10) -> Da
 
 def top_customers_by_revenue(spark: SparkSession, folder: str, n: int = 100) -> DataFrame:
     """The ``n`` customers with the highest lifetime revenue, with their current tier."""
-    f = sales(spark, folder)
+    customers = history(spark, folder, CUSTOMERS)
+    f = sales(spark, folder, customers=customers)
     per = f.groupBy("customer_id").agg(revenue_sum().alias("revenue"), F.countDistinct("order_id").alias("orders"))
     top = per.orderBy(F.col("revenue").desc(), F.col("customer_id").asc()).limit(n)
     ranked = top.withColumn("rank", F.row_number().over(
         Window.orderBy(F.col("revenue").desc(), F.col("customer_id").asc())).cast("int"))
-    tiers = _current_tiers(spark, folder)
+    tiers = _current_tiers(customers)
     return (ranked.join(tiers, F.col("customer_id") == F.col("_cid"), "left")
                   .select("rank", "customer_id", F.col("tier_now").alias("tier"), "revenue", "orders"))
 
@@ -203,11 +226,11 @@ def fact_partition_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def products_never_sold(spark: SparkSession, folder: str) -> DataFrame:
     """Current products that no fact row ever sold, with the start of their first version."""
-    dim = dimension(spark, folder, PRODUCTS)
+    dim = history(spark, folder, PRODUCTS)
     cur = dim.where(F.col("is_active")).select("product_id", "product_name",
                                                label("category").alias("category_label"), "price")
     first = dim.groupBy("product_id").agg(F.min("effective_date").alias("first_seen"))
-    sold = sales(spark, folder).select("product_id").distinct()
+    sold = sales(spark, folder, products=dim).select("product_id").distinct()
     return cur.join(sold, "product_id", "left_anti").join(first, "product_id").select(
         "product_id", "product_name", "category_label", "price", "first_seen")
 
@@ -217,9 +240,10 @@ def dormant_customers_by_tier(spark: SparkSession, folder: str, now: str = "2025
     """Per current tier label: customers, those without an order in ``days`` days, and those never ordering."""
     from strata.plans.dimensions import _ms
     now_ms = _ms(now)
-    last = (sales(spark, folder).where(F.col("order_date") <= now_ms)
+    customers = history(spark, folder, CUSTOMERS)
+    last = (sales(spark, folder, customers=customers).where(F.col("order_date") <= now_ms)
             .groupBy(F.col("customer_id").alias("_cid")).agg(F.max("order_date").alias("last_order")))
-    cur = dimension(spark, folder, CUSTOMERS).where(F.col("is_active")).select(
+    cur = customers.where(F.col("is_active")).select(
         "customer_id", _tier().alias("tier"))
     j = cur.join(last, F.col("customer_id") == F.col("_cid"), "left")
     never = F.col("last_order").isNull()
@@ -231,14 +255,15 @@ def dormant_customers_by_tier(spark: SparkSession, folder: str, now: str = "2025
 
 def customer_lifetime_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per customer: first and last order, orders, revenue, tier at first order and tier now."""
-    f = sales(spark, folder)
+    customers = history(spark, folder, CUSTOMERS)
+    f = sales(spark, folder, customers=customers)
     first_key = F.struct(F.col("order_date"), F.col("order_id"), F.col("customer_surrogate_key"),
                          _tier().alias("t"))
     per = f.groupBy("customer_id").agg(
         F.min("order_date").alias("first_order"), F.max("order_date").alias("last_order"),
         F.countDistinct("order_id").alias("orders"), revenue_sum().alias("revenue"),
         F.min(first_key).alias("_first"))
-    tiers = _current_tiers(spark, folder)
+    tiers = _current_tiers(customers)
     return (per.join(tiers, F.col("customer_id") == F.col("_cid"), "left")
                .select("customer_id", "first_order", "last_order", "orders", "revenue",
                        F.col("_first.t").alias("first_tier"), "tier_now"))

@@ -134,6 +134,21 @@ class Warehouse:
             (rows.hint("rebalance", "load_date", *within).write.mode("overwrite")
                  .option("partitionOverwriteMode", "dynamic").partitionBy("load_date", *within).parquet(path))
 
+    def _orders_to_load(self, base: str | None, target: str) -> tuple[DataFrame, DataFrame]:
+        """Staged lines and headers up to ``target`` of the orders that have lines after ``base``.
+
+        Copies of a line share its order, so nothing else is needed.  The
+        range of these orders' ids is pushed into both scans.
+        """
+        tables = [self.staged[n].where(F.col("load_date") <= target) for n in ("staged_order_details", "staged_orders")]
+        if base is None:
+            return tables[0], tables[1]
+        orders = tables[0].where(F.col("load_date") > base).select("order_id")
+        low, high = orders.agg(F.min("order_id"), F.max("order_id")).first()
+        lines, headers = (t.where(F.col("order_id").between(low, high)).join(orders.distinct(), "order_id", "left_semi")
+                          for t in tables)
+        return lines, headers
+
     # ---- the one step ----------------------------------------------------
     def advance(self, target: str, base: str | None, stop_after: str | None = None) -> dict[str, int]:
         """Apply every staged batch in (base, target] and store the results.
@@ -162,12 +177,12 @@ class Warehouse:
             merged[spec.name] = scd2.with_next_load(stored, spec) if len(loads) > 1 else stored
             if stop_after == spec.name:
                 raise LoadStopped(f"stopped after writing {spec.name} for {target}")
-        lines = facts.distinct_lines(self.staged["staged_order_details"], target)
+        raw_lines, raw_headers = self._orders_to_load(base, target)
+        lines = facts.distinct_lines(raw_lines)
         if base is not None:
             lines = lines.where(F.col("load_date") > base)
-        spans = facts.header_spans(self.staged["staged_orders"], target)
-        hot = facts.hot_inputs(self.staged["staged_order_details"].where(F.col("load_date") <= target),
-                               self.staged["staged_orders"].where(F.col("load_date") <= target))
+        spans = facts.header_spans(raw_headers)
+        hot = facts.hot_inputs(raw_lines, raw_headers)
         bound = facts.bind_lines(lines, spans, merged[CUSTOMERS.name], merged[PRODUCTS.name],
                                  keep_unmatched=True, hot=hot, as_of_load=len(loads) > 1,
                                  prune_versions=len(loads) == 1)
@@ -217,6 +232,24 @@ class Warehouse:
                                                       F.sum("lines").cast("bigint").alias("lines"))
         totals.coalesce(1).write.mode("overwrite").parquet(self.revenue_path(target))
 
+    def publish(self, prefix: str = "") -> list[str]:
+        """Name the newest dimensions and the fact in the catalog, for SQL users.
+
+        The views look up the completed loads whenever they are read, so a
+        later load shows without publishing again and a running one doesn't.
+        """
+        done = f"SELECT value FROM text.`{self.loads_path}`"
+        newest = f"snapshot = (SELECT max(value) FROM text.`{self.loads_path}`)"
+        wanted = {spec.name: (spec.columns, newest) for spec in (CUSTOMERS, PRODUCTS)}
+        wanted["fact_sales"] = (FACT_COLUMNS, f"CAST(load_date AS STRING) IN ({done})")
+        types = {f.name: f.dataType.simpleString() for schema in (dimension_schema(CUSTOMERS), dimension_schema(PRODUCTS),
+                                                                  FACT_SCHEMA) for f in schema}
+        for name, (columns, rows) in wanted.items():
+            self.spark.sql(f"CREATE OR REPLACE VIEW {prefix}{name} AS SELECT "
+                           + ", ".join(f"CAST({c} AS {types[c]}) AS {c}" for c in columns)
+                           + f" FROM parquet.`{self.root}/{name}` WHERE {rows}")
+        return [prefix + name for name in wanted]
+
     # ---- jobs ------------------------------------------------------------
     def initial_load(self, load: str = FIRST_LOAD) -> dict[str, int]:
         """First load: both dimensions and the fact from the full snapshot batch."""

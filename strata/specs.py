@@ -82,6 +82,12 @@ STAGED_SCHEMAS: dict[str, StructType] = {
         StructField("order_id", LongType()), StructField("product_id", LongType()),
         StructField("quantity", IntegerType()), StructField("unit_price", MONEY),
         StructField("load_date", StringType())]),
+    "staged_customer_deletes": StructType([
+        StructField("customer_id", LongType()), StructField("deleted_at", TimestampNTZType()),
+        StructField("load_date", StringType())]),
+    "staged_product_deletes": StructType([
+        StructField("product_id", LongType()), StructField("deleted_at", TimestampNTZType()),
+        StructField("load_date", StringType())]),
 }
 
 TRACKING_SCHEMA = StructType([

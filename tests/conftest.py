@@ -9,7 +9,8 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["staged_customers", "staged_products", "staged_orders", "staged_order_details", "import_tracking"]
+TABLES = ["staged_customers", "staged_products", "staged_orders", "staged_order_details", "import_tracking",
+          "staged_customer_deletes", "staged_product_deletes"]
 
 
 def data_dir(scale: str) -> str:

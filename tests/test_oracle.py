@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from strata.plans import dimensions, ingest, quality, reference_sql, sales
+from strata.plans import corrections, dimensions, ingest, jobs, quality, reference_sql, sales
 from tests.conftest import duck, duck_rows, rows_of
 
 
@@ -78,6 +78,14 @@ CASES = {
     "price_change_units_effect": (sales.price_change_units_effect, reference_sql.PRICE_CHANGE_UNITS_EFFECT_SQL),
     "read_staging_typed": (ingest.read_staging_typed, reference_sql.READ_STAGING_TYPED_SQL),
     "lookup_import_mark": (ingest.lookup_import_mark, reference_sql.LOOKUP_IMPORT_MARK_SQL),
+    "customer_history_without_rewrites": (dimensions.scd2_merge_customers_skip_unchanged,
+                                          reference_sql.CUSTOMER_HISTORY_WITHOUT_REWRITES_SQL),
+    "source_deletions": (corrections.apply_source_deletions, reference_sql.SOURCE_DELETIONS_SQL),
+    "erased_customers": (corrections.erase_deleted_customers, reference_sql.ERASED_CUSTOMERS_SQL),
+    "restated_lines": (corrections.restate_late_history, reference_sql.RESTATED_LINES_SQL),
+    "unmatched_lines_by_reason": (quality.unmatched_lines_by_reason, reference_sql.UNMATCHED_LINES_BY_REASON_SQL),
+    "sales_flat": (sales.export_sales_flat, reference_sql.SALES_FLAT_SQL),
+    "published_tables": (jobs.publish_warehouse_tables, reference_sql.PUBLISHED_TABLES_SQL),
     "dimension_growth": (dimensions.dimension_growth, reference_sql.DIMENSION_GROWTH_SQL),
 }
 
