@@ -20,10 +20,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm.ngram_features import features, shares
+from strata.operators.topk import top_k_per_group
 
 SIZES = (3, 5)
 BITS = 17
@@ -69,9 +70,9 @@ def train(texts: list[str], labels: list[int], dimensions: int = 16, epochs: int
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: int, max_chars: int,
                     id_col: str = "doc_id", text_col: str = "text") -> list[tuple]:
     """(text, label) of up to ``max_rows`` documents of each label, picked by a hash of their ids."""
-    order = Window.partitionBy("label").orderBy(F.xxhash64("id"), "id")
-    chosen = (labels.select(F.col(id_col).alias("id"), F.col(label).alias("label")).dropna()
-                    .withColumn("place", F.row_number().over(order)).where(F.col("place") <= max_rows))
+    known = labels.select(F.col(id_col).alias("id"), F.col(label).alias("label")).dropna()
+    # cut down in many tasks first, as one label may hold most rows
+    chosen = top_k_per_group(known, ["label"], [F.xxhash64("id"), F.col("id")], max_rows, spread_by="id")
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where(F.length("text") <= max_chars)
     rows = texts.join(F.broadcast(chosen), "id").select("id", "text", "label").collect()
     return [(r.text, r.label) for r in sorted(rows, key=lambda r: (r.id, r.text))]
