@@ -128,3 +128,16 @@ def test_skip_unchanged_collapses_runs_and_null_to_value_is_a_change(spark):
     assert [r["effective_date"] for r in hist.orderBy("effective_date").collect()] == [1000, 3000, 4000]
     nulls = _batch(spark, [(8, None, 1000), (8, "Basic", 2000)]).withColumn("load_date", F.lit(D1))
     assert scd2.build_history(nulls, CUSTOMERS, skip_unchanged=True).count() == 2
+
+
+def test_skipped_rewrites_still_outdate_late_writes_when_merged_daily(spark):
+    days = [_batch(spark, [(9, tier, at)]).withColumn("load_date", F.lit(day))
+            for tier, at, day in (("Basic", 1000, "2024-02-01"), ("Basic", 3000, "2024-02-02"), ("Premium", 2000, "2024-02-03"))]
+    dim, before = None, None
+    for day in days:
+        seen = None if before is None else scd2.newest_writes(before, CUSTOMERS)
+        dim = scd2.merge(dim, day, CUSTOMERS, skip_unchanged=True, seen=seen).select(*CUSTOMERS.columns)
+        before = day if before is None else before.unionByName(day)
+    one = scd2.build_history(before, CUSTOMERS, skip_unchanged=True).select(*CUSTOMERS.columns)
+    assert list(map(tuple, dim.collect())) == list(map(tuple, one.collect()))
+    assert [r["effective_date"] for r in one.collect()] == [1000]
