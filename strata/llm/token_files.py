@@ -17,6 +17,7 @@ import zlib
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from string import punctuation
 
 import numpy as np
 import pandas as pd
@@ -52,19 +53,21 @@ class WordIds(dict):
         super().__init__()
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
+        self.model = self.tokenizer.model
         self.pieces: dict[str, bytes] = {}
 
     def __missing__(self, word: str) -> bytes:
         if not word or word[0].isspace():
             raise KeyError(word)
-        pieces = _PIECE.findall(" " + word)
-        self[word] = ids = b"".join([self.pieces.get(p) or self.learn(p) for p in pieces])
+        letters = word.rstrip(punctuation)
+        pieces = (" " + letters, word[len(letters):]) if letters.isalpha() else _PIECE.findall(" " + word)
+        self[word] = ids = b"".join([self.pieces.get(p) or self.learn(p) for p in pieces if p])
         return ids
 
     def learn(self, piece: str) -> bytes:
         plain = piece.isascii() and piece.isprintable()
         written = piece.replace(" ", chr(_LETTERS[32])) if plain else piece.encode().decode("latin-1").translate(_LETTERS)
-        self.pieces[piece] = ids = array("i", [t.id for t in self.tokenizer.model.tokenize(written)]).tobytes()
+        self.pieces[piece] = ids = array("i", [t.id for t in self.model.tokenize(written)]).tobytes()
         return ids
 
     def whole(self, texts: list[str]) -> list[bytes]:
