@@ -12,6 +12,8 @@ from strata.functions.time import epoch_millis, millis_to_ts, year_text
 from strata.operators import scd2
 from strata.operators.keys import dense_keys
 from strata.plans.common import dimension, history, load_dates, staged
+from strata.plans.warehouse import Warehouse
+from strata.session import new_work_dir
 from strata.specs import CUSTOMERS, DAY_MS, FIRST_LOAD, OPEN_END, PRODUCTS, DimensionSpec, dimension_schema
 
 
@@ -21,43 +23,52 @@ def _ms(ts: str) -> int:
     return int((datetime.strptime(ts, fmt) - datetime(1970, 1, 1)).total_seconds() * 1000)
 
 
-def _initial(spark: SparkSession, folder: str, spec: DimensionSpec) -> DataFrame:
+def _store(spark: SparkSession, rows: DataFrame, spec: DimensionSpec, load: str, root: str | None) -> DataFrame:
+    return Warehouse(spark, root or new_work_dir(spark, "warehouse"), {}).store_dimension(rows, spec, load)
+
+
+def _initial(spark: SparkSession, folder: str, spec: DimensionSpec, root: str | None) -> DataFrame:
     batch = staged(spark, folder, spec.staged).where(F.col("load_date") == FIRST_LOAD)
-    return scd2.merge(None, batch, spec).select(*spec.columns)
+    return _store(spark, scd2.merge(None, batch, spec), spec, FIRST_LOAD, root)
 
 
-def scd2_initial_customers(spark: SparkSession, folder: str) -> DataFrame:
-    """Customer history from the first full snapshot: writes chained per customer, dense keys from 1."""
-    return _initial(spark, folder, CUSTOMERS)
+def scd2_initial_customers(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Customer history from the first full snapshot: writes chained per customer, dense keys from 1.
+
+    Like the other histories below it is stored in the warehouse under ``root``
+    (by default a new one under the checkpoint folder) and read back.
+    """
+    return _initial(spark, folder, CUSTOMERS, root)
 
 
-def scd2_initial_products(spark: SparkSession, folder: str) -> DataFrame:
+def scd2_initial_products(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Product price history from the first full snapshot."""
-    return _initial(spark, folder, PRODUCTS)
+    return _initial(spark, folder, PRODUCTS, root)
 
 
-def _merge_through(spark: SparkSession, folder: str, spec: DimensionSpec, load: str | None) -> DataFrame:
-    """The dimension as of ``load``: the previous load's dimension, then batch ``load`` merged into it."""
-    dates = [d for d in load_dates(spark, folder, through=load)]
-    if not dates:
+def _merge_through(spark: SparkSession, folder: str, spec: DimensionSpec, load: str | None,
+                   root: str | None) -> DataFrame:
+    """The dimension as of ``load``: the dimension before its newest batch is stored, then that batch merged into it."""
+    rows = staged(spark, folder, spec.staged)
+    if load is not None:
+        rows = rows.where(F.col("load_date") <= load)
+    target = rows.agg(F.max("load_date")).first()[0]
+    if target is None:
         return spark.createDataFrame([], dimension_schema(spec))
-    target = dates[-1]
-    prev = dates[-2] if len(dates) > 1 else None
-    # the dimension as of the previous load, materialised in the checkpoint
-    # folder and read from there, as a stored snapshot would be
-    base = dimension(spark, folder, spec, prev).checkpoint(eager=True) if prev else None
-    batch = staged(spark, folder, spec.staged).where(F.col("load_date") == target)
-    return scd2.merge(base, batch, spec).select(*spec.columns)
+    prev = rows.where(F.col("load_date") < target).agg(F.max("load_date")).first()[0]
+    root = root or new_work_dir(spark, "warehouse")
+    base = _store(spark, dimension(spark, folder, spec, prev), spec, prev, root) if prev else None
+    return _store(spark, scd2.merge(base, rows.where(F.col("load_date") == target), spec), spec, target, root)
 
 
-def scd2_merge_customers(spark: SparkSession, folder: str, load: str | None = None) -> DataFrame:
+def scd2_merge_customers(spark: SparkSession, folder: str, load: str | None = None, root: str | None = None) -> DataFrame:
     """Customer history after every batch up to ``load`` (default: the latest)."""
-    return _merge_through(spark, folder, CUSTOMERS, load)
+    return _merge_through(spark, folder, CUSTOMERS, load, root)
 
 
-def scd2_merge_products(spark: SparkSession, folder: str, load: str | None = None) -> DataFrame:
+def scd2_merge_products(spark: SparkSession, folder: str, load: str | None = None, root: str | None = None) -> DataFrame:
     """Product price history after every batch up to ``load`` (default: the latest)."""
-    return _merge_through(spark, folder, PRODUCTS, load)
+    return _merge_through(spark, folder, PRODUCTS, load, root)
 
 
 def scd2_merge_customers_skip_unchanged(spark: SparkSession, folder: str, load: str | None = None) -> DataFrame:

@@ -16,21 +16,30 @@ from strata.functions.text import label
 from strata.functions.time import millis_to_ts, month_text
 from strata.operators import facts, scd2
 from strata.operators.topk import top_k_per_group
-from strata.plans.common import bound_lines, dimension, history, sales
+from strata.plans.common import bound_lines, dimension, history, latest_load, sales
+from strata.plans.warehouse import Warehouse
 from strata.session import new_work_dir
 from strata.specs import CUSTOMERS, DAY_MS, FIRST_LOAD, PRODUCTS, REVENUE
 
 
-def fact_sales_initial(spark: SparkSession, folder: str) -> DataFrame:
-    """Fact rows of the first full snapshot, bound to the initial versions."""
-    return facts.fact_columns(bound_lines(spark, folder, only_load=FIRST_LOAD))
+def _store_load(spark: SparkSession, folder: str, load: str, root: str | None) -> DataFrame:
+    warehouse = Warehouse(spark, root or new_work_dir(spark, "warehouse"), {})
+    warehouse.store_fact(bound_lines(spark, folder, only_load=load), [load])
+    return warehouse.fact().where(F.col("load_date") == load)
 
 
-def fact_sales_incremental(spark: SparkSession, folder: str, load: str | None = None) -> DataFrame:
-    """Fact rows of one load (default: the newest): its new lines bound to the versions valid at order time."""
-    from strata.plans.common import load_dates
-    target = load or load_dates(spark, folder)[-1]
-    return facts.fact_columns(bound_lines(spark, folder, only_load=target))
+def fact_sales_initial(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Fact rows of the first full snapshot, bound to the initial versions.
+
+    They are stored in the warehouse under ``root`` (by default a new one under
+    the checkpoint folder), in place of earlier rows of the same load, and read back.
+    """
+    return _store_load(spark, folder, FIRST_LOAD, root)
+
+
+def fact_sales_incremental(spark: SparkSession, folder: str, load: str | None = None, root: str | None = None) -> DataFrame:
+    """Fact rows of one load (default: the newest): its new lines bound to the versions valid at order time; stored too."""
+    return _store_load(spark, folder, load or latest_load(spark, folder), root)
 
 
 def _tier(c="membership_tier"):

@@ -33,6 +33,7 @@ from strata.session import list_names, path_exists, read_small_text, write_marke
 from strata.specs import CUSTOMERS, FACT_COLUMNS, FACT_SCHEMA, FIRST_LOAD, PRODUCTS, DimensionSpec, dimension_schema
 
 STAGED_NAMES = ("staged_customers", "staged_products", "staged_orders", "staged_order_details")
+LOADS_PER_STEP = 366   # a backfill keeps the new fact rows of about a year of daily loads at a time
 
 
 class LoadStopped(RuntimeError):
@@ -121,6 +122,21 @@ class Warehouse:
             "completed": load in self.completed_loads(),
         }
 
+    def store_dimension(self, rows: DataFrame, spec: DimensionSpec, load: str) -> DataFrame:
+        """Write the dimension as it stands after ``load`` and read it back.
+
+        Each snapshot is one folder, sorted by key, with the version's load_date
+        as a column.  Splitting every snapshot into a folder per historical load
+        would multiply small files with each day of history.
+        """
+        (rows.select(*spec.columns).repartitionByRange(spec.key).sortWithinPartitions(spec.key, "effective_date")
+             .write.mode("overwrite").parquet(self.snapshot_path(spec, load)))
+        return self.dimension(spec, load)
+
+    def store_fact(self, rows: DataFrame, loads: list[str]) -> None:
+        """Write the fact rows of ``loads``; those of other loads stay as they are."""
+        self._replace(rows.select(*FACT_COLUMNS), self.fact_path, loads, ["order_year"])
+
     def _replace(self, rows: DataFrame, path: str, loads: list[str], within: list[str]) -> None:
         """Store the rows of ``loads`` in partitions by load_date, then ``within``.
 
@@ -163,13 +179,7 @@ class Warehouse:
         for spec in (CUSTOMERS, PRODUCTS):
             prev = self.dimension(spec, base) if base is not None else None
             batch = self.staged[spec.staged].where(F.col("load_date") <= target)
-            new = scd2.merge(prev, batch, spec).select(*spec.columns)
-            # One folder per snapshot, sorted by key; the version's load_date is a
-            # column.  Splitting every snapshot into a folder per historical
-            # load would multiply small files with each day of history.
-            (new.repartitionByRange(spec.key).sortWithinPartitions(spec.key, "effective_date")
-                .write.mode("overwrite").parquet(self.snapshot_path(spec, target)))
-            stored = self.dimension(spec, target)
+            stored = self.store_dimension(scd2.merge(prev, batch, spec), spec, target)
             counts[spec.name] = stored.count()
             # Lines of several loads need the dimension as it stood after each
             # of them, which the successor's load date tells; lines of a single
@@ -190,8 +200,7 @@ class Warehouse:
         # a lost block is recomputed from its lineage
         bound = bound.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            fact = bound.where(F.col("reason").isNull()).select(*FACT_COLUMNS)
-            self._replace(fact, self.fact_path, loads, ["order_year"])
+            self.store_fact(bound.where(F.col("reason").isNull()), loads)
             if stop_after == "fact_sales":
                 raise LoadStopped(f"stopped after writing fact_sales for {target}")
             # lines the fact could not take, kept per load for inspection
@@ -280,6 +289,17 @@ class Warehouse:
             done.append(load)
         return done
 
-    def backfill(self, through: str) -> dict[str, int]:
-        """Rebuild from the last completed load (nothing, at first) up to ``through`` in one step."""
-        return self.advance(through, self.last_snapshot(before=through))
+    def backfill(self, through: str, loads_per_step: int = LOADS_PER_STEP) -> dict[str, int]:
+        """Rebuild from the last completed load (nothing, at first) up to ``through``.
+
+        Each step applies up to ``loads_per_step`` loads at once and is marked
+        complete, so a stopped backfill goes on from its last finished step.
+        """
+        base = self.last_snapshot(before=through)
+        ends = [*self.pending_loads(base, through)[loads_per_step - 1:-1:loads_per_step], through]
+        totals = {"fact_sales": 0, "unmatched_lines": 0}
+        for end in ends:
+            counts = self.advance(end, base)
+            totals = counts | {name: totals[name] + counts[name] for name in ("fact_sales", "unmatched_lines")}
+            base = end
+        return totals

@@ -6,7 +6,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from strata.plans import common
+from strata.plans import common, dimensions, sales
 from strata.plans.jobs import open_warehouse
 from strata.plans.warehouse import LoadStopped
 from strata.specs import CUSTOMERS, FACT_COLUMNS, PRODUCTS
@@ -75,3 +75,26 @@ def test_rerun_reports_what_it_replaced(spark, sf):
     counts = wh.daily_load(dates[1])
     assert counts["replaced_dim_customers"] == 1 and counts["replaced_completed"] == 0
     assert counts["replaced_fact_sales"] in (0, 1)
+
+
+def test_backfill_goes_on_from_its_last_finished_step(spark, sf):
+    dates = common.load_dates(spark, sf)[:5]
+    wh = open_warehouse(spark, sf, tempfile.mkdtemp(prefix="strata-wh-"))
+    wh.backfill(dates[1], loads_per_step=2)
+    counts = wh.backfill(dates[4], loads_per_step=2)  # steps end at the fourth and the fifth load
+    assert wh.completed_loads() == dates and wh.last_snapshot(before=dates[4]) == dates[3]
+    expected = common.bound_lines(spark, sf, through=dates[4]).select(*FACT_COLUMNS)
+    assert _rows(wh.fact()) == _rows(expected)
+    assert counts["fact_sales"] == expected.where(F.col("load_date") > dates[1]).count()
+    assert _rows(wh.dimension(CUSTOMERS, dates[4])) == _rows(common.dimension(spark, sf, CUSTOMERS, dates[4]))
+
+
+def test_queries_store_their_tables_side_by_side(spark, sf):
+    root, day = tempfile.mkdtemp(prefix="strata-wh-"), common.load_dates(spark, sf)[1]
+    wh = open_warehouse(spark, sf, root)
+    history = dimensions.scd2_merge_customers(spark, sf, day, root)
+    assert _rows(wh.dimension(CUSTOMERS, max(r.load_date for r in history.collect()))) == _rows(history)
+    first = _rows(sales.fact_sales_initial(spark, sf, root))
+    later = _rows(sales.fact_sales_incremental(spark, sf, day, root))
+    assert _rows(sales.fact_sales_incremental(spark, sf, day, root)) == later
+    assert _rows(wh.fact()) == sorted(first + later, key=repr)
