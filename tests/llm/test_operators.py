@@ -134,6 +134,13 @@ def test_lines_of_many_sites_go(spark):
         assert left == (near == 12)
 
 
+def test_short_lines_of_many_sites_go_and_blank_ones_stay(spark):
+    texts = [f"Read more\n\n\r\n \t\nOwn {i}\n\tOK\r" for i in range(10)] + ["Read more\nrare", "rare"]
+    docs = table(spark, texts, source=[f"s{i}" for i in range(10)] + ["s0", "s1"])
+    got = {r.row.doc_id: (r.text, r.n_removed) for r in line_dedup.drop_boilerplate(docs).collect()}
+    assert got == {**{i + 1: (f"\n\r\n \t\nOwn {i}", 2) for i in range(10)}, 11: ("rare", 1), 12: ("rare", 0)}
+
+
 def test_benchmark_passages(spark):
     item = " ".join(f"q{i}" for i in range(14))
     items = spark.createDataFrame([(1, item), (2, "Two words"), (3, None), (4, "?!"), (None, "zz yy")], "item_id long, text string")
