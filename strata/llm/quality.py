@@ -69,11 +69,15 @@ def train(texts: list[str], labels: list[int], dimensions: int = 16, epochs: int
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: int, max_chars: int,
                     id_col: str = "doc_id", text_col: str = "text") -> list[tuple]:
-    """(text, label) of up to ``max_rows`` documents of each label, picked by a hash of their ids."""
-    known = labels.select(F.col(id_col).alias("id"), F.col(label).alias("label")).dropna()
+    """(text, label) of up to ``max_rows`` documents of each label, picked by a hash of their ids.
+
+    Only texts of up to ``max_chars`` are picked from, so a label with enough of them fills its sample.
+    """
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where(F.length("text") <= max_chars)
+    known = (labels.select(F.col(id_col).alias("id"), F.col(label).alias("label")).dropna()
+                   .join(texts.select("id"), "id", "left_semi"))
     # cut down in many tasks first, as one label may hold most rows
     chosen = top_k_per_group(known, ["label"], [F.xxhash64("id"), F.col("id")], max_rows, spread_by="id")
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where(F.length("text") <= max_chars)
     rows = texts.join(F.broadcast(chosen), "id").select("id", "text", "label").collect()
     return [(r.text, r.label) for r in sorted(rows, key=lambda r: (r.id, r.text))]
 

@@ -204,6 +204,14 @@ def test_quality_learns_and_scores_unseen_texts(spark):
     assert quality.fit_quality(docs, labels.limit(0)).score("any") == 0.5
 
 
+def test_samples_are_filled_from_usable_texts(spark):
+    texts = [f"short {i}" if i % 5 == 0 else None if i % 5 == 1 else "long " * 10 for i in range(60)]
+    docs = table(spark, texts, lang=["aa", "bb"] * 30)
+    rows = quality.labelled_sample(docs, docs, "lang", 6, 20)
+    assert sorted(rows) == sorted((f"short {i}", "ab"[i % 2] * 2) for i in range(0, 60, 5))
+    assert language.fit_language(docs, max_rows=1, max_chars=20).languages == ["aa", "bb"]
+
+
 def test_languages(spark):
     made_up = {"aa": "bada gaba daga", "bb": "milo kilo limo", "cc": "stru prus turs"}
     rng = random.Random(4)
