@@ -2,9 +2,8 @@
 
 ``run_initial`` is the one-time path (full import, marks seeded, dimensions and
 fact built from the snapshot batch); ``run_daily`` is the scheduled path
-(incremental import above the marks, then dimensions before the fact).  Both
-take the load date explicitly, so a rerun of the same date leaves the same
-tables.
+(incremental import, then dimensions before the fact).  Both take the load
+date explicitly, so a rerun of the same date leaves the same tables.
 """
 
 from __future__ import annotations
@@ -18,8 +17,10 @@ from strata.plans.warehouse import STAGED_NAMES, Warehouse
 from strata.sources import ingest
 from strata.specs import FIRST_LOAD, SOURCE_TABLES, STAGED_SCHEMAS
 
-# Order dates may lie far in the future or the past, so new headers are told by their growing ids.
+# Order dates may lie far in the future or the past, so the mark of headers is their growing id.
 TABLES = tuple(replace(t, check_col="order_id", kind="id") if t.name == "orders" else t for t in SOURCE_TABLES)
+# Headers change and lines arrive late without a time of writing, so a mark would miss them.
+COMPARED = ("orders", "order_details")
 
 
 def landed_schema(table: str) -> StructType:
@@ -45,7 +46,8 @@ def run_initial(spark: SparkSession, sources: dict[str, DataFrame], staging_root
 
 def run_daily(spark: SparkSession, sources: dict[str, DataFrame], staging_root: str, warehouse_root: str,
               load_date: str, prefix: str = "") -> dict[str, int]:
-    """Incremental import above the stored marks, then the daily warehouse load for ``load_date``."""
+    """Import of all new and changed source rows, then the daily warehouse load for ``load_date``."""
     tracking = ingest.marks_before(spark, staging_root, load_date)
-    ingest.incremental_import(spark, sources, tracking, staging_root, load_date, prefix=prefix, tables=TABLES)
+    ingest.incremental_import(spark, sources, tracking, staging_root, load_date, prefix=prefix, tables=TABLES,
+                              compared=COMPARED)
     return Warehouse(spark, warehouse_root, landed_staging(spark, staging_root)).daily_load(load_date)

@@ -3,7 +3,8 @@
 A run for load date L:
 
 1. reads each table's stored mark (defaulting only when none is stored),
-2. extracts the source rows above the mark (and before the run's cut-off),
+2. extracts the source rows above the mark (and before the run's cut-off), or
+   those that no earlier batch holds, for tables whose old rows may change,
 3. lands them as batch L of the staging table, replacing any partial landing
    of L left by a stopped run,
 4. attaches the batch folder as partition L of the registered staging table,
@@ -22,6 +23,7 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from strata.functions.time import format_seconds, millis_to_ts, parse_mark_ts
 from strata.sources import marks as mk
@@ -54,6 +56,17 @@ def extract_increment(source: DataFrame, table: SourceTable, mark: str, load_dat
     return source.where((c > m) & (c < F.lit(cutoff(load_date)).cast("timestamp_ntz")))
 
 
+def not_landed_before(rows: DataFrame, table: SourceTable, root: str, load_date: str) -> DataFrame:
+    """Rows that no batch before ``load_date`` holds; all columns are compared, and nulls are equal.
+
+    A row that goes back to contents it had in an earlier batch counts as landed.
+    """
+    schema = StructType([*rows.schema.fields, StructField("load_date", StringType())])
+    landed = (rows.sparkSession.read.schema(schema).parquet(f"{root}/{table.staged}")
+                  .where(F.col("load_date") < load_date))
+    return rows.join(landed, [rows[c].eqNullSafe(landed[c]) for c in rows.columns], "left_anti")
+
+
 def staging_name(prefix: str, table: SourceTable) -> str:
     return f"{prefix}{table.staged.replace('staged_', 'staging_')}"
 
@@ -136,9 +149,12 @@ def initial_import(spark: SparkSession, sources: dict[str, DataFrame], root: str
 
 def incremental_import(spark: SparkSession, sources: dict[str, DataFrame], tracking: DataFrame, root: str,
                        load_date: str, prefix: str | None = "", stop_after: str | None = None,
-                       lookback_seconds: int = 0, tables: Sequence[SourceTable] = SOURCE_TABLES) -> DataFrame:
+                       lookback_seconds: int = 0, tables: Sequence[SourceTable] = SOURCE_TABLES,
+                       compared: Sequence[str] = ()) -> DataFrame:
     """Extract, land and register each table's rows above its mark, then advance the marks.
 
+    Of the tables named in ``compared``, all rows that no earlier batch holds
+    are landed instead, also those below the mark.
     ``stop_after`` names a table after whose landing the run stops (to test
     restarts); the marks are then left as they were.
     """
@@ -150,8 +166,10 @@ def incremental_import(spark: SparkSession, sources: dict[str, DataFrame], track
     for t in tables:
         mark = marks[t.name]
         lb = lookback_seconds if t.kind == "timestamp" and t.name in ("customers", "products") else 0
-        ext = extract_increment(sources[t.name], t, mark, load_date, lb)
-        rows = typed(ext)
+        if t.name in compared:
+            rows = not_landed_before(typed(sources[t.name]), t, root, load_date)
+        else:
+            rows = typed(extract_increment(sources[t.name], t, mark, load_date, lb))
         path = _land_and_register(spark, rows, t, root, load_date, prefix)
         batch_values[t.name] = landed_max(spark, rows, path, t)
         if stop_after == t.name:

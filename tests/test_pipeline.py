@@ -44,3 +44,29 @@ def test_initial_then_daily_runs(spark, sf):
     pipeline.run_daily(spark, _sources(spark, sf, day), staging, wh, day, prefix="p1_")
     after = sorted(map(tuple, Warehouse(spark, wh, {}).fact().select(*FACT_COLUMNS).collect()), key=repr)
     assert before == after
+
+
+def test_changed_and_late_orders_are_imported(spark, tmp_path):
+    # all rows are made up for this test
+    def sources(orders, lines):
+        return {
+            "customers": spark.sql("SELECT 1L customer_id, 'A' first_name, 'B' last_name, 'a@example.org' email, 'C' address, "
+                                   "'Gold' membership_tier, TIMESTAMP_NTZ'2023-01-01 00:00:00' last_updated"),
+            "products": spark.sql("SELECT 1L product_id, 'P' product_name, 'Q' category, 10.00BD price, "
+                                  "TIMESTAMP_NTZ'2023-01-01 00:00:00' last_updated")
+                             .withColumn("price", F.col("price").cast("decimal(10,2)")),
+            "orders": spark.createDataFrame(orders, "order_id long, customer_id long, total int").select(
+                "order_id", "customer_id", F.expr("TIMESTAMP_NTZ'2023-06-01 00:00:00'").alias("order_date"),
+                F.col("total").cast("decimal(10,2)").alias("total_amount")),
+            "order_details": spark.createDataFrame(lines, "order_id long, product_id long, quantity int").withColumn(
+                "unit_price", F.lit(None).cast("decimal(10,2)")),
+        }
+    staging, wh, day = str(tmp_path / "staging"), str(tmp_path / "warehouse"), "2024-01-02"
+    pipeline.run_initial(spark, sources([(5, 1, 10), (9, None, 10)], [(5, 1, 1), (9, 1, None)]), staging, wh, prefix="p2_")
+    later = sources([(5, 1, 30), (9, None, 10), (3, 1, 20)], [(5, 1, 1), (9, 1, None), (5, 1, 2), (3, 1, 1)])
+    for _ in range(2):  # a rerun lands and loads the same
+        counts = pipeline.run_daily(spark, later, staging, wh, day, prefix="p2_")
+        landed = {n: df.where(F.col("load_date") == day) for n, df in pipeline.landed_staging(spark, staging).items()}
+        assert sorted((r.order_id, int(r.total_amount)) for r in landed["staged_orders"].collect()) == [(3, 20), (5, 30)]
+        assert sorted((r.order_id, r.quantity) for r in landed["staged_order_details"].collect()) == [(3, 1), (5, 2)]
+        assert counts["fact_sales"] == 2
