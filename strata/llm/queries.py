@@ -13,8 +13,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import (byte_bpe, decontaminate, exact_dedup, language, line_dedup, quality, simhash, token_counts,
-                        token_files, url_filter)
+from strata.llm import (byte_bpe, decontaminate, exact_dedup, language, line_dedup, quality, shards, simhash,
+                        token_counts, token_files, url_filter)
 from strata.llm.shipping import ship_package
 from strata.session import new_work_dir
 
@@ -123,3 +123,11 @@ def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether the address of each page is allowed or blocked, and by which rule."""
     pages = table(spark, folder, "pages").select("page_id", "url")
     return url_filter.judge_urls(pages, URL_RULES).select("row.page_id", "host", "path", "rule", "verdict")
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents dealt into 40 training shards of nearly equal bytes, copies of a text together."""
+    check = F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32")
+    found = shards.assign_shards(table(spark, folder, "documents"), 40, keep=[check])
+    return found.select("doc_id", "size", "kept.text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+                        F.lit(None).cast("int").alias("grown_shard"))
