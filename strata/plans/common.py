@@ -1,29 +1,49 @@
-"""Shared inputs of the queries: staged tables, dimensions and the bound fact."""
+"""Shared inputs of the queries: staged tables, dimensions and the bound fact.
+
+The queries take a ``source``: the folder of the staged tables, from which
+dimensions and fact are then built, or a loaded ``Warehouse``, whose stored
+tables are read as they are.
+"""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators import facts, scd2
 from strata.sources.staging import read_staged
+from strata.plans.warehouse import STAGED_NAMES, Warehouse
 from strata.specs import CUSTOMERS, PRODUCTS, DimensionSpec
 
+Source = str | Warehouse
+
+
+def staged(spark: SparkSession, source: Source, name: str) -> DataFrame:
+    return source.staged[name] if isinstance(source, Warehouse) else read_staged(spark, source, name)
+
 
-def staged(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return read_staged(spark, folder, name)
+def history(spark: SparkSession, source: Source, spec: DimensionSpec, through: str | None = None) -> DataFrame:
+    """A dimension after every batch up to ``through`` (all by default), with next_load_date."""
+    if isinstance(source, Warehouse):
+        stored = source.history(spec)
+        return stored if through is None else scd2.as_of_load(stored, through)
+    return scd2.build_history(staged(spark, source, spec.staged), spec, through)
 
 
-def history(spark: SparkSession, folder: str, spec: DimensionSpec, through: str | None = None) -> DataFrame:
-    """A dimension after every staged batch up to ``through`` (all by default), with next_load_date."""
-    return scd2.build_history(staged(spark, folder, spec.staged), spec, through)
+def dimension(spark: SparkSession, source: Source, spec: DimensionSpec, through: str | None = None) -> DataFrame:
+    return history(spark, source, spec, through).select(*spec.columns)
 
 
-def dimension(spark: SparkSession, folder: str, spec: DimensionSpec, through: str | None = None) -> DataFrame:
-    return history(spark, folder, spec, through).select(*spec.columns)
+def store(rows: DataFrame, path: str, *partitions: str) -> DataFrame:
+    """Write ``rows`` in place of what ``path`` held, and read them back."""
+    out = rows.hint("rebalance", *partitions) if partitions else rows
+    out.write.mode("overwrite").partitionBy(*partitions).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def bound_lines(spark: SparkSession, folder: str, keep_unmatched: bool = False,
+def bound_lines(spark: SparkSession, folder: Source, keep_unmatched: bool = False,
                 through: str | None = None, only_load: str | None = None,
                 customers: DataFrame | None = None, products: DataFrame | None = None) -> DataFrame:
     """Every load's deduplicated lines bound to headers and versions valid then.
@@ -45,31 +65,24 @@ def bound_lines(spark: SparkSession, folder: str, keep_unmatched: bool = False,
                             hot=facts.hot_inputs(raw_lines, raw_headers))
 
 
-def sales(spark: SparkSession, folder: str, customers: DataFrame | None = None,
+def sales(spark: SparkSession, source: Source, customers: DataFrame | None = None,
           products: DataFrame | None = None) -> DataFrame:
     """The whole fact (every load) with version attributes carried along."""
-    return bound_lines(spark, folder, customers=customers, products=products)
+    if isinstance(source, Warehouse):
+        return source.sales()
+    return bound_lines(spark, source, customers=customers, products=products)
 
 
-def latest_load(spark: SparkSession, folder: str) -> str:
+def latest_load(spark: SparkSession, source: Source) -> str:
     """The newest load_date in any staged table."""
-    names = ["staged_customers", "staged_products", "staged_orders", "staged_order_details"]
-    frames = [staged(spark, folder, n).select("load_date") for n in names]
-    df = frames[0]
-    for f in frames[1:]:
-        df = df.unionByName(f)
-    return df.agg(F.max("load_date")).first()[0]
+    return load_dates(spark, source)[-1]
 
 
-def load_dates(spark: SparkSession, folder: str, after: str | None = None, through: str | None = None) -> list[str]:
+def load_dates(spark: SparkSession, source: Source, after: str | None = None, through: str | None = None) -> list[str]:
     """Distinct load_dates present in any staged table, ascending (one small list)."""
-    names = ["staged_customers", "staged_products", "staged_orders", "staged_order_details"]
-    df = None
-    for n in names:
-        f = staged(spark, folder, n).select("load_date")
-        df = f if df is None else df.unionByName(f)
+    days = reduce(DataFrame.unionByName, [staged(spark, source, n).select("load_date") for n in STAGED_NAMES])
     if after is not None:
-        df = df.where(F.col("load_date") > after)
+        days = days.where(F.col("load_date") > after)
     if through is not None:
-        df = df.where(F.col("load_date") <= through)
-    return [r[0] for r in df.distinct().orderBy("load_date").collect()]
+        days = days.where(F.col("load_date") <= through)
+    return [r[0] for r in days.distinct().orderBy("load_date").collect()]

@@ -12,20 +12,13 @@ from pyspark.sql import functions as F
 
 from strata.functions.time import as_millis, year_text
 from strata.operators import facts, scd2
-from strata.plans.common import dimension, history, staged
+from strata.plans.common import dimension, history, staged, store
 from strata.session import new_work_dir
 from strata.specs import CUSTOMERS, FACT_COLUMNS, PRODUCTS
 
 PERSONAL = ("first_name", "last_name", "email", "address")
 
 
-def store(rows: DataFrame, path: str, *partitions: str) -> DataFrame:
-    """Write ``rows`` and read them back."""
-    out = rows.hint("rebalance", *partitions) if partitions else rows
-    out.write.mode("overwrite").partitionBy(*partitions).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
 def apply_source_deletions(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Both dimensions with the versions closed during which their customer or product was deleted at the source."""
     root, out = root or new_work_dir(spark, "deletions"), []

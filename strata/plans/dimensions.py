@@ -11,8 +11,7 @@ from strata.functions.text import label
 from strata.functions.time import epoch_millis, millis_to_ts, year_text
 from strata.operators import scd2
 from strata.operators.keys import dense_keys
-from strata.plans.common import dimension, history, load_dates, staged
-from strata.plans.warehouse import Warehouse
+from strata.plans.common import Source, dimension, history, load_dates, staged, store
 from strata.session import new_work_dir
 from strata.specs import CUSTOMERS, DAY_MS, FIRST_LOAD, OPEN_END, PRODUCTS, DimensionSpec, dimension_schema
 
@@ -23,20 +22,18 @@ def _ms(ts: str) -> int:
     return int((datetime.strptime(ts, fmt) - datetime(1970, 1, 1)).total_seconds() * 1000)
 
 
-def _store(spark: SparkSession, rows: DataFrame, spec: DimensionSpec, load: str, root: str | None) -> DataFrame:
-    return Warehouse(spark, root or new_work_dir(spark, "warehouse"), {}).store_dimension(rows, spec, load)
-
-
 def _initial(spark: SparkSession, folder: str, spec: DimensionSpec, root: str | None) -> DataFrame:
     batch = staged(spark, folder, spec.staged).where(F.col("load_date") == FIRST_LOAD)
-    return _store(spark, scd2.merge(None, batch, spec), spec, FIRST_LOAD, root)
+    rows = scd2.merge(None, batch, spec).select(*spec.columns).drop("load_date")
+    stored = store(rows, f"{root or new_work_dir(spark, 'history')}/{spec.name}/load_date={FIRST_LOAD}")
+    return stored.withColumn("load_date", F.lit(FIRST_LOAD))
 
 
 def scd2_initial_customers(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Customer history from the first full snapshot: writes chained per customer, dense keys from 1.
 
-    Like the other histories below it is stored in the warehouse under ``root``
-    (by default a new one under the checkpoint folder) and read back.
+    It is stored under ``root`` (by default a new folder under the checkpoint
+    folder), in a folder for its load date, and read back.
     """
     return _initial(spark, folder, CUSTOMERS, root)
 
@@ -56,9 +53,9 @@ def _merge_through(spark: SparkSession, folder: str, spec: DimensionSpec, load:
     if target is None:
         return spark.createDataFrame([], dimension_schema(spec))
     prev = rows.where(F.col("load_date") < target).agg(F.max("load_date")).first()[0]
-    root = root or new_work_dir(spark, "warehouse")
-    base = _store(spark, dimension(spark, folder, spec, prev), spec, prev, root) if prev else None
-    return _store(spark, scd2.merge(base, rows.where(F.col("load_date") == target), spec), spec, target, root)
+    path = f"{root or new_work_dir(spark, 'history')}/{spec.name}_snapshots/snapshot="
+    base = store(dimension(spark, folder, spec, prev), path + prev) if prev else None
+    return store(scd2.merge(base, rows.where(F.col("load_date") == target), spec).select(*spec.columns), path + target)
 
 
 def scd2_merge_customers(spark: SparkSession, folder: str, load: str | None = None, root: str | None = None) -> DataFrame:
@@ -77,45 +74,45 @@ def scd2_merge_customers_skip_unchanged(spark: SparkSession, folder: str, load:
     return scd2.build_history(rows, CUSTOMERS, load, skip_unchanged=True).select(*CUSTOMERS.columns)
 
 
-def customers_as_of(spark: SparkSession, folder: str, at: str = "2024-06-30 12:00:00") -> DataFrame:
+def customers_as_of(spark: SparkSession, source: Source, at: str = "2024-06-30 12:00:00") -> DataFrame:
     """Each customer's version valid at instant ``at`` (zone-free)."""
-    dim = dimension(spark, folder, CUSTOMERS)
+    dim = dimension(spark, source, CUSTOMERS)
     return scd2.valid_at(dim, _ms(at)).select(
         "customer_id", "surrogate_key", *CUSTOMERS.attributes, "effective_date", "expiry_date")
 
 
-def products_as_of(spark: SparkSession, folder: str, at: str = "2024-06-30 12:00:00") -> DataFrame:
+def products_as_of(spark: SparkSession, source: Source, at: str = "2024-06-30 12:00:00") -> DataFrame:
     """Each product's name, category and list price valid at instant ``at``."""
-    dim = dimension(spark, folder, PRODUCTS)
+    dim = dimension(spark, source, PRODUCTS)
     return scd2.valid_at(dim, _ms(at)).select(
         "product_id", "surrogate_key", *PRODUCTS.attributes, "effective_date", "expiry_date")
 
 
-def customers_current(spark: SparkSession, folder: str) -> DataFrame:
+def customers_current(spark: SparkSession, source: Source) -> DataFrame:
     """One row per customer from its active version, with a normalised tier label."""
-    dim = dimension(spark, folder, CUSTOMERS)
+    dim = dimension(spark, source, CUSTOMERS)
     return scd2.current(dim).select(
         "customer_id", "surrogate_key", *CUSTOMERS.attributes,
         label("membership_tier").alias("membership_tier_label"), "effective_date")
 
 
-def products_current(spark: SparkSession, folder: str) -> DataFrame:
+def products_current(spark: SparkSession, source: Source) -> DataFrame:
     """Current catalogue: one row per product with its latest name, category label and price."""
-    dim = dimension(spark, folder, PRODUCTS)
+    dim = dimension(spark, source, PRODUCTS)
     return scd2.current(dim).select("product_id", "surrogate_key", "product_name",
                                     label("category").alias("category_label"), "price", "effective_date")
 
 
-def tier_changes(spark: SparkSession, folder: str) -> DataFrame:
+def tier_changes(spark: SparkSession, source: Source) -> DataFrame:
     """Every tier change, comparing trimmed lower-case labels null-safely."""
-    ch = scd2.changes(dimension(spark, folder, CUSTOMERS), CUSTOMERS, "membership_tier", label)
+    ch = scd2.changes(dimension(spark, source, CUSTOMERS), CUSTOMERS, "membership_tier", label)
     return ch.select("customer_id", "changed_at", F.col("old").alias("old_tier"),
                      F.col("new").alias("new_tier"), "surrogate_key")
 
 
-def address_changes(spark: SparkSession, folder: str) -> DataFrame:
+def address_changes(spark: SparkSession, source: Source) -> DataFrame:
     """Every address change, compared exactly as stored and null-safely."""
-    ch = scd2.changes(dimension(spark, folder, CUSTOMERS), CUSTOMERS, "address")
+    ch = scd2.changes(dimension(spark, source, CUSTOMERS), CUSTOMERS, "address")
     return ch.select("customer_id", "changed_at", F.col("old").alias("old_address"),
                      F.col("new").alias("new_address"))
 
@@ -128,15 +125,15 @@ def _price_changes(dim: DataFrame) -> DataFrame:
                      F.col("new").alias("new_price"), pct.alias("pct_change"))
 
 
-def price_changes(spark: SparkSession, folder: str) -> DataFrame:
+def price_changes(spark: SparkSession, source: Source) -> DataFrame:
     """Every list-price change with old price, new price and relative change."""
-    return _price_changes(dimension(spark, folder, PRODUCTS))
+    return _price_changes(dimension(spark, source, PRODUCTS))
 
 
-def dimension_load_diff(spark: SparkSession, folder: str, load: str | None = None) -> DataFrame:
+def dimension_load_diff(spark: SparkSession, source: Source, load: str | None = None) -> DataFrame:
     """Versions opened by load ``load`` and versions it closed (default: the latest load)."""
-    hist = history(spark, folder, CUSTOMERS)
-    dates = load_dates(spark, folder, through=load)
+    hist = history(spark, source, CUSTOMERS)
+    dates = load_dates(spark, source, through=load)
     target = dates[-1]
     prev = dates[-2] if len(dates) > 1 else None
     now = scd2.as_of_load(hist, target)
@@ -151,21 +148,21 @@ def dimension_load_diff(spark: SparkSession, folder: str, load: str | None = Non
     return opened.select(*cols).unionByName(closed.select(*cols))
 
 
-def tier_migration_matrix(spark: SparkSession, folder: str) -> DataFrame:
+def tier_migration_matrix(spark: SparkSession, source: Source) -> DataFrame:
     """Tier moves per year: number of moves and distinct customers per (old, new) pair."""
-    ch = tier_changes(spark, folder)
+    ch = tier_changes(spark, source)
     return (ch.groupBy(year_text("changed_at").alias("change_year"), "old_tier", "new_tier")
               .agg(F.count(F.lit(1)).alias("moves"), F.countDistinct("customer_id").alias("customers")))
 
 
-def customers_by_tier_monthly(spark: SparkSession, folder: str, first: str = "2021-06",
+def customers_by_tier_monthly(spark: SparkSession, source: Source, first: str = "2021-06",
                               last: str = "2025-06") -> DataFrame:
     """Month-end headcount per tier label, taken from the history.
 
     Each version is expanded only over the month ends it covers (a range
     join written as a bounded ``sequence``), then counted per month and tier.
     """
-    dim = dimension(spark, folder, CUSTOMERS)
+    dim = dimension(spark, source, CUSTOMERS)
     fy, fm = (int(x) for x in first.split("-"))
     ly, lm = (int(x) for x in last.split("-"))
     first_idx, last_idx = fy * 12 + fm - 1, ly * 12 + lm - 1
@@ -197,31 +194,31 @@ def customers_by_tier_monthly(spark: SparkSession, folder: str, first: str = "20
     return months.groupBy(month.alias("month"), "tier").agg(F.count(F.lit(1)).alias("customers"))
 
 
-def tier_tenure(spark: SparkSession, folder: str, now: str = "2025-07-01 00:00:00") -> DataFrame:
+def tier_tenure(spark: SparkSession, source: Source, now: str = "2025-07-01 00:00:00") -> DataFrame:
     """Whole days each customer spent in each tier label, up to ``now``."""
-    dim = dimension(spark, folder, CUSTOMERS)
+    dim = dimension(spark, source, CUSTOMERS)
     dur = F.greatest(F.least(F.col("expiry_date"), F.lit(_ms(now))) - F.col("effective_date"), F.lit(0))
     return (dim.groupBy("customer_id", label("membership_tier").alias("tier"))
                .agg(F.floor(F.sum(dur) / F.lit(DAY_MS)).cast("bigint").alias("days"),
                     F.count(F.lit(1)).alias("versions")))
 
 
-def dimension_partition_preview(spark: SparkSession, folder: str, load: str = FIRST_LOAD, n: int = 10) -> DataFrame:
+def dimension_partition_preview(spark: SparkSession, source: Source, load: str = FIRST_LOAD, n: int = 10) -> DataFrame:
     """The first ``n`` customer versions written by load ``load``, by surrogate key."""
-    dim = dimension(spark, folder, CUSTOMERS)
+    dim = dimension(spark, source, CUSTOMERS)
     return dim.where(F.col("load_date") == load).orderBy("surrogate_key").limit(n)
 
 
-def scd2_violations(spark: SparkSession, folder: str, dim: DataFrame | None = None) -> DataFrame:
+def scd2_violations(spark: SparkSession, source: Source, dim: DataFrame | None = None) -> DataFrame:
     """Broken version chains in a customer dimension (empty for a well-formed one)."""
     from strata.operators.audits import scd2_violations as audit
-    d = dim if dim is not None else dimension(spark, folder, CUSTOMERS)
+    d = dim if dim is not None else dimension(spark, source, CUSTOMERS)
     return audit(d, CUSTOMERS)
 
 
-def source_snapshot_as_of(spark: SparkSession, folder: str, load: str | None = None) -> DataFrame:
+def source_snapshot_as_of(spark: SparkSession, source: Source, load: str | None = None) -> DataFrame:
     """The customers source table as it stood when load ``load`` ran (default: the latest)."""
-    rows = staged(spark, folder, "staged_customers")
+    rows = staged(spark, source, "staged_customers")
     if load is not None:
         rows = rows.where(F.col("load_date") <= load)
     rows = rows.where(F.col("last_updated").isNotNull())
@@ -238,15 +235,15 @@ def source_snapshot_as_of(spark: SparkSession, folder: str, load: str | None = N
                       "source_load_date")
 
 
-def apply_customer_patches(spark: SparkSession, folder: str, base_load: str = "2025-01-01",
+def apply_customer_patches(spark: SparkSession, source: Source, base_load: str = "2025-01-01",
                            patch_load: str = "2025-01-02") -> DataFrame:
     """Patch address and tier of the snapshot at ``base_load`` with batch ``patch_load``.
 
     A null field in a patch means unchanged; patched rows take the patch's
     update time.  Patches for customers missing from the base are ignored.
     """
-    base = source_snapshot_as_of(spark, folder, base_load)
-    rows = staged(spark, folder, "staged_customers").where(
+    base = source_snapshot_as_of(spark, source, base_load)
+    rows = staged(spark, source, "staged_customers").where(
         (F.col("load_date") == patch_load) & F.col("last_updated").isNotNull())
     patch = (rows.groupBy(F.col("customer_id").alias("_pk"))
                  .agg(F.max(F.struct("last_updated", *CUSTOMERS.attributes)).alias("_p")))
@@ -260,22 +257,22 @@ def apply_customer_patches(spark: SparkSession, folder: str, base_load: str = "2
         F.when(has, epoch_millis(F.col("_p.last_updated"))).otherwise(F.col("last_updated")).alias("last_updated"))
 
 
-def assign_surrogate_keys(spark: SparkSession, folder: str, after: int = 0) -> DataFrame:
+def assign_surrogate_keys(spark: SparkSession, source: Source, after: int = 0) -> DataFrame:
     """Dense keys after ``after`` over all staged product rows, independent of partitioning."""
-    rows = staged(spark, folder, "staged_products")
+    rows = staged(spark, source, "staged_products")
     order = ["load_date", "product_id", "last_updated", "product_name", "category", "price"]
     return dense_keys(rows, order, after=after).select(
         "surrogate_key", "product_id", "product_name", "category", "price", "last_updated", "load_date")
 
 
-def sample_change_keys(spark: SparkSession, folder: str, n: int | None = None, seed: int = 42) -> DataFrame:
+def sample_change_keys(spark: SparkSession, source: Source, n: int | None = None, seed: int = 42) -> DataFrame:
     """Exactly min(n, population) distinct customers, repeatable for a seed.
 
     Each id gets a pseudo-random rank from a hash of (seed, id); the n lowest
     ranks win.  Ranks are numbered with the distributed dense-key operator
     and cut at n, so a large sample never passes through a single task.
     """
-    ids = staged(spark, folder, "staged_customers").select("customer_id").where(
+    ids = staged(spark, source, "staged_customers").select("customer_id").where(
         F.col("customer_id").isNotNull()).distinct()
     if n is None:
         n = ids.count() * 5 // 100
@@ -284,9 +281,9 @@ def sample_change_keys(spark: SparkSession, folder: str, n: int | None = None, s
     return numbered.where(F.col("_pos") <= int(n)).select("customer_id")
 
 
-def continue_id_sequence(spark: SparkSession, folder: str, load: str = "2025-01-02") -> DataFrame:
+def continue_id_sequence(spark: SparkSession, source: Source, load: str = "2025-01-02") -> DataFrame:
     """Give batch ``load``'s distinct headers new ids after the largest earlier order id (5000 if none)."""
-    headers = staged(spark, folder, "staged_orders")
+    headers = staged(spark, source, "staged_orders")
     top = headers.where(F.col("load_date") < load).agg(F.max("order_id")).first()[0]
     start = 5000 if top is None else int(top)
     # distinct headers with their ids removed: equal contents are interchangeable
@@ -297,7 +294,7 @@ def continue_id_sequence(spark: SparkSession, folder: str, load: str = "2025-01-
                       name="new_order_id").select("new_order_id", "customer_id", "order_date", "total_amount")
 
 
-def dimension_growth(spark: SparkSession, folder: str) -> DataFrame:
+def dimension_growth(spark: SparkSession, source: Source) -> DataFrame:
     """Per dimension and load: versions opened, keys seen for the first time, versions closed.
 
     A version is closed by the load that created its successor, which the
@@ -306,7 +303,7 @@ def dimension_growth(spark: SparkSession, folder: str) -> DataFrame:
     """
     parts = []
     for spec, entity in ((CUSTOMERS, "customer"), (PRODUCTS, "product")):
-        hist = history(spark, folder, spec)
+        hist = history(spark, source, spec)
         opened = hist.groupBy("load_date").agg(F.count(F.lit(1)).alias("versions_opened"))
         first = (hist.groupBy(spec.key).agg(F.min("load_date").alias("load_date"))
                      .groupBy("load_date").agg(F.count(F.lit(1)).alias("keys_first_seen")))

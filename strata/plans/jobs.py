@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from strata.plans.common import load_dates, staged
 from strata.plans.warehouse import STAGED_NAMES, LoadStopped, Warehouse
 from strata.session import new_work_dir
-from strata.specs import FIRST_LOAD
+from strata.specs import CUSTOMERS, FIRST_LOAD, PRODUCTS
 
 
 def open_warehouse(spark: SparkSession, folder: str, root: str | None = None) -> Warehouse:
@@ -88,6 +88,34 @@ def catch_up_missed_loads(spark: SparkSession, folder: str, after: str | None =
     return wh.fact().where((F.col("load_date") > a) & (F.col("load_date") <= b))
 
 
+def recover_unmatched_lines(spark: SparkSession, folder: str, load: str | None = None, root: str | None = None) -> DataFrame:
+    """Try the lines that loads up to ``load`` (default: the newest) dropped once more; return those that are now in the fact.
+
+    Each row has its own load's date and the reason for which that load dropped it.
+    """
+    wh = open_warehouse(spark, folder, root)
+    target = load or load_dates(spark, folder)[-1]
+    if wh.last_completed() != target:
+        wh.backfill(target)
+    wh.recover()
+    return wh.recovered()
+
+
+def withdraw_load(spark: SparkSession, folder: str, load: str = "2025-06-01", root: str | None = None) -> DataFrame:
+    """Take the batch ``load`` back out of a fully loaded warehouse; return the fact with the start of each row's versions."""
+    wh = open_warehouse(spark, folder, root)
+    if wh.last_completed() is None:
+        wh.backfill(load_dates(spark, folder)[-1])
+    wh.withdraw(load)
+    rows = wh.fact()
+    for spec, short in ((CUSTOMERS, "customer"), (PRODUCTS, "product")):
+        starts = wh.dimension(spec).select(F.col("surrogate_key").alias(f"{short}_surrogate_key"), spec.key,
+                                           F.col("effective_date").alias(f"{short}_from"))
+        rows = rows.join(starts, f"{short}_surrogate_key")
+    return rows.select("order_id", "customer_id", "customer_from", "product_id", "product_from", "order_date",
+                       "quantity", "unit_price", "total_amount", "order_year", "load_date")
+
+
 def publish_warehouse_tables(spark: SparkSession, folder: str, root: str | None = None,
                              prefix: str = "") -> DataFrame:
     """Load every batch, name the tables in the catalog and count their rows by name."""

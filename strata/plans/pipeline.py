@@ -39,9 +39,15 @@ def landed_staging(spark: SparkSession, staging_root: str) -> dict[str, DataFram
 
 def run_initial(spark: SparkSession, sources: dict[str, DataFrame], staging_root: str, warehouse_root: str,
                 load_date: str = FIRST_LOAD, prefix: str = "") -> dict[str, int]:
-    """Full import of every source table, then the first warehouse load."""
+    """Full import of every source table, then the first warehouse load.
+
+    Afterwards both dimensions and the fact can be read by name; later loads appear there by themselves.
+    """
     ingest.initial_import(spark, sources, staging_root, load_date, prefix=prefix, tables=TABLES)
-    return Warehouse(spark, warehouse_root, landed_staging(spark, staging_root)).initial_load(load_date)
+    warehouse = Warehouse(spark, warehouse_root, landed_staging(spark, staging_root))
+    counts = warehouse.initial_load(load_date)
+    warehouse.publish(prefix)
+    return counts
 
 
 def run_daily(spark: SparkSession, sources: dict[str, DataFrame], staging_root: str, warehouse_root: str,

@@ -516,20 +516,18 @@ LATE_DIMENSION_WRITES_SQL = (
     + " UNION ALL " + _late_sql("staged_products", "product", "product_id", "product_name, category, price"))
 
 BACKDATED_ORDERS_SQL = """
-WITH first AS (
+WITH h AS (
   SELECT order_id, customer_id, order_date, total_amount, min(load_date) AS load_date
-  FROM staged_orders WHERE load_date > '2024-01-01' AND order_id IS NOT NULL GROUP BY 1, 2, 3, 4
-), one AS (
-  SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY load_date, order_date NULLS FIRST) AS pick FROM first
+  FROM staged_orders GROUP BY 1, 2, 3, 4
 ), pb AS (SELECT load_date AS ld, max(order_date) AS bmax FROM staged_orders GROUP BY 1),
 o AS (
-  SELECT one.*, (SELECT max(bmax) FROM pb WHERE pb.ld < one.load_date) AS mark,
+  SELECT h.*, (SELECT max(bmax) FROM pb WHERE pb.ld < h.load_date) AS mark,
          date_diff('day', CAST(order_date AS DATE), CAST(load_date AS DATE)) AS lag
-  FROM one WHERE pick = 1
+  FROM h WHERE load_date > '2024-01-01'
 )
 SELECT order_id, epoch_ms(order_date) AS order_date, load_date, CAST(lag AS INTEGER) AS lag_days,
        coalesce(order_date <= mark, false) AS missed_by_date_mark
-FROM o WHERE lag > 1 AND CAST(order_date AS DATE) <= CAST(load_date AS DATE)
+FROM o WHERE lag > 1
 """
 
 CUSTOMER_VERSION_AT_ORDER_SQL = f"""
@@ -736,3 +734,34 @@ UNION ALL SELECT 'dim_products', load_date, count(*), count(*) FILTER (is_active
 FROM ({PRODUCT_HISTORY_SQL}) d GROUP BY load_date
 UNION ALL SELECT 'fact_sales', load_date, count(*), NULL FROM ({BOUND_FACT_SQL}) f GROUP BY load_date
 """
+
+# Dropped lines tried again with the newest header of their order and every version there is.
+RECOVERED_LINES_SQL = f"""
+WITH cust AS ({CUSTOMER_HISTORY_SQL}), prod AS ({PRODUCT_HISTORY_SQL}), waiting AS ({UNMATCHED_LINES_SQL}),
+heads AS ({LATEST_HEADER_SQL})
+SELECT w.order_id, c.surrogate_key AS customer_surrogate_key, p.surrogate_key AS product_surrogate_key,
+       epoch_ms(h.order_date) AS order_date, quantity, unit_price, h.total_amount,
+       lpad(CAST(year(h.order_date) AS VARCHAR), 4, '0') AS order_year, w.load_date, reason
+FROM waiting w JOIN heads h ON h.order_id = w.order_id
+JOIN cust c ON c.customer_id = h.customer_id AND c.effective_date <= epoch_ms(h.order_date)
+           AND epoch_ms(h.order_date) < c.expiry_date
+JOIN prod p ON p.product_id = w.product_id AND p.effective_date <= epoch_ms(h.order_date)
+           AND epoch_ms(h.order_date) < p.expiry_date
+"""
+
+
+def _without_batch(sql: str, load: str) -> str:
+    """``sql`` as if one batch had never landed in any staged table."""
+    tables = ("staged_customers", "staged_products", "staged_orders", "staged_order_details")
+    for table in tables:
+        sql = sql.replace(f"FROM {table}", f"FROM (SELECT * FROM {table} WHERE load_date <> '{load}')")
+    return sql
+
+
+# The whole fact without one batch, each version named by its key and start.
+WITHDRAWN_LOAD_SQL = _without_batch(f"""
+SELECT order_id, f.customer_id, c.effective_date AS customer_from, f.product_id, p.effective_date AS product_from,
+       order_date, quantity, unit_price, total_amount, order_year, f.load_date
+FROM ({BOUND_FACT_SQL}) f JOIN ({CUSTOMER_HISTORY_SQL}) c ON c.surrogate_key = f.customer_surrogate_key
+JOIN ({PRODUCT_HISTORY_SQL}) p ON p.surrogate_key = f.product_surrogate_key
+""", "2025-06-01")

@@ -3,7 +3,8 @@
 The fact is built once per query by ``common.sales``: each line already
 carries the customer version's id and tier and the product version's id,
 category and list price, so analyses group directly instead of joining the
-fact back to the dimensions by surrogate key.
+fact back to the dimensions by surrogate key.  From a loaded warehouse, the
+stored fact is read with the attributes of its versions.
 """
 
 from __future__ import annotations
@@ -16,23 +17,22 @@ from strata.functions.text import label
 from strata.functions.time import millis_to_ts, month_text
 from strata.operators import facts, scd2
 from strata.operators.topk import top_k_per_group
-from strata.plans.common import bound_lines, dimension, history, latest_load, sales
-from strata.plans.warehouse import Warehouse
+from strata.plans.common import Source, bound_lines, dimension, history, latest_load, sales, staged, store
 from strata.session import new_work_dir
-from strata.specs import CUSTOMERS, DAY_MS, FIRST_LOAD, PRODUCTS, REVENUE
+from strata.specs import CUSTOMERS, DAY_MS, FACT_COLUMNS, FIRST_LOAD, PRODUCTS, REVENUE
 
 
 def _store_load(spark: SparkSession, folder: str, load: str, root: str | None) -> DataFrame:
-    warehouse = Warehouse(spark, root or new_work_dir(spark, "warehouse"), {})
-    warehouse.store_fact(bound_lines(spark, folder, only_load=load), [load])
-    return warehouse.fact().where(F.col("load_date") == load)
+    rows = bound_lines(spark, folder, only_load=load).select(*FACT_COLUMNS).drop("load_date")
+    stored = store(rows, f"{root or new_work_dir(spark, 'sales')}/fact_sales/load_date={load}", "order_year")
+    return stored.withColumn("load_date", F.lit(load)).select(*FACT_COLUMNS)
 
 
 def fact_sales_initial(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Fact rows of the first full snapshot, bound to the initial versions.
 
-    They are stored in the warehouse under ``root`` (by default a new one under
-    the checkpoint folder), in place of earlier rows of the same load, and read back.
+    They are stored under ``root`` (by default a new folder under the checkpoint
+    folder), in place of earlier rows of the same load, and read back.
     """
     return _store_load(spark, folder, FIRST_LOAD, root)
 
@@ -46,9 +46,9 @@ def _tier(c="membership_tier"):
     return label(c)
 
 
-def sales_by_tier_at_sale(spark: SparkSession, folder: str) -> DataFrame:
+def sales_by_tier_at_sale(spark: SparkSession, source: Source) -> DataFrame:
     """Revenue, units and lines per order year by the tier held when ordering."""
-    f = sales(spark, folder)
+    f = sales(spark, source)
     return (f.groupBy("order_year", _tier().alias("tier"))
              .agg(revenue_sum().alias("revenue"), units_sum().alias("units"),
                   F.count(F.lit(1)).alias("lines")))
@@ -64,27 +64,27 @@ def with_tier_now(f: DataFrame, customers: DataFrame) -> DataFrame:
     return f.join(_current_tiers(customers), F.col("customer_id") == F.col("_cid"), "left").drop("_cid")
 
 
-def sales_by_tier_current(spark: SparkSession, folder: str) -> DataFrame:
+def sales_by_tier_current(spark: SparkSession, source: Source) -> DataFrame:
     """Revenue per order year by each customer's current tier."""
-    customers = history(spark, folder, CUSTOMERS)
-    f = with_tier_now(sales(spark, folder, customers=customers), customers)
+    customers = history(spark, source, CUSTOMERS)
+    f = with_tier_now(sales(spark, source, customers=customers), customers)
     return (f.groupBy("order_year", F.col("tier_now").alias("tier"))
              .agg(revenue_sum().alias("revenue"), units_sum().alias("units"),
                   F.count(F.lit(1)).alias("lines")))
 
 
-def sales_by_category_at_sale(spark: SparkSession, folder: str) -> DataFrame:
+def sales_by_category_at_sale(spark: SparkSession, source: Source) -> DataFrame:
     """Revenue and units per order year by the category in force at order time."""
-    f = sales(spark, folder)
+    f = sales(spark, source)
     return (f.groupBy("order_year", label("category").alias("category"))
              .agg(revenue_sum().alias("revenue"), units_sum().alias("units"),
                   F.count(F.lit(1)).alias("lines")))
 
 
-def sales_by_price_version(spark: SparkSession, folder: str) -> DataFrame:
+def sales_by_price_version(spark: SparkSession, source: Source) -> DataFrame:
     """Units and revenue sold under each product version (each list price)."""
-    products = history(spark, folder, PRODUCTS)
-    f = sales(spark, folder, products=products)
+    products = history(spark, source, PRODUCTS)
+    f = sales(spark, source, products=products)
     per = (f.groupBy("product_surrogate_key")
             .agg(units_sum().alias("units"), revenue_sum().alias("revenue"), F.count(F.lit(1)).alias("lines")))
     dim = products.select(
@@ -95,22 +95,21 @@ def sales_by_price_version(spark: SparkSession, folder: str) -> DataFrame:
         "units", "revenue", "lines")
 
 
-def tier_attribution_shift(spark: SparkSession, folder: str) -> DataFrame:
+def tier_attribution_shift(spark: SparkSession, source: Source) -> DataFrame:
     """Revenue per year by tier at sale crossed with current tier."""
-    customers = history(spark, folder, CUSTOMERS)
-    f = with_tier_now(sales(spark, folder, customers=customers), customers)
+    customers = history(spark, source, CUSTOMERS)
+    f = with_tier_now(sales(spark, source, customers=customers), customers)
     return (f.groupBy("order_year", _tier().alias("tier_at_sale"), "tier_now")
              .agg(revenue_sum().alias("revenue"), F.count(F.lit(1)).alias("lines")))
 
 
-def export_sales_flat(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+def export_sales_flat(spark: SparkSession, source: Source, path: str | None = None) -> DataFrame:
     """Every fact row with its customer and product attributes at sale and the customer's tier now.
 
     Stored under ``path`` in a folder per order year, for dashboards.
     """
-    from strata.plans.corrections import store
-    customers = history(spark, folder, CUSTOMERS)
-    f = with_tier_now(sales(spark, folder, customers=customers), customers)
+    customers = history(spark, source, CUSTOMERS)
+    f = with_tier_now(sales(spark, source, customers=customers), customers)
     flat = f.select("order_id", millis_to_ts("order_date").alias("ordered_at"), "customer_id",
                     _tier().alias("tier_at_sale"), "tier_now", "product_id", "product_name",
                     label("category").alias("category"), "list_price", "quantity", "unit_price",
@@ -134,14 +133,14 @@ def _near(events: DataFrame, rows: DataFrame, key: str, span_ms: int) -> DataFra
     return ev.join(rs, cond, "left").drop("_b", "_rb")
 
 
-def revenue_around_tier_change(spark: SparkSession, folder: str, days: int = 90) -> DataFrame:
+def revenue_around_tier_change(spark: SparkSession, source: Source, days: int = 90) -> DataFrame:
     """Each tier change with the customer's revenue and orders ``days`` days before and after it."""
     span = days * DAY_MS
-    customers = history(spark, folder, CUSTOMERS)
+    customers = history(spark, source, CUSTOMERS)
     ch = scd2.changes(customers, CUSTOMERS, "membership_tier", label).select(
         "customer_id", "changed_at", F.col("old").alias("old_tier"), F.col("new").alias("new_tier"))
     # one row per (customer, order): revenue of the order's fact lines
-    per_order = (sales(spark, folder, customers=customers)
+    per_order = (sales(spark, source, customers=customers)
                  .groupBy(F.col("customer_id").alias("_k"), "order_id", "order_date")
                  .agg(F.sum(F.coalesce(line_amount(), F.lit(0))).alias("_rev")))
     j = _near(ch, per_order, "customer_id", span)
@@ -155,14 +154,14 @@ def revenue_around_tier_change(spark: SparkSession, folder: str, days: int = 90)
                   F.countDistinct(F.when(after, F.col("order_id"))).alias("orders_after")))
 
 
-def price_change_units_effect(spark: SparkSession, folder: str, days: int = 30) -> DataFrame:
+def price_change_units_effect(spark: SparkSession, source: Source, days: int = 30) -> DataFrame:
     """Each list-price change with units of that product sold ``days`` days before and after."""
     from strata.plans.dimensions import _price_changes
     span = days * DAY_MS
-    products = history(spark, folder, PRODUCTS)
+    products = history(spark, source, PRODUCTS)
     ch = _price_changes(products)
     # roll lines up per (product, order time) before the range join
-    per_time = (sales(spark, folder, products=products).groupBy(F.col("product_id").alias("_k"), "order_date")
+    per_time = (sales(spark, source, products=products).groupBy(F.col("product_id").alias("_k"), "order_date")
                 .agg(F.sum(F.col("quantity").cast("bigint")).alias("_u")))
     j = _near(ch, per_time, "product_id", span)
     c = F.col("changed_at")
@@ -171,18 +170,18 @@ def price_change_units_effect(spark: SparkSession, folder: str, days: int = 30)
                   F.coalesce(F.sum(F.when(F.col("order_date") >= c, F.col("_u"))), F.lit(0)).cast("bigint").alias("units_after")))
 
 
-def monthly_revenue_by_category(spark: SparkSession, folder: str) -> DataFrame:
+def monthly_revenue_by_category(spark: SparkSession, source: Source) -> DataFrame:
     """Monthly revenue, orders and units per category label at time of sale."""
-    f = sales(spark, folder)
+    f = sales(spark, source)
     return (f.groupBy(month_text("order_date").alias("month"), label("category").alias("category"))
              .agg(revenue_sum().alias("revenue"), F.countDistinct("order_id").alias("orders"),
                   units_sum().alias("units")))
 
 
-def top_products_by_revenue(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
+def top_products_by_revenue(spark: SparkSession, source: Source, n: int = 10) -> DataFrame:
     """The ``n`` best-selling products by revenue in each order year, with current names."""
-    products = history(spark, folder, PRODUCTS)
-    f = sales(spark, folder, products=products)
+    products = history(spark, source, PRODUCTS)
+    f = sales(spark, source, products=products)
     per = f.groupBy("order_year", "product_id").agg(revenue_sum().alias("revenue"))
     top = top_k_per_group(per, ["order_year"], [F.col("revenue").desc(), F.col("product_id").asc()], n,
                           spread_by="product_id")
@@ -192,10 +191,10 @@ def top_products_by_revenue(spark: SparkSession, folder: str, n: int = 10) -> Da
                .select("order_year", F.col("rank").cast("int").alias("rank"), "product_id", "product_name", "revenue"))
 
 
-def top_customers_by_revenue(spark: SparkSession, folder: str, n: int = 100) -> DataFrame:
+def top_customers_by_revenue(spark: SparkSession, source: Source, n: int = 100) -> DataFrame:
     """The ``n`` customers with the highest lifetime revenue, with their current tier."""
-    customers = history(spark, folder, CUSTOMERS)
-    f = sales(spark, folder, customers=customers)
+    customers = history(spark, source, CUSTOMERS)
+    f = sales(spark, source, customers=customers)
     per = f.groupBy("customer_id").agg(revenue_sum().alias("revenue"), F.countDistinct("order_id").alias("orders"))
     top = per.orderBy(F.col("revenue").desc(), F.col("customer_id").asc()).limit(n)
     ranked = top.withColumn("rank", F.row_number().over(
@@ -211,46 +210,46 @@ def _order_revenue(f: DataFrame) -> DataFrame:
              .agg(F.sum(F.coalesce(line_amount(), F.lit(0))).cast(REVENUE).alias("order_revenue")))
 
 
-def average_order_value_by_tier(spark: SparkSession, folder: str) -> DataFrame:
+def average_order_value_by_tier(spark: SparkSession, source: Source) -> DataFrame:
     """Orders, revenue and average order value per year by the tier held at order time."""
-    o = _order_revenue(sales(spark, folder))
+    o = _order_revenue(sales(spark, source))
     return (o.groupBy("order_year", "tier")
              .agg(F.count(F.lit(1)).alias("orders"), F.sum("order_revenue").cast(REVENUE).alias("revenue"))
              .withColumn("avg_order_value", F.col("revenue").cast("double") / F.col("orders")))
 
 
-def fact_year_preview(spark: SparkSession, folder: str, year: str = "2024", n: int = 10) -> DataFrame:
+def fact_year_preview(spark: SparkSession, source: Source, year: str = "2024", n: int = 10) -> DataFrame:
     """The first ``n`` fact rows of one order year, in a stated total order."""
-    f = facts.fact_columns(sales(spark, folder)).where(F.col("order_year") == year)
+    f = facts.fact_columns(sales(spark, source)).where(F.col("order_year") == year)
     order = [F.col(c).asc_nulls_first() for c in
              ("order_id", "product_surrogate_key", "customer_surrogate_key", "quantity", "unit_price", "load_date")]
     return f.orderBy(*order).limit(n)
 
 
-def fact_partition_counts(spark: SparkSession, folder: str) -> DataFrame:
+def fact_partition_counts(spark: SparkSession, source: Source) -> DataFrame:
     """Rows and revenue of each (order_year, load_date) fact partition."""
-    f = sales(spark, folder)
+    f = sales(spark, source)
     return f.groupBy("order_year", "load_date").agg(F.count(F.lit(1)).alias("rows"), revenue_sum().alias("revenue"))
 
 
-def products_never_sold(spark: SparkSession, folder: str) -> DataFrame:
+def products_never_sold(spark: SparkSession, source: Source) -> DataFrame:
     """Current products that no fact row ever sold, with the start of their first version."""
-    dim = history(spark, folder, PRODUCTS)
+    dim = history(spark, source, PRODUCTS)
     cur = dim.where(F.col("is_active")).select("product_id", "product_name",
                                                label("category").alias("category_label"), "price")
     first = dim.groupBy("product_id").agg(F.min("effective_date").alias("first_seen"))
-    sold = sales(spark, folder, products=dim).select("product_id").distinct()
+    sold = sales(spark, source, products=dim).select("product_id").distinct()
     return cur.join(sold, "product_id", "left_anti").join(first, "product_id").select(
         "product_id", "product_name", "category_label", "price", "first_seen")
 
 
-def dormant_customers_by_tier(spark: SparkSession, folder: str, now: str = "2025-07-01 00:00:00",
+def dormant_customers_by_tier(spark: SparkSession, source: Source, now: str = "2025-07-01 00:00:00",
                               days: int = 180) -> DataFrame:
     """Per current tier label: customers, those without an order in ``days`` days, and those never ordering."""
     from strata.plans.dimensions import _ms
     now_ms = _ms(now)
-    customers = history(spark, folder, CUSTOMERS)
-    last = (sales(spark, folder, customers=customers).where(F.col("order_date") <= now_ms)
+    customers = history(spark, source, CUSTOMERS)
+    last = (sales(spark, source, customers=customers).where(F.col("order_date") <= now_ms)
             .groupBy(F.col("customer_id").alias("_cid")).agg(F.max("order_date").alias("last_order")))
     cur = customers.where(F.col("is_active")).select(
         "customer_id", _tier().alias("tier"))
@@ -262,10 +261,10 @@ def dormant_customers_by_tier(spark: SparkSession, folder: str, now: str = "2025
                                  F.count(F.when(never, 1)).alias("never_ordered"))
 
 
-def customer_lifetime_summary(spark: SparkSession, folder: str) -> DataFrame:
+def customer_lifetime_summary(spark: SparkSession, source: Source) -> DataFrame:
     """Per customer: first and last order, orders, revenue, tier at first order and tier now."""
-    customers = history(spark, folder, CUSTOMERS)
-    f = sales(spark, folder, customers=customers)
+    customers = history(spark, source, CUSTOMERS)
+    f = sales(spark, source, customers=customers)
     first_key = F.struct(F.col("order_date"), F.col("order_id"), F.col("customer_surrogate_key"),
                          _tier().alias("t"))
     per = f.groupBy("customer_id").agg(
@@ -278,9 +277,9 @@ def customer_lifetime_summary(spark: SparkSession, folder: str) -> DataFrame:
                        F.col("_first.t").alias("first_tier"), "tier_now"))
 
 
-def category_mix_by_tier(spark: SparkSession, folder: str) -> DataFrame:
+def category_mix_by_tier(spark: SparkSession, source: Source) -> DataFrame:
     """Share of each (year, tier)'s revenue spent in each category, both at time of sale."""
-    f = sales(spark, folder)
+    f = sales(spark, source)
     per = f.groupBy("order_year", _tier().alias("tier"), label("category").alias("category")) \
            .agg(revenue_sum().alias("revenue"))
     tot = per.groupBy(F.col("order_year").alias("_y"), F.col("tier").alias("_t")) \
@@ -291,11 +290,10 @@ def category_mix_by_tier(spark: SparkSession, folder: str) -> DataFrame:
     return j.select("order_year", "tier", "category", "revenue", share.alias("share"))
 
 
-def customer_version_at_order(spark: SparkSession, folder: str) -> DataFrame:
+def customer_version_at_order(spark: SparkSession, source: Source) -> DataFrame:
     """For every order, the customer version valid when it was placed (null when none)."""
-    from strata.plans.common import staged
-    heads = facts.latest_headers(staged(spark, folder, "staged_orders"))
-    cv = facts.version_lookup(dimension(spark, folder, CUSTOMERS), "customer_id", "c_",
+    heads = facts.latest_headers(staged(spark, source, "staged_orders"))
+    cv = facts.version_lookup(dimension(spark, source, CUSTOMERS), "customer_id", "c_",
                               {"membership_tier": "membership_tier"})
     cond = ((F.col("customer_id") == F.col("c_key")) & (F.col("c_eff") <= F.col("order_date"))
             & (F.col("order_date") < F.col("c_exp")))
@@ -303,25 +301,23 @@ def customer_version_at_order(spark: SparkSession, folder: str) -> DataFrame:
                                                 F.col("c_sk").alias("surrogate_key"), "membership_tier")
 
 
-def fact_sales_current_only(spark: SparkSession, folder: str) -> DataFrame:
+def fact_sales_current_only(spark: SparkSession, source: Source) -> DataFrame:
     """Lines bound only to currently active versions (the stricter lookup), for comparison."""
-    from strata.plans.common import staged
-    lines = facts.distinct_lines(staged(spark, folder, "staged_order_details"))
-    spans = facts.header_spans(staged(spark, folder, "staged_orders"))
-    cust = dimension(spark, folder, CUSTOMERS).where(F.col("is_active"))
-    prod = dimension(spark, folder, PRODUCTS).where(F.col("is_active"))
+    lines = facts.distinct_lines(staged(spark, source, "staged_order_details"))
+    spans = facts.header_spans(staged(spark, source, "staged_orders"))
+    cust = dimension(spark, source, CUSTOMERS).where(F.col("is_active"))
+    prod = dimension(spark, source, PRODUCTS).where(F.col("is_active"))
     return facts.fact_columns(facts.bind_lines(lines, spans, cust, prod, as_of_load=False))
 
 
-def line_price_vs_list(spark: SparkSession, folder: str) -> DataFrame:
+def line_price_vs_list(spark: SparkSession, source: Source) -> DataFrame:
     """Each line with its product's list price at order time and the discount given."""
-    from strata.plans.common import staged
-    lines = (staged(spark, folder, "staged_order_details")
+    lines = (staged(spark, source, "staged_order_details")
              .where(F.col("order_id").isNotNull())
              .select("order_id", "product_id", "quantity", "unit_price").distinct())
-    heads = facts.latest_headers(staged(spark, folder, "staged_orders")).select(
+    heads = facts.latest_headers(staged(spark, source, "staged_orders")).select(
         F.col("order_id").alias("_oid"), "order_date")
-    pv = facts.version_lookup(dimension(spark, folder, PRODUCTS), "product_id", "p_", {"price": "list_price"})
+    pv = facts.version_lookup(dimension(spark, source, PRODUCTS), "product_id", "p_", {"price": "list_price"})
     x = lines.join(heads, F.col("order_id") == F.col("_oid"))
     cond = ((F.col("product_id") == F.col("p_key")) & (F.col("p_eff") <= F.col("order_date"))
             & (F.col("order_date") < F.col("p_exp")))
@@ -330,16 +326,16 @@ def line_price_vs_list(spark: SparkSession, folder: str) -> DataFrame:
                     (F.col("list_price") - F.col("unit_price")).cast("decimal(11,2)").alias("discount"))
 
 
-def approx_distinct_buyers_by_tier_month(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_buyers_by_tier_month(spark: SparkSession, source: Source, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct buyers per month and tier at sale (HyperLogLog++ sketch)."""
-    f = sales(spark, folder)
+    f = sales(spark, source)
     return (f.groupBy(month_text("order_date").alias("month"), _tier().alias("tier"))
              .agg(F.approx_count_distinct("customer_id", rsd).cast("double").alias("buyers")))
 
 
-def approx_order_value_quantiles(spark: SparkSession, folder: str, accuracy: int = 10000) -> DataFrame:
+def approx_order_value_quantiles(spark: SparkSession, source: Source, accuracy: int = 10000) -> DataFrame:
     """Approximate p50/p90/p99 order value per year and tier at time of order."""
-    o = _order_revenue(sales(spark, folder))
+    o = _order_revenue(sales(spark, source))
     q = F.percentile_approx(F.col("order_revenue").cast("double"), [0.5, 0.9, 0.99], accuracy)
     return (o.groupBy("order_year", "tier")
              .agg(F.count(F.lit(1)).alias("orders"), q.alias("_q"))
@@ -347,14 +343,14 @@ def approx_order_value_quantiles(spark: SparkSession, folder: str, accuracy: int
                      F.col("_q")[1].alias("p90"), F.col("_q")[2].alias("p99")))
 
 
-def approx_top_products_by_units(spark: SparkSession, folder: str, share: float = 0.01) -> DataFrame:
+def approx_top_products_by_units(spark: SparkSession, source: Source, share: float = 0.01) -> DataFrame:
     """Products selling at least ``share`` of a year's units (positive quantities).
 
     Units per (year, product) are summed with map-side partial aggregation, so
     the exact per-product totals are cheap; a product qualifies when its units
     reach ``share`` of the year's total.
     """
-    f = sales(spark, folder).where(F.col("quantity") > 0)
+    f = sales(spark, source).where(F.col("quantity") > 0)
     per = f.groupBy("order_year", "product_id").agg(F.sum(F.col("quantity").cast("bigint")).alias("units"))
     tot = per.groupBy(F.col("order_year").alias("_y")).agg(F.sum("units").alias("_u"))
     return (per.join(tot, F.col("order_year") == F.col("_y"))

@@ -1,45 +1,80 @@
-"""Warehouse jobs that store tables: initial load, daily load, catch-up, backfill, rerun.
-
-Layout under ``root``::
-
-    dim_customers/snapshot=<L>/                 the customer dimension after load L
-    dim_products/snapshot=<L>/                  the product dimension after load L
-    fact_sales/load_date=<L>/order_year=<Y>/    fact rows added by load L
-    unmatched_lines/load_date=<L>/              lines of load L the fact could not bind, with the reason
-    daily_revenue/snapshot=<L>/                 running revenue per order day and tier (optional)
-    _loads/<L>                                  marker: load L completed
-
-Every step is "advance the warehouse from its last completed load A to load
-B": merge all staged batches in (A, B] into the snapshot of A (one set-based
-merge that equals applying them one by one in order), write snapshot B (a new
-folder - never the input), re-read it, bind the lines first landed in (A, B]
-to the stored versions valid when each order was placed, replace those loads'
-fact partitions, and finally record the loads as completed.  A daily load is
-the case B = A + one batch; a catch-up or backfill covers many batches; a
-rerun of the latest load starts again from the completed load before it and
-replaces whatever the stopped run wrote.
+"""Warehouse jobs that store tables: initial load, daily load, catch-up, backfill, rerun, recovery, withdrawal.
+
+Every job adds one step: a set of new folders, one per table, that nothing else
+writes to::
+
+    <root>/dim_customers/step=<S>/state=open|closed/       likewise dim_products
+    <root>/fact_sales/step=<S>/load_date=<L>/order_year=<Y>/
+    <root>/unmatched_lines/step=<S>/                       lines that wait for a header, customer or product
+    <root>/daily_revenue/step=<S>/                         running revenue per order day and tier (optional)
+    <root>/_live/steps                                     the steps that count, with the loads of each
+
+A step writes each key's newest version as open, and those that it closed as
+closed, so a closed version is stored once, however many loads follow.  The
+dimension after a step is what it holds open and what it and earlier steps closed.
+
+A step counts once it is listed in ``_live/steps``, which is replaced last, in
+one write.  So a stopped job changes nothing and can be run again.  A job that
+redoes loads (a rerun, late files, a withdrawn batch) lists the steps before
+them and its own, which takes all that followed back at once: rows of the fact,
+waiting lines and totals alike.
+
+A step applies all staged batches after the step before it, up to its target: one
+set-based merge that equals applying them one by one in order.  The lines first
+landed in these batches are then bound to the stored versions.
 """
 
 from __future__ import annotations
 
+import logging
+import uuid
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from strata.functions.money import revenue_sum
+from strata.functions.text import label
+from strata.functions.time import day_text
 from strata.operators import facts, scd2
+from strata.operators.skew import split_hot_keys
 from strata.session import list_names, path_exists, read_small_text, write_marker
-from strata.specs import CUSTOMERS, FACT_COLUMNS, FACT_SCHEMA, FIRST_LOAD, PRODUCTS, DimensionSpec, dimension_schema
+from strata.specs import (CUSTOMERS, FACT_COLUMNS, FACT_SCHEMA, FIRST_LOAD, PRODUCTS, REVENUE, STAGED_SCHEMAS,
+                          DimensionSpec, dimension_schema)
 
+log = logging.getLogger(__name__)
 STAGED_NAMES = ("staged_customers", "staged_products", "staged_orders", "staged_order_details")
 LOADS_PER_STEP = 366   # a backfill keeps the new fact rows of about a year of daily loads at a time
+LINE_COLUMNS = ["order_id", "product_id", "quantity", "unit_price"]
 
 
 class LoadStopped(RuntimeError):
     """Raised when a load is stopped on purpose after one of its writes."""
 
 
+def _with(schema: StructType, *texts: str) -> StructType:
+    return StructType([*schema.fields, *[StructField(t, StringType()) for t in texts]])
+
+
+TOTALS_SCHEMA = StructType([StructField("order_day", StringType()), StructField("tier", StringType()),
+                            StructField("revenue", REVENUE), StructField("lines", LongType())])
+UNMATCHED_SCHEMA = _with(StructType([STAGED_SCHEMAS["staged_order_details"][c] for c in LINE_COLUMNS]), "load_date", "reason")
+
+
+@dataclass(frozen=True)
+class Step:
+    """One finished job: its folder name and the loads that it applied (none, if it recovered lines)."""
+
+    name: str
+    loads: tuple[str, ...]
+
+    @property
+    def target(self) -> str:
+        return self.name.split("~")[0]
+
+
 @dataclass
 class Warehouse:
     """A warehouse stored under ``root``, fed by staged tables (name -> DataFrame)."""
@@ -49,59 +84,36 @@ class Warehouse:
     staged: dict[str, DataFrame]
     daily_revenue: bool = False   # also keep running revenue per (order day, tier at sale)
 
-    # ---- locations -------------------------------------------------------
-    def snapshot_path(self, spec: DimensionSpec, load: str) -> str:
-        return f"{self.root}/{spec.name}/snapshot={load}"
-
-    @property
-    def fact_path(self) -> str:
-        return f"{self.root}/fact_sales"
+    def __post_init__(self) -> None:
+        gone = self.withdrawn()
+        if gone:
+            self.staged = {n: df.where(~F.col("load_date").isin(gone)) for n, df in self.staged.items()}
 
-    @property
-    def unmatched_path(self) -> str:
-        return f"{self.root}/unmatched_lines"
+    # ---- what counts -----------------------------------------------------
+    def steps(self, through: str | None = None) -> list[Step]:
+        """The steps that count, oldest first, up to load ``through``."""
+        path = f"{self.root}/_live/steps"
+        lines = read_small_text(self.spark, path).split("\n") if path_exists(self.spark, path) else []
+        found = [Step(name, tuple(x for x in loads.split(",") if x)) for name, loads in (x.split("\t") for x in lines if x)]
+        return [s for s in found if through is None or s.target <= through]
 
-    @property
-    def loads_path(self) -> str:
-        return f"{self.root}/_loads"
+    def _finish(self, steps: list[Step]) -> None:
+        write_marker(self.spark, f"{self.root}/_live/steps", "\n".join(f"{s.name}\t{','.join(s.loads)}" for s in steps))
 
-    # ---- state -----------------------------------------------------------
     def completed_loads(self) -> list[str]:
-        """Loads recorded as complete: each step's marker lists the loads it applied."""
-        done = set()
-        for name in list_names(self.spark, self.loads_path):
-            if name.startswith(".") or name.startswith("_"):
-                continue
-            done.add(name)
-            done.update(x for x in read_small_text(self.spark, f"{self.loads_path}/{name}").split("\n") if x)
-        return sorted(done)
+        return sorted({load for s in self.steps() for load in s.loads})
 
     def last_completed(self, before: str | None = None) -> str | None:
         done = [d for d in self.completed_loads() if before is None or d < before]
         return done[-1] if done else None
 
     def last_snapshot(self, before: str | None = None) -> str | None:
-        """The newest completed load before ``before`` that wrote both dimension snapshots.
-
-        A step that applied several loads writes snapshots for its last one
-        only; a later step starts from such a load.
-        """
-        done = set(self.completed_loads())
-        found = []
-        for spec in (CUSTOMERS, PRODUCTS):
-            names = list_names(self.spark, f"{self.root}/{spec.name}")
-            found.append({n.split("=", 1)[1] for n in names if n.startswith("snapshot=")
-                          and path_exists(self.spark, f"{self.root}/{spec.name}/{n}/_SUCCESS")})
-        usable = sorted(d for d in done & found[0] & found[1] if before is None or d < before)
-        return usable[-1] if usable else None
+        """The newest load before ``before`` that a step ended with; a later step can start from there."""
+        return max((s.target for s in self.steps() if s.loads and (before is None or s.target < before)), default=None)
 
-    def dimension(self, spec: DimensionSpec, load: str) -> DataFrame:
-        """The stored dimension snapshot written by ``load``."""
-        return (self.spark.read.schema(dimension_schema(spec)).parquet(self.snapshot_path(spec, load))
-                .select(*spec.columns))
-
-    def fact(self) -> DataFrame:
-        return self.spark.read.schema(FACT_SCHEMA).parquet(self.fact_path).select(*FACT_COLUMNS)
+    def withdrawn(self) -> list[str]:
+        """Batches that were taken back, and that no load reads any more."""
+        return list_names(self.spark, f"{self.root}/_withdrawn")
 
     def pending_loads(self, after: str | None, through: str) -> list[str]:
         frames = [self.staged[n].select("load_date") for n in STAGED_NAMES]
@@ -114,41 +126,64 @@ class Warehouse:
         return [r[0] for r in df.distinct().orderBy("load_date").collect()]
 
     def leftovers(self, load: str) -> dict[str, bool]:
-        """What a stopped run already wrote for ``load``."""
-        return {
-            "dim_customers": path_exists(self.spark, self.snapshot_path(CUSTOMERS, load)),
-            "dim_products": path_exists(self.spark, self.snapshot_path(PRODUCTS, load)),
-            "fact_sales": path_exists(self.spark, f"{self.fact_path}/load_date={load}"),
-            "completed": load in self.completed_loads(),
-        }
-
-    def store_dimension(self, rows: DataFrame, spec: DimensionSpec, load: str) -> DataFrame:
-        """Write the dimension as it stands after ``load`` and read it back.
-
-        Each snapshot is one folder, sorted by key, with the version's load_date
-        as a column.  Splitting every snapshot into a folder per historical load
-        would multiply small files with each day of history.
-        """
-        (rows.select(*spec.columns).repartitionByRange(spec.key).sortWithinPartitions(spec.key, "effective_date")
-             .write.mode("overwrite").parquet(self.snapshot_path(spec, load)))
-        return self.dimension(spec, load)
+        """What earlier runs, also stopped ones, wrote for ``load``; a new run takes its place."""
+        found = {t: any(n.startswith(f"step={load}~") for n in list_names(self.spark, f"{self.root}/{t}"))
+                 for t in (CUSTOMERS.name, PRODUCTS.name, "fact_sales")}
+        return found | {"completed": load in self.completed_loads()}
 
-    def store_fact(self, rows: DataFrame, loads: list[str]) -> None:
-        """Write the fact rows of ``loads``; those of other loads stay as they are."""
-        self._replace(rows.select(*FACT_COLUMNS), self.fact_path, loads, ["order_year"])
+    # ---- stored tables ---------------------------------------------------
+    def _read(self, table: str, schema: StructType, steps: list[Step]) -> DataFrame:
+        return (self.spark.read.schema(_with(schema, "step")).parquet(f"{self.root}/{table}")
+                    .where(F.col("step").isin([s.name for s in steps])))
 
-    def _replace(self, rows: DataFrame, path: str, loads: list[str], within: list[str]) -> None:
-        """Store the rows of ``loads`` in partitions by load_date, then ``within``.
+    def _write(self, rows: DataFrame, table: str, step: Step, *partitions: str) -> None:
+        rows.write.partitionBy(*partitions).parquet(f"{self.root}/{table}/step={step.name}")
 
-        A single load replaces its whole folder, so that a rerun with fewer
-        rows leaves none of the old ones.
-        """
-        if len(loads) == 1:
-            (rows.drop("load_date").hint("rebalance", *within).write.mode("overwrite")
-                 .option("partitionOverwriteMode", "static").partitionBy(*within).parquet(f"{path}/load_date={loads[0]}"))
-        else:
-            (rows.hint("rebalance", "load_date", *within).write.mode("overwrite")
-                 .option("partitionOverwriteMode", "dynamic").partitionBy("load_date", *within).parquet(path))
+    def _versions(self, spec: DimensionSpec, steps: list[Step]) -> DataFrame:
+        """The dimension after the last of ``steps``, with next_load_date: the load that closed a version."""
+        newest = [s for s in steps if s.loads][-1]
+        rows = self._read(spec.name, _with(dimension_schema(spec), "next_load_date", "state"), steps)
+        return rows.where((F.col("state") == "closed") | (F.col("step") == newest.name)).select(*spec.columns, "next_load_date")
+
+    def dimension(self, spec: DimensionSpec, load: str | None = None) -> DataFrame:
+        """The stored dimension, as it stood after ``load`` (by default, as it stands)."""
+        return self._versions(spec, self.steps(load)).select(*spec.columns)
+
+    def history(self, spec: DimensionSpec) -> DataFrame:
+        """The stored dimension with next_load_date, the load that closed each version."""
+        return self._versions(spec, self.steps())
+
+    def fact(self) -> DataFrame:
+        return self._read("fact_sales", FACT_SCHEMA, self.steps()).select(*FACT_COLUMNS)
+
+    def sales(self) -> DataFrame:
+        """The stored fact with the attributes of its versions, as ``facts.bind_lines`` returns it."""
+        rows = self.fact()
+        for spec, key, columns in ((CUSTOMERS, "customer_surrogate_key", {"membership_tier": "membership_tier"}),
+                                   (PRODUCTS, "product_surrogate_key", {"product_name": "product_name", "category": "category",
+                                                                        "price": "list_price"})):
+            versions = self.dimension(spec).select(F.col("surrogate_key").alias("_key"), spec.key,
+                                                   *[F.col(c).alias(name) for c, name in columns.items()])
+            rows, versions = split_hot_keys(rows, versions, [key], ["_key"])
+            versions = versions.withColumnRenamed("_salt", "_part")
+            rows = rows.join(versions, (F.col(key) == F.col("_key")) & (F.col("_salt") == F.col("_part"))).drop("_key", "_salt", "_part")
+        return rows
+
+    def unmatched(self) -> DataFrame:
+        """Lines that no load could bind so far, with their own load and the reason at that time."""
+        return self._unmatched(self.steps())
+
+    def _unmatched(self, steps: list[Step]) -> DataFrame:
+        # a recovery writes all lines that still wait
+        last = max((i for i, s in enumerate(steps) if not s.loads), default=0)
+        return self._read("unmatched_lines", UNMATCHED_SCHEMA, steps[last:]).drop("step")
+
+    def daily_revenue_totals(self) -> DataFrame:
+        """Running revenue and lines per order day and tier at sale."""
+        return self._totals(self.steps())
+
+    def _totals(self, steps: list[Step]) -> DataFrame:
+        return self._read("daily_revenue", TOTALS_SCHEMA, steps[-1:]).drop("step")
 
     def _orders_to_load(self, base: str | None, target: str) -> tuple[DataFrame, DataFrame]:
         """Staged lines and headers up to ``target`` of the orders that have lines after ``base``.
@@ -167,95 +202,127 @@ class Warehouse:
 
     # ---- the one step ----------------------------------------------------
     def advance(self, target: str, base: str | None, stop_after: str | None = None) -> dict[str, int]:
-        """Apply every staged batch in (base, target] and store the results.
+        """Apply every staged batch in (base, target] and store the results in place of all after ``base``.
 
-        ``base`` must be a completed load (or None for an empty warehouse).
+        ``base`` must be the last load of a step (or None for an empty warehouse).
         ``stop_after`` ('dim_customers', 'dim_products' or 'fact_sales') stops
         the step after that write, to exercise restarts.  Returns row counts.
         """
+        before = self.steps(base) if base is not None else []
         loads = self.pending_loads(base, target)
-        counts: dict[str, int] = {}
-        merged = {}
+        step = Step(f"{target}~{uuid.uuid4().hex[:8]}", tuple(sorted({*loads, target})))
+        steps, counts, versions = [*before, step], {}, {}
         for spec in (CUSTOMERS, PRODUCTS):
-            prev = self.dimension(spec, base) if base is not None else None
+            known = None
+            if before:
+                known = self._versions(spec, before).where("next_load_date IS NULL").select(*spec.columns)
             batch = self.staged[spec.staged].where(F.col("load_date") <= target)
-            stored = self.store_dimension(scd2.merge(prev, batch, spec), spec, target)
-            counts[spec.name] = stored.count()
-            # Lines of several loads need the dimension as it stood after each
-            # of them, which the successor's load date tells; lines of a single
-            # load see the new snapshot as it is, so that self-join is skipped.
-            merged[spec.name] = scd2.with_next_load(stored, spec) if len(loads) > 1 else stored
+            merged = scd2.merge(known, batch, spec).withColumn(
+                "state", F.when(F.col("next_load_date").isNull(), "open").otherwise("closed"))
+            self._write(merged.repartitionByRange(spec.key).sortWithinPartitions(spec.key, "effective_date"),
+                        spec.name, step, "state")
+            versions[spec.name] = self._versions(spec, steps)
+            counts[spec.name] = versions[spec.name].count()
             if stop_after == spec.name:
                 raise LoadStopped(f"stopped after writing {spec.name} for {target}")
         raw_lines, raw_headers = self._orders_to_load(base, target)
         lines = facts.distinct_lines(raw_lines)
         if base is not None:
             lines = lines.where(F.col("load_date") > base)
-        spans = facts.header_spans(raw_headers)
-        hot = facts.hot_inputs(raw_lines, raw_headers)
-        bound = facts.bind_lines(lines, spans, merged[CUSTOMERS.name], merged[PRODUCTS.name],
-                                 keep_unmatched=True, hot=hot, as_of_load=len(loads) > 1,
-                                 prune_versions=len(loads) == 1)
-        # used by the fact write, the unmatched report and the running totals;
+        bound = facts.bind_lines(lines, facts.header_spans(raw_headers), versions[CUSTOMERS.name], versions[PRODUCTS.name],
+                                 keep_unmatched=True, hot=facts.hot_inputs(raw_lines, raw_headers),
+                                 as_of_load=len(loads) > 1, prune_versions=len(loads) == 1)
+        # used by the fact write, the unmatched lines and the running totals;
         # a lost block is recomputed from its lineage
         bound = bound.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            self.store_fact(bound.where(F.col("reason").isNull()), loads)
-            if stop_after == "fact_sales":
-                raise LoadStopped(f"stopped after writing fact_sales for {target}")
-            # lines the fact could not take, kept per load for inspection
-            missed = bound.where(F.col("reason").isNotNull()).select(
-                "order_id", "product_id", "quantity", "unit_price", "reason", "load_date")
-            self._replace(missed, self.unmatched_path, loads, [])
-            if self.daily_revenue:
-                self._advance_daily_revenue(bound.where(F.col("reason").isNull()), base, target)
-            counts["fact_sales"] = bound.where(F.col("reason").isNull()).count()
-            counts["unmatched_lines"] = bound.where(F.col("reason").isNotNull()).count()
+            counts |= self._store_lines(bound, bound.where(F.col("reason").isNotNull()), step, before, stop_after)
         finally:
             bound.unpersist()
-        # last: one marker for the step, named by its target and listing every load it applied
-        write_marker(self.spark, f"{self.loads_path}/{target}", "\n".join(sorted(set(loads) | {target})))
+        self._finish(steps)
+        log.info("loaded %s: %s", target, counts)
         return counts
 
-    def revenue_path(self, load: str) -> str:
-        return f"{self.root}/daily_revenue/snapshot={load}"
-
-    def daily_revenue_totals(self, load: str) -> DataFrame:
-        return self.spark.read.parquet(self.revenue_path(load))
-
-    def _advance_daily_revenue(self, matched: DataFrame, base: str | None, target: str) -> None:
-        """Running totals per (order day, tier): the totals after ``base`` plus this step's rows.
-
-        The totals table has one row per day and tier, so rewriting it per
-        load stays cheap however large the fact grows; each load writes a new
-        version and never overwrites the one it reads.
+    def _store_lines(self, bound: DataFrame, waiting: DataFrame, step: Step, before: list[Step],
+                     stop_after: str | None = None) -> dict[str, int]:
+        """Write the fact rows of ``bound``, the ``waiting`` lines, and the totals after both."""
+        matched = bound.where(F.col("reason").isNull())
+        more = ["was_unmatched"] if "was_unmatched" in bound.columns else []
+        self._write(matched.select(*FACT_COLUMNS, *more).hint("rebalance", "load_date", "order_year"), "fact_sales", step,
+                    "load_date", "order_year")
+        if stop_after == "fact_sales":
+            raise LoadStopped(f"stopped after writing fact_sales for {step.target}")
+        self._write(waiting.select(*UNMATCHED_SCHEMA.names), "unmatched_lines", step)
+        if self.daily_revenue:
+            totals = (matched.groupBy(day_text("order_date").alias("order_day"), label("membership_tier").alias("tier"))
+                             .agg(revenue_sum().alias("revenue"), F.count(F.lit(1)).alias("lines")))
+            if before:
+                totals = (totals.unionByName(self._totals(before)).groupBy("order_day", "tier")
+                                .agg(F.sum("revenue").cast(REVENUE).alias("revenue"), F.sum("lines").alias("lines")))
+            self._write(totals.coalesce(1), "daily_revenue", step)
+        return {"fact_sales": matched.count(), "unmatched_lines": waiting.count()}
+
+    def recover(self) -> dict[str, int]:
+        """Try the waiting lines again, with headers and dimensions as they stand; those that can be bound move to the fact.
+
+        A recovered line keeps its own load_date.  Both moves count at once, when
+        the step is listed; a second run finds only lines that still lack something.
         """
-        from strata.functions.money import revenue_sum
-        from strata.functions.text import label
-        from strata.functions.time import day_text
-        inc = (matched.groupBy(day_text("order_date").alias("order_day"), label("membership_tier").alias("tier"))
-                      .agg(revenue_sum().alias("revenue"), F.count(F.lit(1)).alias("lines")))
-        if base is not None and path_exists(self.spark, self.revenue_path(base)):
-            inc = inc.unionByName(self.daily_revenue_totals(base))
-        totals = inc.groupBy("order_day", "tier").agg(F.sum("revenue").cast("decimal(38,2)").alias("revenue"),
-                                                      F.sum("lines").cast("bigint").alias("lines"))
-        totals.coalesce(1).write.mode("overwrite").parquet(self.revenue_path(target))
+        steps = self.steps()
+        load = steps[-1].target
+        waiting = self._unmatched(steps)
+        lines = waiting.select(*LINE_COLUMNS, F.lit(load).alias("load_date"), F.col("load_date").alias("own_load"),
+                               F.col("reason").alias("was_unmatched"))
+        headers = (self.staged["staged_orders"].where(F.col("load_date") <= load)
+                       .join(waiting.select("order_id").distinct(), "order_id", "left_semi"))
+        tried = facts.bind_lines(lines, facts.header_spans(headers), self._versions(CUSTOMERS, steps), self._versions(PRODUCTS, steps),
+                                 keep_unmatched=True, as_of_load=False, prune_versions=True, carry=("own_load", "was_unmatched"))
+        tried = tried.withColumn("load_date", F.col("own_load")).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            if tried.where(F.col("reason").isNull()).isEmpty():
+                return {"fact_sales": 0, "unmatched_lines": tried.count()}
+            step = Step(f"{load}~recovered-{uuid.uuid4().hex[:8]}", ())
+            still = tried.where(F.col("reason").isNotNull()).withColumn("reason", F.col("was_unmatched"))
+            counts = self._store_lines(tried, still, step, steps)
+        finally:
+            tried.unpersist()
+        self._finish([*steps, step])
+        log.info("recovered lines at %s: %s", load, counts)
+        return counts
+
+    def recovered(self) -> DataFrame:
+        """Fact rows that came from waiting lines, with the reason for which their own load dropped them."""
+        rows = self._read("fact_sales", _with(FACT_SCHEMA, "was_unmatched"), [s for s in self.steps() if not s.loads])
+        return rows.select(*FACT_COLUMNS, F.col("was_unmatched").alias("reason"))
+
+    def withdraw(self, load: str) -> None:
+        """Take the batch ``load`` back: redo all loads since without it, and keep it out of later ones."""
+        if load in self.withdrawn():
+            return
+        write_marker(self.spark, f"{self.root}/_withdrawn/{load}")
+        self.__post_init__()
+        done, base = self.completed_loads(), self.last_snapshot(before=load)
+        if load in done:
+            last = [d for d in done if d != load][-1]
+            if last == base:
+                self._finish(self.steps(base))
+            else:
+                self.advance(last, base)
 
     def publish(self, prefix: str = "") -> list[str]:
-        """Name the newest dimensions and the fact in the catalog, for SQL users.
+        """Name both dimensions and the fact in the catalog, for SQL users.
 
-        The views look up the completed loads whenever they are read, so a
+        The views look up the steps that count whenever they are read, so a
         later load shows without publishing again and a running one doesn't.
         """
-        done = f"SELECT value FROM text.`{self.loads_path}`"
-        newest = f"snapshot = (SELECT max(value) FROM text.`{self.loads_path}`)"
-        wanted = {spec.name: (spec.columns, newest) for spec in (CUSTOMERS, PRODUCTS)}
-        wanted["fact_sales"] = (FACT_COLUMNS, f"CAST(load_date AS STRING) IN ({done})")
-        types = {f.name: f.dataType.simpleString() for schema in (dimension_schema(CUSTOMERS), dimension_schema(PRODUCTS),
-                                                                  FACT_SCHEMA) for f in schema}
-        for name, (columns, rows) in wanted.items():
+        live = f"SELECT split(value, '\\t')[0] FROM text.`{self.root}/_live`"
+        newest = f"SELECT max_by(split(value, '\\t')[0], value) FROM text.`{self.root}/_live` WHERE value NOT LIKE '%~recovered-%'"
+        versions = f"state = 'closed' AND step IN ({live}) OR state = 'open' AND step = ({newest})"
+        wanted = {spec.name: (dimension_schema(spec), versions) for spec in (CUSTOMERS, PRODUCTS)}
+        wanted["fact_sales"] = (FACT_SCHEMA, f"step IN ({live})")
+        for name, (schema, rows) in wanted.items():
             self.spark.sql(f"CREATE OR REPLACE VIEW {prefix}{name} AS SELECT "
-                           + ", ".join(f"CAST({c} AS {types[c]}) AS {c}" for c in columns)
+                           + ", ".join(f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in schema)
                            + f" FROM parquet.`{self.root}/{name}` WHERE {rows}")
         return [prefix + name for name in wanted]
 

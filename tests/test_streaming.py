@@ -43,7 +43,5 @@ def test_restarted_streams_equal_batch(spark, sf):
     assert _rows(wh.fact()) == _rows(common.bound_lines(spark, sf).select(*FACT_COLUMNS))
     assert _rows(streams.latest_dimension(spark, dim_root, CUSTOMERS)) == \
         _rows(common.dimension(spark, sf, CUSTOMERS))
-    from strata.session import list_subdirs
-    last = sorted(list_subdirs(spark, f"{wh_root}/daily_revenue"))[-1].split("=", 1)[1]
-    totals = wh.daily_revenue_totals(last)
+    totals = wh.daily_revenue_totals()
     assert totals.agg(F.sum("lines")).first()[0] == common.bound_lines(spark, sf).count()

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
+from strata.operators import scd2
 from strata.plans import common, dimensions, sales
 from strata.plans.jobs import open_warehouse
-from strata.plans.warehouse import LoadStopped
-from strata.specs import CUSTOMERS, FACT_COLUMNS, PRODUCTS
+from strata.plans.warehouse import LoadStopped, Warehouse
+from strata.specs import CUSTOMERS, FACT_COLUMNS, FACT_SCHEMA, PRODUCTS
 
 
 def _rows(df):
@@ -91,10 +93,122 @@ def test_backfill_goes_on_from_its_last_finished_step(spark, sf):
 
 def test_queries_store_their_tables_side_by_side(spark, sf):
     root, day = tempfile.mkdtemp(prefix="strata-wh-"), common.load_dates(spark, sf)[1]
-    wh = open_warehouse(spark, sf, root)
     history = dimensions.scd2_merge_customers(spark, sf, day, root)
-    assert _rows(wh.dimension(CUSTOMERS, max(r.load_date for r in history.collect()))) == _rows(history)
     first = _rows(sales.fact_sales_initial(spark, sf, root))
     later = _rows(sales.fact_sales_incremental(spark, sf, day, root))
     assert _rows(sales.fact_sales_incremental(spark, sf, day, root)) == later
-    assert _rows(wh.fact()) == sorted(first + later, key=repr)
+    stored = spark.read.schema(FACT_SCHEMA).parquet(f"{root}/fact_sales").select(*FACT_COLUMNS)
+    assert _rows(stored) == sorted(first + later, key=repr)
+    assert _rows(history) == _rows(common.dimension(spark, sf, CUSTOMERS, day))
+
+
+# ---- a small shop, made up for these tests ------------------------------------
+
+DAYS = ["2024-01-01", "2024-01-02", "2024-01-03", "2024-01-04"]
+
+
+def _shop(spark, customers=(), orders=(), lines=()):
+    """Staged tables: one product; customers (id, tier, written, load), orders (id, customer, date, load), lines (order, quantity, load)."""
+    def times(df, *names):
+        return df.withColumns({n: F.col(n).cast("timestamp_ntz") for n in names})
+
+    people = spark.createDataFrame([(1, "gold", "2023-01-01", DAYS[0]), *customers], "customer_id long, membership_tier string, last_updated string, load_date string")
+    blank = F.lit(None).cast("string")
+    return {
+        "staged_customers": times(people, "last_updated").select("customer_id", *[blank.alias(c) for c in ("first_name", "last_name", "email", "address")],
+                                                                 "membership_tier", "last_updated", "load_date"),
+        "staged_products": times(spark.createDataFrame([(7, "Cup", "Home", "2023-01-01", DAYS[0])],
+                                                       "product_id long, product_name string, category string, last_updated string, load_date string"), "last_updated")
+                           .select("product_id", "product_name", "category", F.lit(5).cast("decimal(10,2)").alias("price"), "last_updated", "load_date"),
+        "staged_orders": times(spark.createDataFrame(list(orders), "order_id long, customer_id long, order_date string, load_date string"), "order_date")
+                         .select("order_id", "customer_id", "order_date", F.lit(10).cast("decimal(10,2)").alias("total_amount"), "load_date"),
+        "staged_order_details": spark.createDataFrame(list(lines), "order_id long, quantity int, load_date string")
+                                .select("order_id", F.lit(7).cast("long").alias("product_id"), "quantity", F.lit(5).cast("decimal(10,2)").alias("unit_price"), "load_date"),
+    }
+
+
+LINES = [(1, 1, DAYS[0]), (2, 2, DAYS[1]), (3, 3, DAYS[2])]
+ORDERS = [(1, 1, "2023-05-01", DAYS[0]), (3, 1, "2024-01-03", DAYS[2])]
+
+
+def _placed(wh):
+    """Where each line is: its order's year in the fact, or the reason why it waits."""
+    found = [(r.order_id, r.order_year) for r in wh.fact().collect()]
+    return sorted(found + [(r.order_id, r.reason) for r in wh.unmatched().collect()])
+
+
+def test_late_files_leave_each_line_in_one_place(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path), _shop(spark, orders=ORDERS, lines=LINES), daily_revenue=True)
+    wh.initial_load(DAYS[0])
+    wh.daily_load(DAYS[1])
+    wh.daily_load(DAYS[2])
+    assert _placed(wh) == [(1, "2023"), (2, "no_header"), (3, "2024")]
+    # the header of order 2 comes late, and that of order 3 is corrected to another year
+    late = [*ORDERS[:1], (2, 1, "2024-01-02", DAYS[1]), (3, 1, "2023-12-31", DAYS[2])]
+    wh.staged = _shop(spark, orders=late, lines=LINES)
+    wh.advance(DAYS[2], wh.last_snapshot(before=DAYS[1]))
+    assert _placed(wh) == [(1, "2023"), (2, "2024"), (3, "2023")]
+    assert sorted(map(tuple, wh.daily_revenue_totals().select("order_day", "lines").collect())) == [
+        ("2023-05-01", 1), ("2023-12-31", 1), ("2024-01-02", 1)]
+
+
+def test_dropped_lines_move_to_the_fact_once(spark, tmp_path, monkeypatch):
+    orders = [*ORDERS, (2, 9, "2024-01-02", DAYS[2]), (4, 1, "2024-01-02", DAYS[3])]
+    people = [(9, "basic", "2023-06-01", DAYS[3])]
+    wh = Warehouse(spark, str(tmp_path), _shop(spark, people, orders, [*LINES, (4, 4, DAYS[1]), (5, 5, DAYS[1])]), daily_revenue=True)
+    for day in DAYS:
+        wh.daily_load(day)
+    waiting = [(2, "no_header"), (4, "no_header"), (5, "no_header")]
+    assert [x for x in _placed(wh) if x in waiting] == waiting
+    before = _placed(wh)
+    # a stop between the write to the fact and that of the waiting lines
+    write = Warehouse._write
+    monkeypatch.setattr(Warehouse, "_write", lambda self, rows, table, *a: 1 / 0 if table == "unmatched_lines" else write(self, rows, table, *a))
+    with pytest.raises(ZeroDivisionError):
+        wh.recover()
+    monkeypatch.undo()
+    assert _placed(wh) == before
+    assert wh.recover() == {"fact_sales": 2, "unmatched_lines": 1}
+    assert _placed(wh) == [(1, "2023"), (2, "2024"), (3, "2024"), (4, "2024"), (5, "no_header")]
+    assert sorted((r.order_id, r.load_date, r.reason) for r in wh.recovered().collect()) == [(2, DAYS[1], "no_header"), (4, DAYS[1], "no_header")]
+    assert wh.recover()["fact_sales"] == 0 and len(_placed(wh)) == 5
+    assert wh.daily_revenue_totals().agg(F.sum("lines"), F.sum("revenue")).first() == (4, 50)
+
+
+def test_closed_versions_are_stored_once_and_past_loads_can_be_read(spark, tmp_path):
+    people = [(1, "basic", "2024-01-01 12:00:00", DAYS[1]), (2, "gold", "2023-01-01", DAYS[0]), (1, "gold", "2024-01-02 12:00:00", DAYS[2])]
+    tables = _shop(spark, people, ORDERS, LINES)
+    wh = Warehouse(spark, str(tmp_path), tables)
+    for i, day in enumerate(DAYS[:3]):
+        wh.daily_load(day)
+        newest = wh.steps()[-1].name
+        written = spark.read.parquet(f"{tmp_path}/dim_customers/step={newest}")
+        assert sorted(r.state for r in written.collect()) == ["closed"] * (i > 0) + ["open"] * 2
+    for day in DAYS[:3]:
+        want = scd2.build_history(tables["staged_customers"], CUSTOMERS, day).select(*CUSTOMERS.columns)
+        assert _rows(wh.dimension(CUSTOMERS, day)) == _rows(want)
+
+
+def test_a_withdrawn_batch_never_counts(spark, tmp_path):
+    people = [(1, "basic", "2024-01-01 12:00:00", DAYS[1])]
+    tables = _shop(spark, people, [*ORDERS, (2, 1, "2024-01-02", DAYS[1])], [*LINES, (1, 1, DAYS[1])])
+    wh = Warehouse(spark, str(tmp_path), tables)
+    wh.backfill(DAYS[2])
+    for _ in range(2):
+        wh.withdraw(DAYS[1])
+        assert _placed(wh) == [(1, "2023"), (3, "2024")]
+        assert [r.membership_tier for r in wh.dimension(CUSTOMERS).collect()] == ["gold"]
+    again = Warehouse(spark, str(tmp_path), tables)
+    again.daily_load(DAYS[3])
+    assert _placed(again) == [(1, "2023"), (3, "2024")]
+
+
+def test_analyses_of_a_stored_warehouse_equal_those_of_staging(spark, sf):
+    wh = open_warehouse(spark, sf, tempfile.mkdtemp(prefix="strata-wh-"))
+    wh.backfill(common.load_dates(spark, sf)[-1])
+    for query in (sales.sales_by_tier_at_sale, sales.sales_by_tier_current, sales.sales_by_price_version, sales.top_products_by_revenue,
+                  sales.customer_lifetime_summary, sales.price_change_units_effect, sales.customer_version_at_order,
+                  sales.line_price_vs_list, dimensions.tier_changes):
+        assert _rows(query(spark, wh)) == _rows(query(spark, sf)), query.__name__
+    plan = sales.sales_by_tier_at_sale(spark, wh)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Window" not in plan and "staged" not in plan
