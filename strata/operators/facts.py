@@ -25,10 +25,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions.time import as_millis, year_text
+from strata.operators.asof import last_version
 from strata.operators.skew import DEFAULT_ROWS_PER_SPLIT, SALT, hot_keys, split_hot_keys
 from strata.specs import FACT_COLUMNS
 
 START_OF_TIME = -(1 << 62)
+MANY_VERSIONS = 64
 REASONS = ("no_header", "no_customer", "customer_not_yet_valid", "no_product", "product_not_yet_valid")
 
 
@@ -112,8 +114,44 @@ def with_time_before(versions: DataFrame, prefix: str) -> DataFrame:
     return versions.unionByName(before, allowMissingColumns=True)
 
 
-def join_versions(x: DataFrame, versions: DataFrame, prefix: str, key: str, how: str,
-                   rows_per_split: int | None, hot: DataFrame | None, as_of_load: bool) -> DataFrame:
+def long_histories(dim: DataFrame, key: str, versions: int = MANY_VERSIONS) -> DataFrame | None:
+    """The keys of a stored dimension that have more than ``versions`` versions, or None if there are none."""
+    found = dim.groupBy(key).count().where(F.col("count") > versions).select(key)
+    return None if found.isEmpty() else found
+
+
+def _join_long(x: DataFrame, versions: DataFrame, prefix: str, key: str, how: str, as_of_load: bool) -> DataFrame:
+    """As ``join_versions``, for keys with so many versions that no line should meet them all."""
+    p, when = prefix, F.coalesce(F.col("order_date"), F.lit(START_OF_TIME))
+    keys = (F.col(key), F.col(f"{p}key"))
+    found = last_version(x, versions, keys, (when, F.col(f"{p}eff")), f"{p}found")
+    pick = F.col(f"{p}found")
+    if as_of_load:
+        # versions of a key start and land in the same order, so the earlier of both answers was valid and known
+        found = last_version(found, versions.select(f"{p}eff", *[c for c in versions.columns if c != f"{p}eff"]), keys,
+                             (F.col("load_date"), F.col(f"{p}vload")), f"{p}known")
+        known = F.col(f"{p}known")
+        known = F.when(known.isNotNull(), F.struct(*[known[c].alias(c) for c in versions.columns]))
+        pick = F.when(pick[f"{p}eff"] <= known[f"{p}eff"], pick).when(pick.isNotNull(), known)
+    rows = found.withColumn(f"{p}found", pick).drop(f"{p}known")
+    pick, load = F.col(f"{p}found"), F.col("load_date")
+    valid = when < pick[f"{p}exp"]
+    if as_of_load:
+        valid = valid | F.coalesce(pick[f"{p}next"] > load, F.lit(False))
+    rows = rows.withColumn(f"{p}found", F.when(valid, pick))
+    rows = rows.select(*x.columns, *[F.col(f"{p}found")[c].alias(c) for c in versions.columns])
+    return rows if how == "left" else rows.where(F.col(f"{p}key").isNotNull())
+
+
+def join_versions(x: DataFrame, versions: DataFrame, prefix: str, key: str, how: str, rows_per_split: int | None,
+                  hot: DataFrame | None, as_of_load: bool, long: DataFrame | None = None) -> DataFrame:
+    """Add the version that was valid for each row; ``long`` names the keys with long histories, if there are any."""
+    if long is not None:
+        names = long.toDF("_long")
+        parts = [(x.join(names, F.col(key) == F.col("_long"), kind), versions.join(names, F.col(f"{prefix}key") == F.col("_long"), kind))
+                 for kind in ("left_semi", "left_anti")]
+        return _join_long(*parts[0], prefix, key, how, as_of_load).unionByName(
+            join_versions(*parts[1], prefix, key, how, rows_per_split, hot, as_of_load))
     big, small = split_hot_keys(x, versions, [key], [f"{prefix}key"], rows_per_split, hot=hot)
     small = small.withColumnRenamed(SALT, "_vsalt")
     load = F.col("load_date") if as_of_load else None
@@ -141,7 +179,8 @@ def bind_lines(lines: DataFrame, spans: DataFrame, customers: DataFrame, product
                keep_unmatched: bool = False,
                rows_per_split: int | None = DEFAULT_ROWS_PER_SPLIT,
                as_of_load: bool = True, hot: dict[str, DataFrame] | None = None,
-               prune_versions: bool = False, carry: Sequence[str] = ()) -> DataFrame:
+               prune_versions: bool = False, carry: Sequence[str] = (),
+               long: dict[str, DataFrame | None] | None = None) -> DataFrame:
     """Bind deduplicated lines to headers and dimension versions.
 
     ``customers`` / ``products``: dimension frames (snapshot or history).
@@ -156,8 +195,11 @@ def bind_lines(lines: DataFrame, spans: DataFrame, customers: DataFrame, product
     which Spark broadcasts when they are few) - worth it when a small day of
     lines meets a large dimension.  ``as_of_load=False``
     looks versions up in the dimensions exactly as given (e.g. only today's
-    active versions) instead of as they stood after each line's load.
+    active versions) instead of as they stood after each line's load.  ``long``
+    holds the customers and products with long histories (see ``long_histories``),
+    whose lines don't meet every version.
     """
+    long = long or {}
     how = "left" if keep_unmatched else "inner"
     cv = version_lookup(customers, "customer_id", "c_", {"membership_tier": "membership_tier"})
     pv = version_lookup(products, "product_id", "p_", {"product_name": "product_name", "category": "category",
@@ -189,8 +231,8 @@ def bind_lines(lines: DataFrame, spans: DataFrame, customers: DataFrame, product
     if keep_unmatched:
         cv, pv = with_time_before(cv, "c_"), with_time_before(pv, "p_")
 
-    x = join_versions(x, cv, "c_", "customer_id", how, rows_per_split, hot_c, as_of_load)
-    x = join_versions(x, pv, "p_", "product_id", how, rows_per_split, hot_p, as_of_load)
+    x = join_versions(x, cv, "c_", "customer_id", how, rows_per_split, hot_c, as_of_load, long.get("customer_id"))
+    x = join_versions(x, pv, "p_", "product_id", how, rows_per_split, hot_p, as_of_load, long.get("product_id"))
 
     out = [F.col("order_id"), F.col("c_sk").alias("customer_surrogate_key"),
            F.col("p_sk").alias("product_surrogate_key"), F.col("order_date"), F.col("quantity"),

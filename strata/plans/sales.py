@@ -356,3 +356,18 @@ def approx_top_products_by_units(spark: SparkSession, source: Source, share: flo
     return (per.join(tot, F.col("order_year") == F.col("_y"))
                .where(F.col("units") >= F.col("_u") * F.lit(share))
                .select("order_year", "product_id", F.col("units").cast("double").alias("units_estimate")))
+
+
+def sales_report(spark: SparkSession, prefix: str = "") -> DataFrame:
+    """Revenue, units and lines per order year by tier at sale, tier now and category at sale.
+
+    Reads the published tables ``dim_customers``, ``dim_products`` and ``fact_sales`` by name, in one pass over the fact.
+    """
+    customers, products, fact = (spark.table(prefix + name) for name in (CUSTOMERS.name, PRODUCTS.name, "fact_sales"))
+    tiers = customers.select(F.col("surrogate_key").alias("customer_surrogate_key"), "customer_id", _tier().alias("at_sale"))
+    kinds = products.select(F.col("surrogate_key").alias("product_surrogate_key"), label("category").alias("kind"))
+    rows = with_tier_now(fact.join(tiers, "customer_surrogate_key").join(kinds, "product_surrogate_key"), customers)
+    reports = F.array(*[F.struct(F.lit(name).alias("report"), F.col(column).alias("label")) for name, column in
+                        (("tier_at_sale", "at_sale"), ("tier_now", "tier_now"), ("category_at_sale", "kind"))])
+    return (rows.select("order_year", "quantity", "unit_price", F.inline(reports)).groupBy("report", "order_year", "label")
+                .agg(revenue_sum().alias("revenue"), units_sum().alias("units"), F.count(F.lit(1)).alias("lines")))

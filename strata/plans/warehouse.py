@@ -231,7 +231,8 @@ class Warehouse:
             lines = lines.where(F.col("load_date") > base)
         bound = facts.bind_lines(lines, facts.header_spans(raw_headers), versions[CUSTOMERS.name], versions[PRODUCTS.name],
                                  keep_unmatched=True, hot=facts.hot_inputs(raw_lines, raw_headers),
-                                 as_of_load=len(loads) > 1, prune_versions=len(loads) == 1)
+                                 as_of_load=len(loads) > 1, prune_versions=len(loads) == 1,
+                                 long={spec.key: facts.long_histories(versions[spec.name], spec.key) for spec in (CUSTOMERS, PRODUCTS)})
         # used by the fact write, the unmatched lines and the running totals;
         # a lost block is recomputed from its lineage
         bound = bound.persist(StorageLevel.MEMORY_AND_DISK)

@@ -86,6 +86,8 @@ CASES = {
     "unmatched_lines_by_reason": (quality.unmatched_lines_by_reason, reference_sql.UNMATCHED_LINES_BY_REASON_SQL),
     "sales_flat": (sales.export_sales_flat, reference_sql.SALES_FLAT_SQL),
     "published_tables": (jobs.publish_warehouse_tables, reference_sql.PUBLISHED_TABLES_SQL),
+    "recovered_lines": (jobs.recover_unmatched_lines, reference_sql.RECOVERED_LINES_SQL),
+    "withdrawn_load": (jobs.withdraw_load, reference_sql.WITHDRAWN_LOAD_SQL),
     "dimension_growth": (dimensions.dimension_growth, reference_sql.DIMENSION_GROWTH_SQL),
 }
 

@@ -6,8 +6,9 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from strata.plans import common, pipeline
-from strata.specs import CUSTOMERS, FACT_COLUMNS, FIRST_LOAD
+from strata.plans import common, pipeline, sales
+from strata.plans.warehouse import Warehouse
+from strata.specs import CUSTOMERS, FACT_COLUMNS, FIRST_LOAD, PRODUCTS
 
 
 def _sources(spark, folder, load):
@@ -39,7 +40,6 @@ def test_initial_then_daily_runs(spark, sf):
     landed = pipeline.landed_staging(spark, staging)["staged_order_details"]
     assert set(r[0] for r in landed.select("load_date").distinct().collect()) == {FIRST_LOAD, day}
     # a rerun of the same day leaves the same fact
-    from strata.plans.warehouse import Warehouse
     before = sorted(map(tuple, Warehouse(spark, wh, {}).fact().select(*FACT_COLUMNS).collect()), key=repr)
     pipeline.run_daily(spark, _sources(spark, sf, day), staging, wh, day, prefix="p1_")
     after = sorted(map(tuple, Warehouse(spark, wh, {}).fact().select(*FACT_COLUMNS).collect()), key=repr)
@@ -70,3 +70,19 @@ def test_changed_and_late_orders_are_imported(spark, tmp_path):
         assert sorted((r.order_id, int(r.total_amount)) for r in landed["staged_orders"].collect()) == [(3, 20), (5, 30)]
         assert sorted((r.order_id, r.quantity) for r in landed["staged_order_details"].collect()) == [(3, 1), (5, 2)]
         assert counts["fact_sales"] == 2
+
+
+def test_tables_can_be_queried_by_name_after_an_import(spark, sf, tmp_path):
+    staging, wh, days = str(tmp_path / "staging"), str(tmp_path / "warehouse"), common.load_dates(spark, sf)
+    pipeline.run_initial(spark, _sources(spark, sf, FIRST_LOAD), staging, wh)
+    assert spark.table("dim_customers").count() == common.dimension(spark, sf, CUSTOMERS, FIRST_LOAD).count()
+    pipeline.run_daily(spark, _sources(spark, sf, days[20]), staging, wh, days[20])
+    stored = Warehouse(spark, wh, pipeline.landed_staging(spark, staging))
+    for name, want in (("dim_customers", stored.dimension(CUSTOMERS)), ("dim_products", stored.dimension(PRODUCTS)), ("fact_sales", stored.fact())):
+        assert sorted(map(tuple, spark.table(name).collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
+    assert {r.load_date for r in spark.sql("SELECT DISTINCT load_date FROM fact_sales").collect()} == {FIRST_LOAD, days[20]}
+    report = sales.sales_report(spark)
+    got = {(r.order_year, r.label): (r.revenue, r.units, r["lines"]) for r in report.where("report = 'tier_now'").collect()}
+    want = {(r.order_year, r.tier): (r.revenue, r.units, r["lines"]) for r in sales.sales_by_tier_current(spark, stored).collect()}
+    assert got == want
+    assert report.groupBy("order_year").pivot("report").sum("lines").where("tier_now != tier_at_sale OR tier_now != category_at_sale").isEmpty()
