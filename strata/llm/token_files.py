@@ -20,7 +20,8 @@ from functools import lru_cache
 from string import punctuation
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -28,8 +29,9 @@ from tokenizers import Tokenizer
 
 from strata.llm.byte_bpe import PATTERN
 
-REMEMBERED = 600_000
-TEXTS = 200
+REMEMBERED = 20_000_000  # characters of words whose ids a task keeps
+LONG_WORD = 100
+PORTION = 8 << 20
 FILE_OPTIONS = {"compression": "zstd", "parquet.block.size": 64 << 20, "parquet.page.size": 1 << 20,
                 "parquet.enable.dictionary": "true", "parquet.dictionary.page.size": 1 << 20}
 
@@ -38,6 +40,7 @@ _PIECE = regex.compile(PATTERN)
 # Byte-level vocabularies write a byte as the visible character with its number, all others as characters from 256 on.
 _VISIBLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
 _LETTERS = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in _VISIBLE)}
+_BLANK = chr(_LETTERS[32])
 
 
 class WordIds(dict):
@@ -47,6 +50,9 @@ class WordIds(dict):
     that begins with a visible character has the same ids in every text, since
     no piece reaches over a blank that follows a word.  Texts with other words
     (blanks in a row, a blank before a line end) are encoded whole.
+
+    The words of many texts are told apart at once, so that each distinct word is
+    looked up once, and the ids of all texts are gathered in one go.
     """
 
     def __init__(self, definition: str) -> None:
@@ -55,37 +61,72 @@ class WordIds(dict):
         self.tokenizer.encode_special_tokens = True
         self.model = self.tokenizer.model
         self.pieces: dict[str, bytes] = {}
+        self.characters = 0
 
     def __missing__(self, word: str) -> bytes:
         if not word or word[0].isspace():
-            raise KeyError(word)
+            return b""
         letters = word.rstrip(punctuation)
-        pieces = (" " + letters, word[len(letters):]) if letters.isalpha() else _PIECE.findall(" " + word)
-        self[word] = ids = b"".join([self.pieces.get(p) or self.learn(p) for p in pieces if p])
+        if not letters.isalpha():
+            ids = b"".join([self.pieces.get(p) or self.learn(p) for p in _PIECE.findall(" " + word)])
+        elif len(letters) == len(word):
+            ids = self.ids(" " + word)
+        else:
+            end = word[len(letters):]
+            ids = self[letters] + (self.pieces.get(end) or b"".join(map(self.learn, _PIECE.findall(end))))
+        if len(word) <= LONG_WORD:
+            self[word] = ids
+            self.characters += len(word)
         return ids
 
+    def ids(self, piece: str) -> bytes:
+        written = piece.replace(" ", _BLANK) if piece.isascii() and piece.isprintable() else piece.encode().decode("latin-1").translate(_LETTERS)
+        return array("i", [t.id for t in self.model.tokenize(written)]).tobytes()
+
     def learn(self, piece: str) -> bytes:
-        plain = piece.isascii() and piece.isprintable()
-        written = piece.replace(" ", chr(_LETTERS[32])) if plain else piece.encode().decode("latin-1").translate(_LETTERS)
-        self.pieces[piece] = ids = array("i", [t.id for t in self.model.tokenize(written)]).tobytes()
+        ids = self.ids(piece)
+        if len(piece) <= LONG_WORD:
+            self.pieces[piece] = ids
+            self.characters += len(piece)
         return ids
 
     def whole(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, "<i4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as 32-bit integers."""
-        for known in (self, self.pieces):
-            if len(known) > REMEMBERED:
-                known.clear()
-        split = [text.split(" ") for text in texts]
-        found = []
-        for text, first, (_, *rest) in zip(texts, self.whole([first for first, *_ in split]), split):
-            try:
-                found.append(first + b"".join(map(self.__getitem__, rest)))
-            except KeyError:
-                found += self.whole([text])
-        return found
+    def encode(self, texts: pa.Array, end: bytes = b"") -> pa.Array:
+        """The ids of each text, then ``end``, as lists of 32-bit integers."""
+        if self.characters > REMEMBERED:
+            self.clear()
+            self.pieces.clear()
+            self.characters = 0
+        split = pc.split_pattern(texts, " ")
+        bounds, words = split.offsets.to_numpy(), split.flatten().dictionary_encode()
+        starts, codes, known = bounds[:-1], words.indices.to_numpy().copy(), words.dictionary.to_numpy(zero_copy_only=False).tolist()
+        # the first word of a text has no blank before it; where another word is odd, the whole text stands for its first word
+        odd = np.array([not w or w[0].isspace() for w in known])[codes]
+        odd[starts] = False
+        odd_texts = np.logical_or.reduceat(odd, starts)
+        firsts = [known[c] for c in codes[starts]]
+        for i in np.flatnonzero(odd_texts):
+            firsts[i] = texts[int(i)].as_py()
+        found = [*map(self.__getitem__, known), *self.whole(firsts), b"", end]
+        codes[np.repeat(odd_texts, np.diff(bounds))] = len(found) - 2
+        codes[starts] = len(known) + np.arange(len(starts))
+        codes = np.insert(codes, bounds[1:], len(found) - 1)
+
+        sizes = np.fromiter(map(len, found), "int32", len(found)) // 4
+        counts, places = sizes[codes], (np.cumsum(sizes, dtype="int32") - sizes)[codes]
+        ends = np.cumsum(counts, dtype="int32")
+        ids = np.frombuffer(b"".join(found), "<i4")[np.repeat(places - ends + counts, counts) + np.arange(ends[-1], dtype="int32")]
+        offsets = np.concatenate([[0], ends[bounds[1:] + np.arange(len(starts))]])
+        return pa.ListArray.from_arrays(pa.array(offsets, "int32"), pa.array(ids, "int32"))
+
+
+def portions(texts: pa.Array) -> Iterator[pa.Array]:
+    """``texts`` in runs of about ``PORTION`` bytes, so that memory doesn't depend on how long they are."""
+    number = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False)) // PORTION
+    cuts = [0, *(np.flatnonzero(np.diff(number)) + 1), len(texts)]
+    return (texts.slice(a, b - a) for a, b in zip(cuts, cuts[1:]) if b > a)
 
 
 @lru_cache(maxsize=1)
@@ -103,12 +144,11 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int | None
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
     end = b"" if end_id is None else np.array([end_id], "<i4").tobytes()
 
-    @F.pandas_udf("array<int>")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("array<int>")
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         words = _word_ids(shared.value)
         for texts in batches:
-            for at in range(0, len(texts), TEXTS):
-                yield pd.Series([np.frombuffer(ids + end, "<i4") for ids in words.encode(texts.iloc[at: at + TEXTS].tolist())])
+            yield pa.concat_arrays([words.encode(part, end) for part in portions(texts)])
 
     meta = [F.struct(*metadata).alias("meta")] if metadata else []
     (docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"), *meta)
@@ -129,9 +169,10 @@ def positions(spark: SparkSession, path: str) -> DataFrame:
 
     A running sum within each file is shifted by the total of the files before it.
     """
-    @F.pandas_udf("long")
-    def crc32(rows: pd.Series) -> pd.Series:
-        return pd.Series([zlib.crc32(np.asarray(r, "<i4").tobytes()) for r in rows], dtype="int64")
+    @F.arrow_udf("long")
+    def crc32(rows: pa.Array) -> pa.Array:
+        ids, ends = memoryview(rows.values.to_numpy()).cast("B"), (rows.offsets.to_numpy() * 4).tolist()
+        return pa.array([zlib.crc32(ids[a:b]) for a, b in zip(ends, ends[1:])], "int64")
 
     files = spark.read.parquet(path)
     rows = files.select("id", "n_tokens", "file", F.col("_metadata.row_index").alias("row"), crc32("tokens").alias("ids_crc32"))
