@@ -29,9 +29,9 @@ from tokenizers import Tokenizer
 
 from strata.llm.byte_bpe import PATTERN
 
-REMEMBERED = 20_000_000  # characters of words whose ids a task keeps
+REMEMBERED = 8_000_000  # characters of words whose ids a task keeps
 LONG_WORD = 100
-PORTION = 8 << 20
+PORTION = 2 << 20
 FILE_OPTIONS = {"compression": "zstd", "parquet.block.size": 64 << 20, "parquet.page.size": 1 << 20,
                 "parquet.enable.dictionary": "true", "parquet.dictionary.page.size": 1 << 20}
 
@@ -148,7 +148,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int | None
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         words = _word_ids(shared.value)
         for texts in batches:
-            yield pa.concat_arrays([words.encode(part, end) for part in portions(texts)])
+            yield from (words.encode(part, end) for part in portions(texts))
 
     meta = [F.struct(*metadata).alias("meta")] if metadata else []
     (docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"), *meta)
