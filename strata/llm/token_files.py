@@ -29,9 +29,10 @@ from tokenizers import Tokenizer
 
 from strata.llm.byte_bpe import PATTERN
 
-REMEMBERED = 8_000_000  # characters of words whose ids a task keeps
-LONG_WORD = 100
-PORTION = 2 << 20
+REMEMBERED = 24 << 20  # bytes of words whose ids a task keeps
+PIECES = 100_000
+LONG_PIECE = 100
+PORTION = 12 << 20
 FILE_OPTIONS = {"compression": "zstd", "parquet.block.size": 64 << 20, "parquet.page.size": 1 << 20,
                 "parquet.enable.dictionary": "true", "parquet.dictionary.page.size": 1 << 20}
 
@@ -43,81 +44,95 @@ _LETTERS = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in _
 _BLANK = chr(_LETTERS[32])
 
 
-class WordIds(dict):
-    """Token ids of words under a byte-level BPE tokenizer; filled in when a word is first asked for.
+class WordIds:
+    """Token ids of words under a byte-level BPE tokenizer, learned when a word is first met.
 
     A word is what stands between two blanks, with the blank before it.  A word
     that begins with a visible character has the same ids in every text, since
     no piece reaches over a blank that follows a word.  Texts with other words
     (blanks in a row, a blank before a line end) are encoded whole.
 
-    The words of many texts are told apart at once, so that each distinct word is
-    looked up once, and the ids of all texts are gathered in one go.
+    Known words are kept as one Arrow array and their ids as one numpy array, which
+    take a tenth of the memory of a dictionary, and are looked up for many texts at once.
     """
 
     def __init__(self, definition: str) -> None:
-        super().__init__()
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
         self.model = self.tokenizer.model
+        self.forget()
+
+    def forget(self) -> None:
+        self.words = pa.array([], "string")
+        self.ids, self.sizes = np.zeros(0, "<i4"), np.zeros(0, "int32")
         self.pieces: dict[str, bytes] = {}
-        self.characters = 0
-
-    def __missing__(self, word: str) -> bytes:
-        if not word or word[0].isspace():
-            return b""
-        letters = word.rstrip(punctuation)
-        if not letters.isalpha():
-            ids = b"".join([self.pieces.get(p) or self.learn(p) for p in _PIECE.findall(" " + word)])
-        elif len(letters) == len(word):
-            ids = self.ids(" " + word)
-        else:
-            end = word[len(letters):]
-            ids = self[letters] + (self.pieces.get(end) or b"".join(map(self.learn, _PIECE.findall(end))))
-        if len(word) <= LONG_WORD:
-            self[word] = ids
-            self.characters += len(word)
-        return ids
-
-    def ids(self, piece: str) -> bytes:
+
+    def learn(self, words: list[str]) -> list[bytes]:
+        """Ids of words that follow a blank; none for those that texts are encoded whole for."""
+        if len(self.pieces) > PIECES:
+            self.pieces.clear()
+        found = []
+        for word in words:
+            letters = word.rstrip(punctuation)
+            if not word or word[0].isspace():
+                found.append(b"")
+            elif letters.isalpha():
+                end = word[len(letters):]
+                found.append(self.tokens(" " + letters) + b"".join(map(self.piece, _PIECE.findall(end) if end else ())))
+            else:
+                found.append(b"".join(map(self.piece, _PIECE.findall(" " + word))))
+        return found
+
+    def piece(self, piece: str) -> bytes:
+        if piece not in self.pieces and len(piece) <= LONG_PIECE:
+            self.pieces[piece] = self.tokens(piece)
+        return self.pieces.get(piece) or self.tokens(piece)
+
+    def tokens(self, piece: str) -> bytes:
         written = piece.replace(" ", _BLANK) if piece.isascii() and piece.isprintable() else piece.encode().decode("latin-1").translate(_LETTERS)
         return array("i", [t.id for t in self.model.tokenize(written)]).tobytes()
 
-    def learn(self, piece: str) -> bytes:
-        ids = self.ids(piece)
-        if len(piece) <= LONG_WORD:
-            self.pieces[piece] = ids
-            self.characters += len(piece)
-        return ids
-
     def whole(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, "<i4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def places(self, words: pa.Array) -> np.ndarray:
+        """Where each of the distinct ``words`` stands among the known ones; new ones are learned."""
+        if self.words.nbytes > REMEMBERED:
+            self.forget()
+        at = pc.index_in(words, value_set=self.words)
+        new = words.filter(at.is_null())
+        places = at.fill_null(-1).to_numpy().copy()
+        places[places < 0] = len(self.words) + np.arange(len(new))
+        found = self.learn(new.to_numpy(zero_copy_only=False).tolist())
+        self.words = pa.concat_arrays([self.words, new])
+        self.ids = np.concatenate([self.ids, np.frombuffer(b"".join(found), "<i4")])
+        self.sizes = np.concatenate([self.sizes, np.fromiter(map(len, found), "int32", len(found)) // 4])
+        return places
+
     def encode(self, texts: pa.Array, end: bytes = b"") -> pa.Array:
         """The ids of each text, then ``end``, as lists of 32-bit integers."""
-        if self.characters > REMEMBERED:
-            self.clear()
-            self.pieces.clear()
-            self.characters = 0
         split = pc.split_pattern(texts, " ")
         bounds, words = split.offsets.to_numpy(), split.flatten().dictionary_encode()
-        starts, codes, known = bounds[:-1], words.indices.to_numpy().copy(), words.dictionary.to_numpy(zero_copy_only=False).tolist()
+        starts, distinct = bounds[:-1], words.dictionary
+        places = self.places(distinct)
+        codes = places[words.indices.to_numpy()]
         # the first word of a text has no blank before it; where another word is odd, the whole text stands for its first word
-        odd = np.array([not w or w[0].isspace() for w in known])[codes]
+        odd = self.sizes[codes] == 0
         odd[starts] = False
         odd_texts = np.logical_or.reduceat(odd, starts)
-        firsts = [known[c] for c in codes[starts]]
+        firsts = distinct.take(words.indices.take(pa.array(starts))).to_pylist()
         for i in np.flatnonzero(odd_texts):
             firsts[i] = texts[int(i)].as_py()
-        found = [*map(self.__getitem__, known), *self.whole(firsts), b"", end]
-        codes[np.repeat(odd_texts, np.diff(bounds))] = len(found) - 2
-        codes[starts] = len(known) + np.arange(len(starts))
-        codes = np.insert(codes, bounds[1:], len(found) - 1)
+        more = [*self.whole(firsts), b"", end]
+        sizes = np.concatenate([self.sizes, np.fromiter(map(len, more), "int32", len(more)) // 4])
+        codes[np.repeat(odd_texts, np.diff(bounds))] = len(sizes) - 2
+        codes[starts] = len(self.sizes) + np.arange(len(starts))
+        codes = np.insert(codes, bounds[1:], len(sizes) - 1)
 
-        sizes = np.fromiter(map(len, found), "int32", len(found)) // 4
-        counts, places = sizes[codes], (np.cumsum(sizes, dtype="int32") - sizes)[codes]
+        counts, begins = sizes[codes], (np.cumsum(sizes, dtype="int32") - sizes)[codes]
         ends = np.cumsum(counts, dtype="int32")
-        ids = np.frombuffer(b"".join(found), "<i4")[np.repeat(places - ends + counts, counts) + np.arange(ends[-1], dtype="int32")]
+        known = np.concatenate([self.ids, np.frombuffer(b"".join(more), "<i4")])
+        ids = known[np.repeat(begins - ends + counts, counts) + np.arange(ends[-1], dtype="int32")]
         offsets = np.concatenate([[0], ends[bounds[1:] + np.arange(len(starts))]])
         return pa.ListArray.from_arrays(pa.array(offsets, "int32"), pa.array(ids, "int32"))
 
