@@ -7,14 +7,18 @@ from there; staged tables and earlier snapshots are only read.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.functions.time import as_millis, year_text
+from strata.functions.money import revenue_sum
+from strata.functions.text import label
+from strata.functions.time import as_millis, month_text, year_text
 from strata.operators import facts, scd2
-from strata.plans.common import dimension, history, staged, store
+from strata.plans.common import dimension, history, latest_load, sales, staged, store
 from strata.session import new_work_dir
-from strata.specs import CUSTOMERS, FACT_COLUMNS, PRODUCTS
+from strata.specs import CUSTOMERS, FACT_COLUMNS, PRODUCTS, REVENUE
 
 PERSONAL = ("first_name", "last_name", "email", "address")
 
@@ -89,3 +93,29 @@ def restate_late_history(spark: SparkSession, folder: str, root: str | None = No
         "order_id", "product_id", "quantity", "unit_price", "load_date", "order_date",
         F.col("c_eff").alias("customer_from"), F.col("new_c_eff").alias("new_customer_from"),
         F.col("p_eff").alias("product_from"), F.col("new_p_eff").alias("new_product_from"))
+
+
+def _monthly_totals(fact: DataFrame) -> DataFrame:
+    return fact.groupBy(month_text("order_date").alias("order_month"), label("membership_tier").alias("tier"),
+                        label("category").alias("category")).agg(F.count(F.lit(1)).alias("lines"), revenue_sum().alias("revenue"))
+
+
+def restate_sales_totals(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Monthly totals by tier and category as loaded, and once dropped lines and late writes count.
+
+    Each line gets the newest header of its order and the versions of the
+    corrected history.  The totals are stored as loaded first, then beside them as corrected.
+    """
+    root = root or new_work_dir(spark, "totals")
+    loaded = store(_monthly_totals(sales(spark, folder)), f"{root}/sales_totals/state=loaded")
+    lines = facts.distinct_lines(staged(spark, folder, "staged_order_details")).withColumn("load_date", F.lit(latest_load(spark, folder)))
+    dims = [scd2.by_write_time(staged(spark, folder, spec.staged), spec) for spec in (CUSTOMERS, PRODUCTS)]
+    bound = facts.bind_lines(lines, facts.header_spans(staged(spark, folder, "staged_orders")), *dims, as_of_load=False)
+    corrected = store(_monthly_totals(bound), f"{root}/sales_totals/state=corrected")
+    both = reduce(DataFrame.unionByName, [
+        rows.select("order_month", "tier", "category", *[(F.col(c) if own == side else F.lit(0)).alias(f"{c}_{side}")
+                                                         for c in ("lines", "revenue") for side in ("loaded", "corrected")])
+        for own, rows in (("loaded", loaded), ("corrected", corrected))])
+    return both.groupBy("order_month", "tier", "category").agg(
+        *[F.sum(f"lines_{side}").alias(f"lines_{side}") for side in ("loaded", "corrected")],
+        *[F.sum(f"revenue_{side}").cast(REVENUE).alias(f"revenue_{side}") for side in ("loaded", "corrected")])

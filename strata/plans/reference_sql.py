@@ -765,3 +765,44 @@ SELECT order_id, f.customer_id, c.effective_date AS customer_from, f.product_id,
 FROM ({BOUND_FACT_SQL}) f JOIN ({CUSTOMER_HISTORY_SQL}) c ON c.surrogate_key = f.customer_surrogate_key
 JOIN ({PRODUCT_HISTORY_SQL}) p ON p.surrogate_key = f.product_surrogate_key
 """, "2025-06-01")
+
+# Every customer and month: the version valid at the month's end, and the fact rows up to there.
+CUSTOMER_MONTHS_SQL = f"""
+WITH f AS (SELECT customer_id, order_id, order_date, coalesce(quantity * unit_price, 0) AS amount FROM ({BOUND_FACT_SQL}) x),
+ends AS (SELECT strftime(m, '%Y-%m') AS month, epoch_ms(m) AS a, epoch_ms(m + INTERVAL 1 MONTH) AS t
+         FROM generate_series(TIMESTAMP '2021-06-01', TIMESTAMP '2025-06-01', INTERVAL 1 MONTH) s(m)),
+held AS (SELECT month, a, t, customer_id, lower(trim(membership_tier)) AS tier FROM ends
+         JOIN ({CUSTOMER_HISTORY_SQL}) c ON c.effective_date <= t AND t < c.expiry_date)
+SELECT month, held.customer_id, any_value(tier) AS tier, count(DISTINCT order_id) FILTER (order_date >= a) AS orders,
+       CAST(coalesce(sum(amount) FILTER (order_date >= a), 0) AS DECIMAL(38,2)) AS revenue,
+       CAST(coalesce(sum(amount), 0) AS DECIMAL(38,2)) AS revenue_to_date, max(order_date) AS last_order
+FROM held LEFT JOIN f ON f.customer_id = held.customer_id AND f.order_date < t
+GROUP BY month, held.customer_id
+"""
+
+
+def _newest_write_sql(table: str, key: str, attributes: str) -> str:
+    """For each line: attributes of the newest write, whichever batch delivered it, that is no later than the order."""
+    order = ", ".join(f"w.{a} DESC NULLS LAST" for a in attributes.split(", "))
+    return (f"SELECT line_no, w.*, row_number() OVER (PARTITION BY line_no ORDER BY w.last_updated DESC, {order}) AS pick "
+            f"FROM l JOIN {table} w ON w.{key} = l.{key} AND epoch_ms(w.last_updated) <= l.order_ms")
+
+
+TOTALS_BY_MONTH = """SELECT strftime(make_timestamp(order_ms * 1000), '%Y-%m') AS order_month, lower(trim(membership_tier)) AS tier,
+  lower(trim(category)) AS category, count(*) AS lines, CAST(sum(coalesce(quantity * unit_price, 0)) AS DECIMAL(38,2)) AS revenue"""
+
+RESTATED_TOTALS_SQL = f"""
+WITH l AS (
+  SELECT d.*, h.customer_id, epoch_ms(h.order_date) AS order_ms, row_number() OVER () AS line_no
+  FROM (SELECT DISTINCT order_id, product_id, quantity, unit_price FROM staged_order_details) d
+  JOIN ({LATEST_HEADER_SQL}) h USING (order_id)
+), c AS ({_newest_write_sql("staged_customers", "customer_id", "first_name, last_name, email, address, membership_tier")}),
+p AS ({_newest_write_sql("staged_products", "product_id", "product_name, category, price")}),
+a AS ({TOTALS_BY_MONTH} FROM (SELECT *, order_date AS order_ms FROM ({BOUND_FACT_SQL}) b) f GROUP BY 1, 2, 3),
+b AS ({TOTALS_BY_MONTH} FROM l JOIN (SELECT line_no, membership_tier FROM c WHERE pick = 1) USING (line_no)
+      JOIN (SELECT line_no, category FROM p WHERE pick = 1) USING (line_no) GROUP BY 1, 2, 3)
+SELECT coalesce(a.order_month, b.order_month) AS order_month, coalesce(a.tier, b.tier) AS tier,
+       coalesce(a.category, b.category) AS category, coalesce(a.lines, 0) AS lines_loaded, coalesce(b.lines, 0) AS lines_corrected,
+       coalesce(a.revenue, 0) AS revenue_loaded, coalesce(b.revenue, 0) AS revenue_corrected
+FROM a FULL JOIN b ON a.order_month = b.order_month AND a.tier IS NOT DISTINCT FROM b.tier AND a.category IS NOT DISTINCT FROM b.category
+"""

@@ -9,7 +9,7 @@ stored fact is read with the attributes of its versions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.functions.money import line_amount, revenue_sum, units_sum
@@ -358,6 +358,35 @@ def approx_top_products_by_units(spark: SparkSession, source: Source, share: flo
                .select("order_year", "product_id", F.col("units").cast("double").alias("units_estimate")))
 
 
+def _month(ms: Column) -> Column:
+    """Months since year 0."""
+    t = millis_to_ts(ms)
+    return F.year(t) * 12 + F.month(t) - 1
+
+
+def customer_monthly_snapshot(spark: SparkSession, source: Source, first: str = "2021-06", last: str = "2025-06",
+                              path: str | None = None) -> DataFrame:
+    """Every customer's tier, orders and revenue at the end of each month, also without orders; stored by month."""
+    low, high = (int(m[:4]) * 12 + int(m[5:]) - 1 for m in (first, last))
+    customers = history(spark, source, CUSTOMERS)
+    # a version holds at a month's end if it starts no later than the next month and ends after that
+    begins, ends = F.greatest(_month(F.col("effective_date") - 1), F.lit(low)), F.least(_month(F.col("expiry_date") - 1) - 1, F.lit(high))
+    held = (customers.select("customer_id", _tier().alias("tier"), begins.alias("a"), ends.alias("b")).where("a <= b")
+                     .select("customer_id", "tier", F.explode(F.sequence("a", "b")).alias("m")))
+    sold = (sales(spark, source, customers=customers).groupBy("customer_id", _month(F.col("order_date")).alias("m"))
+            .agg(F.countDistinct("order_id").alias("orders"), revenue_sum().alias("revenue"), F.max("order_date").alias("last_order")))
+    # one row per customer and month at most
+    so_far = Window.partitionBy("customer_id").orderBy("m").rowsBetween(Window.unboundedPreceding, 0)
+    rows = held.withColumn("held", F.lit(True)).join(sold, ["customer_id", "m"], "full").withColumns(
+        {"revenue_to_date": F.sum("revenue").over(so_far), "last_order": F.max("last_order").over(so_far)}).where("held")
+    month = F.concat_ws("-", F.floor(F.col("m") / 12).cast("string"), F.lpad((F.col("m") % 12 + 1).cast("string"), 2, "0"))
+    none = F.lit(0)
+    result = rows.select(month.alias("month"), "customer_id", "tier", F.coalesce("orders", none).alias("orders"),
+                         F.coalesce("revenue", none).cast(REVENUE).alias("revenue"),
+                         F.coalesce("revenue_to_date", none).cast(REVENUE).alias("revenue_to_date"), "last_order")
+    return store(result, path or new_work_dir(spark, "monthly-customers"), "month").select(*result.columns)
+
+
 def sales_report(spark: SparkSession, prefix: str = "") -> DataFrame:
     """Revenue, units and lines per order year by tier at sale, tier now and category at sale.
 

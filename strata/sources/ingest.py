@@ -26,8 +26,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from strata.functions.time import format_seconds, millis_to_ts, parse_mark_ts
+from strata.operators.snapshots import changed_rows
 from strata.sources import marks as mk
 from strata.sources.staging import add_partition, create_staging_table, create_table, land
+from strata.session import checkpoint_base
 from strata.specs import FIRST_LOAD, SOURCE_TABLES, TRACKING_SCHEMA, SourceTable
 
 
@@ -178,6 +180,19 @@ def _greater(t: SourceTable, old: str | None, new: str | None) -> str | None:
     return old if datetime.strptime(old, fmt) >= datetime.strptime(new, fmt) else new
 
 
+def import_by_comparison(old: DataFrame, new: DataFrame, staged: str, key: str, root: str, load_date: str) -> DataFrame:
+    """Land what changed between two snapshots of a source table as batch ``load_date``, and return the changes.
+
+    Inserted and updated rows are landed whole in ``staged``; the ids of deleted
+    ones in a table of deletions beside it.  Landing a batch again replaces it.
+    """
+    checkpoint_base(old.sparkSession)
+    changes = changed_rows(old, new, key).checkpoint()
+    land(changes.where(F.col("change") != "deleted").select("row.*"), root, staged, load_date, "snapshot")
+    land(changes.where(F.col("change") == "deleted").select(key), root, f"{staged}_deleted", load_date, "snapshot")
+    return changes
+
+
 def next_day(load_date: str) -> str:
     return (datetime.strptime(load_date, "%Y-%m-%d") + timedelta(days=1)).strftime("%Y-%m-%d")
 

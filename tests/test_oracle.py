@@ -88,6 +88,8 @@ CASES = {
     "published_tables": (jobs.publish_warehouse_tables, reference_sql.PUBLISHED_TABLES_SQL),
     "recovered_lines": (jobs.recover_unmatched_lines, reference_sql.RECOVERED_LINES_SQL),
     "withdrawn_load": (jobs.withdraw_load, reference_sql.WITHDRAWN_LOAD_SQL),
+    "customer_months": (sales.customer_monthly_snapshot, reference_sql.CUSTOMER_MONTHS_SQL),
+    "restated_totals": (corrections.restate_sales_totals, reference_sql.RESTATED_TOTALS_SQL),
     "dimension_growth": (dimensions.dimension_growth, reference_sql.DIMENSION_GROWTH_SQL),
 }
 

@@ -10,6 +10,7 @@ from strata.plans import common
 from strata.plans.warehouse import STAGED_NAMES, Warehouse
 from strata.specs import CUSTOMERS, FACT_COLUMNS
 from strata.streaming import loads as streams
+from tests.test_warehouse import DAYS, _shop
 
 
 def _land(spark, sf, root, lo, hi):
@@ -45,3 +46,17 @@ def test_restarted_streams_equal_batch(spark, sf):
         _rows(common.dimension(spark, sf, CUSTOMERS))
     totals = wh.daily_revenue_totals()
     assert totals.agg(F.sum("lines")).first()[0] == common.bound_lines(spark, sf).count()
+
+
+def test_a_late_header_reaches_the_fact(spark, tmp_path):
+    lines = [(1, 1, DAYS[0]), (2, 2, DAYS[1])]
+    staging, root, checkpoint = (str(tmp_path / n) for n in ("staging", "warehouse", "checkpoint"))
+
+    def land(tables, names):
+        for name in names:
+            tables[name].write.mode("append").partitionBy("load_date").parquet(f"{staging}/{name}")
+        streams.run_load_stream(spark, staging, root, checkpoint).awaitTermination()
+        return sorted(r.order_id for r in Warehouse(spark, root, {}).fact().collect())
+
+    assert land(_shop(spark, orders=[(1, 1, "2023-05-01", DAYS[0])], lines=lines), STAGED_NAMES) == [1]
+    assert land(_shop(spark, orders=[(2, 1, "2024-01-02", DAYS[1])], lines=lines), ["staged_orders"]) == [1, 2]
