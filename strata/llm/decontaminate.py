@@ -7,9 +7,10 @@ tasks as a hash table that maps their words to the items; each window of a
 document is looked up in it, which also compares the words themselves.
 
 The table is broadcast in blocks of at most ``block_bytes`` of benchmark text,
-each of which is one more pass over the documents, so its size is bounded for
-any benchmark.
+each of which is one more search of the documents.  A table takes up to about
+55 times its text, so a block of 4 MB stays near 220 MB in each task.
 
+* Texts are searched whole, however long; repeated documents are searched each.
 * Null and empty texts have no words and are clean; so are items without words.
 * An item is named by its id as text; items that repeat an id count once, and
   items without an id are still searched for but not named.
@@ -28,7 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WINDOW = 10
-BLOCK_BYTES = 32 << 20
+BLOCK_BYTES = 4 << 20
 HITS = "struct<n_words:long,spans:array<int>,items:array<string>>"
 _PLAIN = bytes(c + 32 if 65 <= c <= 90 else c if 48 <= c <= 57 or 97 <= c <= 122 or c > 127 else 32 for c in range(256))
 _WORD = regex.compile(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
