@@ -256,6 +256,48 @@ def bind_lines(lines: DataFrame, spans: DataFrame, customers: DataFrame, product
                           for c in found.columns if c not in ids.values()])
 
 
+def _join_in_time(x: DataFrame, versions: DataFrame, prefix: str, key: str, hot: DataFrame | None) -> DataFrame:
+    """Add the versions valid at order time in the dimension as it stood after some load in [_from, _until)."""
+    p = prefix
+    big, small = split_hot_keys(x, versions, [key], [f"{p}key"], hot=hot)
+    small = small.withColumnRenamed(SALT, "_vsalt")
+    since = F.greatest("_from", f"{p}vload")
+    # an older version than the order's was still open until a load brought the next one
+    until = F.least("_until", F.when(F.col("order_date") >= F.col(f"{p}exp"), F.coalesce(F.col(f"{p}next"), F.lit(""))))
+    cond = ((F.col(key) == F.col(f"{p}key")) & (F.col(SALT) == F.col("_vsalt")) & (F.col(f"{p}eff") <= F.col("order_date"))
+            & F.col("_from").isNotNull() & (until.isNull() | (since < until)))
+    found = F.col(f"{p}key").isNotNull()
+    return big.join(small, cond, "left").withColumns({"_from": F.when(found, since), "_until": F.when(found, until)}).drop(SALT, "_vsalt")
+
+
+def bind_when_complete(lines: DataFrame, spans: DataFrame, customers: DataFrame, products: DataFrame,
+                       hot: dict[str, DataFrame]) -> DataFrame:
+    """Bind each line at the first load, its own or a later one, after which its header and both versions are there.
+
+    Returns every line once, with the columns of ``bind_lines`` and ``bound_load``.
+    A line that still waits has a null ``bound_load`` and the ``reason``.
+    Headers and versions hold for a range of loads each, so a line meets only
+    those that held at its own load or came later, and the earliest range that
+    all three share decides; no load is tried one by one.
+    """
+    cv = version_lookup(customers, "customer_id", "c_", {"membership_tier": "membership_tier"})
+    pv = version_lookup(products, "product_id", "p_", {"product_name": "product_name", "category": "category", "price": "list_price"})
+    h = spans.select(F.col("order_id").alias("h_order_id"), "customer_id", "order_date", "total_amount", "span_from",
+                     F.col("span_to").alias("_until"))
+    x = lines.join(h, (F.col("order_id") == F.col("h_order_id")) & (F.col("_until").isNull() | (F.col("load_date") < F.col("_until"))), "left")
+    x = x.withColumn("_from", F.when(F.col("h_order_id").isNotNull(), F.greatest("load_date", "span_from")))
+    x = _join_in_time(x, cv, "c_", "customer_id", hot["customer_id"])
+    x = _join_in_time(x, pv, "p_", "product_id", hot["product_id"])
+    has = F.when(F.col("p_key").isNotNull(), 3).when(F.col("c_key").isNotNull(), 2).when(F.col("h_order_id").isNotNull(), 1).otherwise(0)
+    own = ["order_id", "product_id", "quantity", "unit_price", "load_date"]
+    found = F.struct(F.col("c_sk").alias("customer_surrogate_key"), F.col("p_sk").alias("product_surrogate_key"), "order_date",
+                     "total_amount", year_text("order_date").alias("order_year"), "customer_id", "membership_tier", "product_name",
+                     "category", "list_price", F.col("_from").alias("bound_load"), has.alias("has"))
+    best = x.groupBy(*own).agg(F.min_by(found, F.struct(-has, F.coalesce("_from", F.lit("")))).alias("best")).select(*own, "best.*")
+    reason = F.when(F.col("has") == 0, "no_header").when(F.col("has") == 1, "no_customer").when(F.col("has") == 2, "no_product")
+    return best.withColumn("reason", reason).drop("has")
+
+
 def fact_columns(bound: DataFrame) -> DataFrame:
     """Just the stored fact's columns."""
     return bound.select(*FACT_COLUMNS)

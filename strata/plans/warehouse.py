@@ -83,6 +83,7 @@ class Warehouse:
     root: str
     staged: dict[str, DataFrame]
     daily_revenue: bool = False   # also keep running revenue per (order day, tier at sale)
+    late_lines: bool = False      # every load also tries the waiting lines again, and the fact notes the load that bound each
 
     def __post_init__(self) -> None:
         gone = self.withdrawn()
@@ -156,6 +157,10 @@ class Warehouse:
     def fact(self) -> DataFrame:
         return self._read("fact_sales", FACT_SCHEMA, self.steps()).select(*FACT_COLUMNS)
 
+    def fact_with_bound_load(self) -> DataFrame:
+        """The stored fact of a warehouse with ``late_lines``, with the load that completed each line."""
+        return self._read("fact_sales", _with(FACT_SCHEMA, "bound_load"), self.steps()).drop("step")
+
     def sales(self) -> DataFrame:
         """The stored fact with the attributes of its versions, as ``facts.bind_lines`` returns it."""
         rows = self.fact()
@@ -174,8 +179,8 @@ class Warehouse:
         return self._unmatched(self.steps())
 
     def _unmatched(self, steps: list[Step]) -> DataFrame:
-        # a recovery writes all lines that still wait
-        last = max((i for i, s in enumerate(steps) if not s.loads), default=0)
+        # a recovery writes all lines that still wait, and so does every load that tries them again
+        last = max((i for i, s in enumerate(steps) if self.late_lines or not s.loads), default=0)
         return self._read("unmatched_lines", UNMATCHED_SCHEMA, steps[last:]).drop("step")
 
     def daily_revenue_totals(self) -> DataFrame:
@@ -185,8 +190,8 @@ class Warehouse:
     def _totals(self, steps: list[Step]) -> DataFrame:
         return self._read("daily_revenue", TOTALS_SCHEMA, steps[-1:]).drop("step")
 
-    def _orders_to_load(self, base: str | None, target: str) -> tuple[DataFrame, DataFrame]:
-        """Staged lines and headers up to ``target`` of the orders that have lines after ``base``.
+    def _orders_to_load(self, base: str | None, target: str, waiting: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+        """Staged lines and headers up to ``target`` of the orders that have lines after ``base`` or ``waiting`` ones.
 
         Copies of a line share its order, so nothing else is needed.  The
         range of these orders' ids is pushed into both scans.
@@ -195,6 +200,8 @@ class Warehouse:
         if base is None:
             return tables[0], tables[1]
         orders = tables[0].where(F.col("load_date") > base).select("order_id")
+        if waiting is not None:
+            orders = orders.unionByName(waiting.select("order_id"))
         low, high = orders.agg(F.min("order_id"), F.max("order_id")).first()
         lines, headers = (t.where(F.col("order_id").between(low, high)).join(orders.distinct(), "order_id", "left_semi")
                           for t in tables)
@@ -225,14 +232,19 @@ class Warehouse:
             counts[spec.name] = versions[spec.name].count()
             if stop_after == spec.name:
                 raise LoadStopped(f"stopped after writing {spec.name} for {target}")
-        raw_lines, raw_headers = self._orders_to_load(base, target)
+        waiting = self._unmatched(before).select(*LINE_COLUMNS, "load_date") if before and self.late_lines else None
+        raw_lines, raw_headers = self._orders_to_load(base, target, waiting)
         lines = facts.distinct_lines(raw_lines)
         if base is not None:
             lines = lines.where(F.col("load_date") > base)
-        bound = facts.bind_lines(lines, facts.header_spans(raw_headers), versions[CUSTOMERS.name], versions[PRODUCTS.name],
-                                 keep_unmatched=True, hot=facts.hot_inputs(raw_lines, raw_headers),
-                                 as_of_load=len(loads) > 1, prune_versions=len(loads) == 1,
-                                 long={spec.key: facts.long_histories(versions[spec.name], spec.key) for spec in (CUSTOMERS, PRODUCTS)})
+        inputs = (facts.header_spans(raw_headers), versions[CUSTOMERS.name], versions[PRODUCTS.name])
+        hot = facts.hot_inputs(raw_lines, raw_headers)
+        if self.late_lines:
+            bound = facts.bind_when_complete(lines if waiting is None else lines.unionByName(waiting), *inputs, hot)
+        else:
+            bound = facts.bind_lines(lines, *inputs, keep_unmatched=True, hot=hot, as_of_load=len(loads) > 1,
+                                     prune_versions=len(loads) == 1,
+                                     long={spec.key: facts.long_histories(versions[spec.name], spec.key) for spec in (CUSTOMERS, PRODUCTS)})
         # used by the fact write, the unmatched lines and the running totals;
         # a lost block is recomputed from its lineage
         bound = bound.persist(StorageLevel.MEMORY_AND_DISK)
@@ -248,7 +260,7 @@ class Warehouse:
                      stop_after: str | None = None) -> dict[str, int]:
         """Write the fact rows of ``bound``, the ``waiting`` lines, and the totals after both."""
         matched = bound.where(F.col("reason").isNull())
-        more = ["was_unmatched"] if "was_unmatched" in bound.columns else []
+        more = [c for c in ("was_unmatched", "bound_load") if c in bound.columns]
         self._write(matched.select(*FACT_COLUMNS, *more).hint("rebalance", "load_date", "order_year"), "fact_sales", step,
                     "load_date", "order_year")
         if stop_after == "fact_sales":
