@@ -8,8 +8,13 @@ from pyspark.sql import functions as F
 KEYS_PER_RANGE = 10_000
 
 
+def row_digest(rows: DataFrame) -> Column:
+    """64-bit hash of all columns; Spark's hash passes over nulls, so where they are is hashed too."""
+    return F.xxhash64(*[rows[c] for c in rows.columns], *[rows[c].isNull() for c in rows.columns])
+
+
 def _digests(rows: DataFrame, key: str, name: str) -> DataFrame:
-    row = F.xxhash64(*rows.columns)
+    row = row_digest(rows)
     return rows.groupBy(_range(key).alias("range")).agg(
         F.struct(F.count(F.lit(1)), F.bit_xor(row), F.sum(row.cast("decimal(38,0)"))).alias(name))
 

@@ -806,3 +806,32 @@ SELECT coalesce(a.order_month, b.order_month) AS order_month, coalesce(a.tier, b
        coalesce(a.revenue, 0) AS revenue_loaded, coalesce(b.revenue, 0) AS revenue_corrected
 FROM a FULL JOIN b ON a.order_month = b.order_month AND a.tier IS NOT DISTINCT FROM b.tier AND a.category IS NOT DISTINCT FROM b.category
 """
+
+# Every month's window: three months before it to three after it.
+TIER_CHANGE_EFFECT_SQL = f"""
+WITH f AS (SELECT customer_id, order_date, coalesce(quantity * unit_price, 0) AS amount FROM ({BOUND_FACT_SQL}) x),
+ch AS (SELECT customer_id, changed_at, old_tier, new_tier FROM ({TIER_CHANGES_SQL}) t),
+v AS (SELECT customer_id, effective_date, expiry_date, lower(trim(membership_tier)) AS tier FROM ({CUSTOMER_HISTORY_SQL}) c),
+w AS (SELECT strftime(m, '%Y-%m') AS month, epoch_ms(m - INTERVAL 3 MONTH) AS a, epoch_ms(m) AS b, epoch_ms(m + INTERVAL 1 MONTH) AS c,
+             epoch_ms(m + INTERVAL 4 MONTH) AS d FROM generate_series(TIMESTAMP '2024-01-01', TIMESTAMP '2025-03-01', INTERVAL 1 MONTH) s(m)),
+g AS (SELECT month, a, b, c, d, customer_id, tier,
+        (SELECT count(*) FROM ch WHERE ch.customer_id = v.customer_id AND changed_at >= a AND changed_at < d) AS n,
+        coalesce((SELECT sum(CASE WHEN order_date >= c THEN amount WHEN order_date < b THEN -amount ELSE 0 END) FROM f
+                  WHERE f.customer_id = v.customer_id AND order_date >= a AND order_date < d), 0) AS gain
+      FROM w JOIN v ON effective_date < a AND a <= expiry_date),
+mv AS (SELECT month, old_tier, new_tier, count(*) AS movers, CAST(sum(gain) AS DOUBLE) / count(*) AS mover_gain
+       FROM g JOIN ch ON ch.customer_id = g.customer_id AND changed_at >= b AND changed_at < c WHERE n = 1 GROUP BY ALL),
+pr AS (SELECT month, tier, count(*) AS peers, CAST(sum(gain) AS DOUBLE) / count(*) AS peer_gain FROM g WHERE n = 0 GROUP BY ALL)
+SELECT mv.month, old_tier, new_tier, movers, coalesce(peers, 0) AS peers, mover_gain, peer_gain, mover_gain - peer_gain AS effect
+FROM mv LEFT JOIN pr ON pr.month = mv.month AND pr.tier IS NOT DISTINCT FROM mv.old_tier
+"""
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = """
+WITH b AS (SELECT DISTINCT order_id, product_id FROM staged_order_details WHERE quantity > 0),
+n AS (SELECT product_id, count(*) AS orders FROM b GROUP BY 1)
+SELECT x.product_id AS product_a, y.product_id AS product_b, count(*) AS orders_both, any_value(p.orders) AS orders_a,
+       any_value(q.orders) AS orders_b,
+       CAST(count(*) AS DOUBLE) * (SELECT count(DISTINCT order_id) FROM b) / (any_value(p.orders) * any_value(q.orders)) AS lift
+FROM b x JOIN b y ON x.order_id = y.order_id AND x.product_id < y.product_id
+JOIN n p ON p.product_id = x.product_id JOIN n q ON q.product_id = y.product_id GROUP BY 1, 2
+"""

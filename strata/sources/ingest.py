@@ -26,10 +26,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from strata.functions.time import format_seconds, millis_to_ts, parse_mark_ts
-from strata.operators.snapshots import changed_rows
+from strata.operators.snapshots import changed_rows, row_digest
 from strata.sources import marks as mk
-from strata.sources.staging import add_partition, create_staging_table, create_table, land
-from strata.session import checkpoint_base
+from strata.sources.staging import add_partition, batch_folder, create_staging_table, create_table, land
+from strata.session import checkpoint_base, list_subdirs, path_exists
 from strata.specs import FIRST_LOAD, SOURCE_TABLES, TRACKING_SCHEMA, SourceTable
 
 
@@ -58,15 +58,31 @@ def extract_increment(source: DataFrame, table: SourceTable, mark: str, load_dat
     return source.where((c > m) & (c < F.lit(cutoff(load_date)).cast("timestamp_ntz")))
 
 
+def _digests(rows: DataFrame, table: SourceTable) -> DataFrame:
+    """The id and a digest of all columns of each row."""
+    return rows.select(F.col(table.split_col).alias("id"), row_digest(rows).alias("digest"))
+
+
+def _store_digests(rows: DataFrame, table: SourceTable, root: str, load_date: str) -> None:
+    _digests(rows, table).write.mode("overwrite").parquet(batch_folder(root, f"_digests/{table.staged}", load_date))
+
+
 def not_landed_before(rows: DataFrame, table: SourceTable, root: str, load_date: str) -> DataFrame:
     """Rows that no batch before ``load_date`` holds; all columns are compared, and nulls are equal.
 
-    A row that goes back to contents it had in an earlier batch counts as landed.
+    Landed rows are known by their ids and digests, kept beside the batches.  A
+    batch without digests is read once to make them, so old batches are never
+    read again.  A row that goes back to contents it had in an earlier batch
+    counts as landed.
     """
-    schema = StructType([*rows.schema.fields, StructField("load_date", StringType())])
-    landed = (rows.sparkSession.read.schema(schema).parquet(f"{root}/{table.staged}")
-                  .where(F.col("load_date") < load_date))
-    return rows.join(landed, [rows[c].eqNullSafe(landed[c]) for c in rows.columns], "left_anti")
+    spark, folder = rows.sparkSession, f"{root}/_digests/{table.staged}"
+    kept = {d for d in list_subdirs(spark, folder) if path_exists(spark, f"{folder}/{d}/_SUCCESS")}
+    for batch in list_subdirs(spark, f"{root}/{table.staged}"):
+        day = batch.removeprefix("load_date=")
+        if batch not in kept and day < load_date:
+            _store_digests(spark.read.schema(rows.schema).parquet(batch_folder(root, table.staged, day)), table, root, day)
+    known = spark.read.schema("id long, digest long, load_date string").parquet(folder).where(F.col("load_date") < load_date)
+    return rows.join(known, (row_digest(rows) == known["digest"]) & rows[table.split_col].eqNullSafe(known["id"]), "left_anti")
 
 
 def staging_name(prefix: str, table: SourceTable) -> str:
@@ -76,6 +92,9 @@ def staging_name(prefix: str, table: SourceTable) -> str:
 def _land_and_register(spark: SparkSession, df: DataFrame, table: SourceTable, root: str, load_date: str,
                        prefix: str | None) -> str:
     path = land(df, root, table.staged, load_date, mode="snapshot")
+    if path_exists(spark, batch_folder(root, f"_digests/{table.staged}", load_date)):
+        # the batch was landed before, perhaps with other rows
+        _store_digests(spark.read.schema(df.schema).parquet(path), table, root, load_date)
     if prefix is not None:
         name = staging_name(prefix, table)
         create_staging_table(spark, name, df.schema, f"{root}/{table.staged}")
@@ -110,7 +129,6 @@ def read_marks(spark: SparkSession, root: str) -> DataFrame:
 
 def marks_before(spark: SparkSession, root: str, load_date: str) -> DataFrame:
     """The marks that were current before the import of ``load_date`` (for first runs and reruns)."""
-    from strata.session import list_subdirs
     kept = sorted(d.split("=", 1)[1] for d in list_subdirs(spark, f"{root}/import_tracking_history")
                   if d.startswith("load_date="))
     earlier = [d for d in kept if d < load_date]
@@ -199,7 +217,6 @@ def next_day(load_date: str) -> str:
 
 def landed_counts(spark: SparkSession, root: str, load_date: str) -> dict[str, int]:
     """Rows landed under ``load_date`` per staging table."""
-    from strata.sources.staging import batch_folder
     out = {}
     for t in SOURCE_TABLES:
         out[t.name] = spark.read.parquet(batch_folder(root, t.staged, load_date)).count()

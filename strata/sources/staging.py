@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from strata.functions.time import epoch_millis
+from strata.operators.snapshots import row_digest
 from strata.session import move_files, path_exists, write_marker
 from strata.specs import STAGED_SCHEMAS, TRACKING_SCHEMA
 
@@ -68,7 +69,7 @@ def land(df: DataFrame, root: str, table: str, load_date: str, mode: str, batch:
 
 def rows_digest(df: DataFrame) -> str:
     """Names the rows of ``df``, whatever their order: their number and the sum of their hashes."""
-    n, total = df.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)"))).first()
+    n, total = df.agg(F.count(F.lit(1)), F.sum(row_digest(df).cast("decimal(38,0)"))).first()
     return f"{n}-{int(total or 0) % 2**64:016x}"
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from strata.plans import corrections, dimensions, ingest, jobs, quality, reference_sql, sales
+from strata.plans import corrections, dimensions, ingest, jobs, marketing, quality, reference_sql, sales
 from tests.conftest import duck, duck_rows, rows_of
 
 
@@ -90,6 +90,8 @@ CASES = {
     "withdrawn_load": (jobs.withdraw_load, reference_sql.WITHDRAWN_LOAD_SQL),
     "customer_months": (sales.customer_monthly_snapshot, reference_sql.CUSTOMER_MONTHS_SQL),
     "restated_totals": (corrections.restate_sales_totals, reference_sql.RESTATED_TOTALS_SQL),
+    "tier_change_effect": (marketing.tier_change_effect, reference_sql.TIER_CHANGE_EFFECT_SQL),
+    "products_bought_together": (marketing.products_bought_together, reference_sql.PRODUCTS_BOUGHT_TOGETHER_SQL),
     "dimension_growth": (dimensions.dimension_growth, reference_sql.DIMENSION_GROWTH_SQL),
 }
 

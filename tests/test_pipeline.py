@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from strata.plans import common, pipeline, sales
 from strata.plans.warehouse import Warehouse
-from strata.specs import CUSTOMERS, FACT_COLUMNS, FIRST_LOAD, PRODUCTS
+from strata.sources.ingest import not_landed_before
+from strata.sources.staging import typed
+from strata.specs import CUSTOMERS, FACT_COLUMNS, FIRST_LOAD, PRODUCTS, SOURCE_TABLES
 
 
 def _sources(spark, folder, load):
@@ -70,6 +72,10 @@ def test_changed_and_late_orders_are_imported(spark, tmp_path):
         assert sorted((r.order_id, int(r.total_amount)) for r in landed["staged_orders"].collect()) == [(3, 20), (5, 30)]
         assert sorted((r.order_id, r.quantity) for r in landed["staged_order_details"].collect()) == [(3, 1), (5, 2)]
         assert counts["fact_sales"] == 2
+    # digests of the first batch are enough to know its rows
+    rows = typed(later["orders"])
+    spark.createDataFrame([], rows.schema).write.mode("overwrite").parquet(f"{staging}/staged_orders/load_date={FIRST_LOAD}")
+    assert not_landed_before(rows, next(t for t in SOURCE_TABLES if t.name == "orders"), staging, "2024-01-03").isEmpty()
 
 
 def test_tables_can_be_queried_by_name_after_an_import(spark, sf, tmp_path):

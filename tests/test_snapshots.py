@@ -24,3 +24,8 @@ def test_changes_equal_a_full_comparison(spark, tmp_path, monkeypatch):
         gone = spark.read.parquet(str(tmp_path / "staged_things_deleted")).collect()
         applied = {k: v for k, v in old.items() if k not in {r.id for r in gone}} | {r.id: (r.name, r["size"]) for r in landed}
         assert applied == new and len(landed) + len(gone) == len(want)
+
+
+def test_a_value_that_moves_to_another_column_is_a_change(spark):
+    old, new = (spark.createDataFrame([row], "id long, first string, last string") for row in ((1, "A", None), (1, None, "A")))
+    assert [r.change for r in snapshots.changed_rows(old, new, "id").collect()] == ["updated"]
