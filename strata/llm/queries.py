@@ -84,11 +84,12 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ranked_pieces(model: bytes) -> list[tuple[str, float]]:
-    """The pieces of a SentencePiece vocabulary, with log probabilities that fall with their rank by Zipf's law."""
+    """The pieces of a SentencePiece vocabulary that text can match, with log probabilities that fall with their rank by Zipf's law."""
     from sentencepiece import SentencePieceProcessor
 
     pieces = SentencePieceProcessor(model_proto=model)
-    return [(pieces.id_to_piece(i), -math.log(i + 1)) for i in range(pieces.get_piece_size())]
+    return [(pieces.id_to_piece(i), -math.log(i + 1)) for i in range(pieces.get_piece_size())
+            if not (pieces.is_control(i) or pieces.is_unknown(i) or pieces.is_byte(i) or pieces.is_unused(i))]
 
 
 def unigram_token_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,9 +8,12 @@ lowest score less 10.  Runs of unknown characters are one token, or one for
 each UTF-8 byte if the vocabulary falls back to bytes.
 
 Words begin at blanks, which the vocabulary writes as U+2581.  A task remembers
-the counts of words it has met, up to ``REMEMBERED`` of them.
+the counts of words it has met, up to ``REMEMBERED`` of them with at most
+``LONGEST_REMEMBERED`` characters.
 
 * Null and empty texts have no tokens.
+* A word may have any length: only as many positions as the longest piece has characters are kept.
+* Every row is counted, however often its text repeats.
 """
 
 from __future__ import annotations
@@ -25,6 +28,7 @@ from pyspark.sql import functions as F
 BLANK = "▁"
 UNKNOWN_PENALTY = 10.0
 REMEMBERED = 500_000
+LONGEST_REMEMBERED = 64
 
 
 class PieceCounts(dict):
@@ -37,36 +41,41 @@ class PieceCounts(dict):
             if piece:
                 self.automaton.add_word(piece, (len(piece), score))
         self.automaton.make_automaton()
+        self.longest = max((len(piece) for piece, _ in pieces), default=0) or 1
         self.unknown = min((score for _, score in pieces), default=0.0) - UNKNOWN_PENALTY
         self.byte_fallback = byte_fallback
 
     def __missing__(self, word: str) -> int:
-        if len(self) >= REMEMBERED:
-            self.clear()
-        self[word] = found = self.count(BLANK + word)
+        found = self.count(BLANK + word)
+        if len(word) <= LONGEST_REMEMBERED:
+            if len(self) >= REMEMBERED:
+                self.clear()
+            self[word] = found
         return found
 
     def count(self, word: str) -> int:
-        ends: list[list[tuple[int, float]]] = [[] for _ in word]
-        if len(self.automaton):
-            for end, piece in self.automaton.iter(word):
-                ends[end].append(piece)
-        scores, counts, unknown = [0.0], [0], False
-        for end, pieces in enumerate(ends):
-            best, count, known = None, 0, True
-            for size, score in pieces:
-                total = scores[end + 1 - size] + score
+        # position p is kept at p % size, until no piece can reach back to it
+        size = self.longest + 1
+        scores, counts, unknown = [0.0] * size, [0] * size, False
+        matches = iter(self.automaton.iter(word) if len(self.automaton) else ())
+        at, piece = next(matches, (-1, None))
+        for end, letter in enumerate(word):
+            best, count, known, shortest = None, 0, True, 0
+            while at == end:
+                shortest, score = piece
+                start = (end + 1 - shortest) % size
+                total = scores[start] + score
                 if best is None or total > best:
-                    best, count = total, counts[end + 1 - size] + 1
-            if not pieces or pieces[-1][0] > 1:
-                total = scores[end] + self.unknown
+                    best, count = total, counts[start] + 1
+                at, piece = next(matches, (-1, None))
+            if shortest != 1:
+                total = scores[end % size] + self.unknown
                 if best is None or total > best:
                     best, known = total, False
-                    count = counts[end] + (len(word[end].encode()) if self.byte_fallback else not unknown)
-            scores.append(best)
-            counts.append(count)
+                    count = counts[end % size] + (len(letter.encode()) if self.byte_fallback else not unknown)
+            scores[(end + 1) % size], counts[(end + 1) % size] = best, count
             unknown = not known
-        return counts[-1]
+        return counts[len(word) % size]
 
     def tokens(self, text: str | None) -> int:
         if not text:

@@ -9,6 +9,7 @@ import base64
 import os
 import random
 import re
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -221,3 +222,14 @@ def test_languages(spark):
     assert language.train([], []).predict("text")[0] == "und" and language.train(["a"], ["x"]).predict("text")[0] == "x"
     codes = language.codewords(20)
     assert min((a != b).sum() for i, a in enumerate(codes) for b in codes[:i]) >= 10
+
+
+def test_long_words_without_blanks_are_counted_in_little_memory():
+    pieces = (("ab", -1.0), ("a", -2.0), ("b", -2.5), ("\u2581", -3.0))
+    known = token_counts.PieceCounts(pieces, True)
+    tracemalloc.start()
+    assert known.tokens("ab" * 1_000_000) == 1_000_001
+    # the text and its copy with a blank take up to 4 bytes a character
+    assert tracemalloc.get_traced_memory()[1] < 30_000_000
+    tracemalloc.stop()
+    assert not known
