@@ -17,7 +17,7 @@ from strata.plans.common import Source, history, sales, staged
 from strata.specs import CUSTOMERS, DAY_MS
 
 log = logging.getLogger(__name__)
-PAST_PERIODS = 4
+PAST_PERIODS = 1   # the latest period is the most like the next one
 
 
 def _month(ms: Column) -> Column:
