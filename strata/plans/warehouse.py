@@ -159,7 +159,7 @@ class Warehouse:
 
     def fact_with_bound_load(self) -> DataFrame:
         """The stored fact of a warehouse with ``late_lines``, with the load that completed each line."""
-        return self._read("fact_sales", _with(FACT_SCHEMA, "bound_load"), self.steps()).drop("step")
+        return self._read("fact_sales", _with(FACT_SCHEMA, "bound_load"), self.steps()).select(*FACT_COLUMNS, "bound_load")
 
     def sales(self) -> DataFrame:
         """The stored fact with the attributes of its versions, as ``facts.bind_lines`` returns it."""
