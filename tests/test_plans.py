@@ -32,3 +32,27 @@ def test_registered_staging_prunes_partitions(spark, sf):
     plan = _plan(df)
     assert "PartitionFilters: [isnotnull(load_date" in plan
     assert df.count() == common.staged(spark, sf, "staged_customers").where("load_date = '2024-01-01'").count()
+
+
+def _shuffles_of_lines(df) -> int:
+    """How often the staged order lines are dealt out by a key on their way to the result."""
+    tree = [(len(row) - len(row.lstrip(" :+-*()0123456789")), row) for row in _plan(df).splitlines()]
+    most = 0
+    for i, (depth, row) in enumerate(tree):
+        if "FileScan" in row and "unit_price" in row:
+            found = 0
+            for above, name in reversed(tree[:i]):
+                if above < depth:
+                    depth, found = above, found + ("Exchange hashpartitioning" in name)
+            most = max(most, found)
+    return most
+
+
+def test_lines_are_dealt_out_once_for_each_thing_they_are_joined_with(spark, sf):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        # by order, product and customer
+        assert _shuffles_of_lines(common.sales(spark, sf)) == 3
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
