@@ -17,7 +17,8 @@ from strata.functions.text import label
 from strata.functions.time import millis_to_ts, month_text
 from strata.operators import facts, scd2
 from strata.operators.topk import top_k_per_group
-from strata.plans.common import Source, bound_lines, dimension, history, latest_load, sales, staged, store
+from strata.plans.common import TIER, Source, bound_lines, dimension, history, latest_load, sales, staged, store
+from strata.plans.warehouse import Warehouse
 from strata.session import new_work_dir
 from strata.specs import CUSTOMERS, DAY_MS, FACT_COLUMNS, FIRST_LOAD, PRODUCTS, REVENUE
 
@@ -59,6 +60,18 @@ def _current_tiers(dim: DataFrame) -> DataFrame:
         F.col("customer_id").alias("_cid"), _tier().alias("tier_now"))
 
 
+def sales_with_tier_now(spark: SparkSession, source: Source) -> DataFrame:
+    """All sales with the tier at sale and now.
+
+    Both come from one join of the lines with the versions, to which the tier of
+    the customer's active version is added before.
+    """
+    customers = history(spark, source, CUSTOMERS, attributes=TIER)
+    if isinstance(source, Warehouse):
+        return with_tier_now(sales(spark, source), customers)
+    return sales(spark, source, customers=with_tier_now(customers, customers))
+
+
 def with_tier_now(f: DataFrame, customers: DataFrame) -> DataFrame:
     """Add the tier that each fact row's customer has in its active version."""
     return f.join(_current_tiers(customers), F.col("customer_id") == F.col("_cid"), "left").drop("_cid")
@@ -66,8 +79,7 @@ def with_tier_now(f: DataFrame, customers: DataFrame) -> DataFrame:
 
 def sales_by_tier_current(spark: SparkSession, source: Source) -> DataFrame:
     """Revenue per order year by each customer's current tier."""
-    customers = history(spark, source, CUSTOMERS)
-    f = with_tier_now(sales(spark, source, customers=customers), customers)
+    f = sales_with_tier_now(spark, source)
     return (f.groupBy("order_year", F.col("tier_now").alias("tier"))
              .agg(revenue_sum().alias("revenue"), units_sum().alias("units"),
                   F.count(F.lit(1)).alias("lines")))
@@ -97,8 +109,7 @@ def sales_by_price_version(spark: SparkSession, source: Source) -> DataFrame:
 
 def tier_attribution_shift(spark: SparkSession, source: Source) -> DataFrame:
     """Revenue per year by tier at sale crossed with current tier."""
-    customers = history(spark, source, CUSTOMERS)
-    f = with_tier_now(sales(spark, source, customers=customers), customers)
+    f = sales_with_tier_now(spark, source)
     return (f.groupBy("order_year", _tier().alias("tier_at_sale"), "tier_now")
              .agg(revenue_sum().alias("revenue"), F.count(F.lit(1)).alias("lines")))
 
@@ -108,8 +119,7 @@ def export_sales_flat(spark: SparkSession, source: Source, path: str | None = No
 
     Stored under ``path`` in a folder per order year, for dashboards.
     """
-    customers = history(spark, source, CUSTOMERS)
-    f = with_tier_now(sales(spark, source, customers=customers), customers)
+    f = sales_with_tier_now(spark, source)
     flat = f.select("order_id", millis_to_ts("order_date").alias("ordered_at"), "customer_id",
                     _tier().alias("tier_at_sale"), "tier_now", "product_id", "product_name",
                     label("category").alias("category"), "list_price", "quantity", "unit_price",
@@ -136,7 +146,7 @@ def _near(events: DataFrame, rows: DataFrame, key: str, span_ms: int) -> DataFra
 def revenue_around_tier_change(spark: SparkSession, source: Source, days: int = 90) -> DataFrame:
     """Each tier change with the customer's revenue and orders ``days`` days before and after it."""
     span = days * DAY_MS
-    customers = history(spark, source, CUSTOMERS)
+    customers = history(spark, source, CUSTOMERS, attributes=TIER)
     ch = scd2.changes(customers, CUSTOMERS, "membership_tier", label).select(
         "customer_id", "changed_at", F.col("old").alias("old_tier"), F.col("new").alias("new_tier"))
     # one row per (customer, order): revenue of the order's fact lines
@@ -193,7 +203,7 @@ def top_products_by_revenue(spark: SparkSession, source: Source, n: int = 10) ->
 
 def top_customers_by_revenue(spark: SparkSession, source: Source, n: int = 100) -> DataFrame:
     """The ``n`` customers with the highest lifetime revenue, with their current tier."""
-    customers = history(spark, source, CUSTOMERS)
+    customers = history(spark, source, CUSTOMERS, attributes=TIER)
     f = sales(spark, source, customers=customers)
     per = f.groupBy("customer_id").agg(revenue_sum().alias("revenue"), F.countDistinct("order_id").alias("orders"))
     top = per.orderBy(F.col("revenue").desc(), F.col("customer_id").asc()).limit(n)
@@ -248,7 +258,7 @@ def dormant_customers_by_tier(spark: SparkSession, source: Source, now: str = "2
     """Per current tier label: customers, those without an order in ``days`` days, and those never ordering."""
     from strata.plans.dimensions import _ms
     now_ms = _ms(now)
-    customers = history(spark, source, CUSTOMERS)
+    customers = history(spark, source, CUSTOMERS, attributes=TIER)
     last = (sales(spark, source, customers=customers).where(F.col("order_date") <= now_ms)
             .groupBy(F.col("customer_id").alias("_cid")).agg(F.max("order_date").alias("last_order")))
     cur = customers.where(F.col("is_active")).select(
@@ -263,7 +273,7 @@ def dormant_customers_by_tier(spark: SparkSession, source: Source, now: str = "2
 
 def customer_lifetime_summary(spark: SparkSession, source: Source) -> DataFrame:
     """Per customer: first and last order, orders, revenue, tier at first order and tier now."""
-    customers = history(spark, source, CUSTOMERS)
+    customers = history(spark, source, CUSTOMERS, attributes=TIER)
     f = sales(spark, source, customers=customers)
     first_key = F.struct(F.col("order_date"), F.col("order_id"), F.col("customer_surrogate_key"),
                          _tier().alias("t"))
@@ -368,7 +378,7 @@ def customer_monthly_snapshot(spark: SparkSession, source: Source, first: str =
                               path: str | None = None) -> DataFrame:
     """Every customer's tier, orders and revenue at the end of each month, also without orders; stored by month."""
     low, high = (int(m[:4]) * 12 + int(m[5:]) - 1 for m in (first, last))
-    customers = history(spark, source, CUSTOMERS)
+    customers = history(spark, source, CUSTOMERS, attributes=TIER)
     # a version holds at a month's end if it starts no later than the next month and ends after that
     begins, ends = F.greatest(_month(F.col("effective_date") - 1), F.lit(low)), F.least(_month(F.col("expiry_date") - 1) - 1, F.lit(high))
     held = (customers.select("customer_id", _tier().alias("tier"), begins.alias("a"), ends.alias("b")).where("a <= b")

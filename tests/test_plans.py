@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from strata.plans import common, ingest
+from strata.plans import common, ingest, sales
 
 
 def _plan(df) -> str:
@@ -52,7 +52,8 @@ def test_lines_are_dealt_out_once_for_each_thing_they_are_joined_with(spark, sf)
     before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        # by order, product and customer
+        # by order, product and customer; the customer's tier now needs no more
         assert _shuffles_of_lines(common.sales(spark, sf)) == 3
+        assert _shuffles_of_lines(sales.sales_with_tier_now(spark, sf)) == 3
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
