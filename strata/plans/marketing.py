@@ -13,7 +13,7 @@ from strata.functions.text import label
 from strata.functions.time import as_millis, millis_to_ts
 from strata.operators import scd2
 from strata.operators.skew import SALT, split_hot_keys
-from strata.plans.common import Source, history, sales, staged
+from strata.plans.common import TIER, Source, history, sales, staged
 from strata.specs import CUSTOMERS, DAY_MS
 
 log = logging.getLogger(__name__)
@@ -40,7 +40,7 @@ def tier_change_effect(spark: SparkSession, source: Source, first: str = "2024-0
     and added up once per customer and month.
     """
     low, high = F.lit(month_number(first)), F.lit(month_number(last))
-    customers = history(spark, source, CUSTOMERS)
+    customers = history(spark, source, CUSTOMERS, attributes=TIER)
 
     def windows(begins: Column, ends: Column) -> Column:
         """The months from ``begins`` to ``ends`` that are reported."""
