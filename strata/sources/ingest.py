@@ -21,7 +21,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -33,6 +33,9 @@ from strata.session import checkpoint_base, list_subdirs, path_exists
 from strata.specs import FIRST_LOAD, SOURCE_TABLES, TRACKING_SCHEMA, SourceTable
 
 
+ID_RANGES = 10_000
+
+
 class ImportStopped(RuntimeError):
     """Raised when a run is stopped on purpose after landing a table."""
 
@@ -73,7 +76,8 @@ def not_landed_before(rows: DataFrame, table: SourceTable, root: str, load_date:
     Landed rows are known by their ids and digests, kept beside the batches.  A
     batch without digests is read once to make them, so old batches are never
     read again.  A row that goes back to contents it had in an earlier batch
-    counts as landed.
+    counts as landed.  Sums over ranges of ids are compared first; only rows of
+    ranges that differ are then joined, so a day with few changes moves few rows.
     """
     spark, folder = rows.sparkSession, f"{root}/_digests/{table.staged}"
     kept = {d for d in list_subdirs(spark, folder) if path_exists(spark, f"{folder}/{d}/_SUCCESS")}
@@ -82,7 +86,24 @@ def not_landed_before(rows: DataFrame, table: SourceTable, root: str, load_date:
         if batch not in kept and day < load_date:
             _store_digests(spark.read.schema(rows.schema).parquet(batch_folder(root, table.staged, day)), table, root, day)
     known = spark.read.schema("id long, digest long, load_date string").parquet(folder).where(F.col("load_date") < load_date)
-    return rows.join(known, (row_digest(rows) == known["digest"]) & rows[table.split_col].eqNullSafe(known["id"]), "left_anti")
+    low, high = rows.agg(F.min(table.split_col), F.max(table.split_col)).first()
+    if low is None:
+        low = high = 0
+    width = (high - low) // ID_RANGES + 1
+
+    def place(key: str) -> Column:
+        return F.coalesce(F.floor((F.col(key) - F.lit(low)) / F.lit(width)), F.lit(-1))
+
+    def sums(digests: DataFrame, name: str) -> DataFrame:
+        return digests.groupBy(place("id").alias("range")).agg(
+            F.struct(F.count(F.lit(1)), F.bit_xor("digest"), F.sum(F.col("digest").cast("decimal(38,0)"))).alias(name))
+
+    # one row per range of ids that the source has, so at most ID_RANGES + 1
+    differ = F.broadcast(sums(_digests(rows, table), "now").join(sums(known, "was"), "range", "left")
+                          .where(~F.col("now").eqNullSafe(F.col("was"))).select("range"))
+    new = rows.join(differ, place(table.split_col) == differ["range"], "left_semi")
+    old = known.join(differ, place("id") == differ["range"], "left_semi")
+    return new.join(old, (row_digest(rows) == old["digest"]) & new[table.split_col].eqNullSafe(old["id"]), "left_anti")
 
 
 def staging_name(prefix: str, table: SourceTable) -> str:

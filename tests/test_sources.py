@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from strata.sources import ingest, jdbc
 from strata.sources import marks as mk
-from strata.sources.staging import add_partition, batch_folder, create_staging_table, land, read_landed
+from strata.session import path_exists
+from strata.sources.ingest import not_landed_before
+from strata.sources.staging import add_partition, batch_folder, create_staging_table, land, read_landed, rows_digest
 from strata.specs import STAGED_SCHEMAS, SOURCE_BY_NAME, TRACKING_SCHEMA
 
 
@@ -131,3 +133,21 @@ def test_equal_rows_of_another_increment_are_added_once(spark, tmp_path):
     assert land_one([1, 2]) == [1, 1, 2]
     assert land_one([2, 1]) == [1, 1, 2]
     assert land_one([1], batch="retry-2") == [1, 1, 1, 2]
+
+
+def test_snapshot_is_computed_once(spark, tmp_path):
+    fresh = F.udf(lambda: uuid.uuid4().hex).asNondeterministic()
+    path = land(spark.range(5).withColumn("made_up", fresh()), str(tmp_path), "t", "2025-01-01", "snapshot")
+    assert path_exists(spark, f"{path}/_batch-{rows_digest(spark.read.parquet(path))}/_SUCCESS")
+
+
+def test_only_rows_of_changed_id_ranges_are_compared(spark, tmp_path):
+    table, root = SOURCE_BY_NAME["order_details"], str(tmp_path)
+    # made-up lines; the import of the second day finds a changed, a late and a new one
+    old = spark.range(0, 50_000, 100).selectExpr("id AS order_id", "id + 1 AS product_id", "1 AS quantity")
+    land(old, root, table.staged, "2025-01-01", "snapshot")
+    more = spark.createDataFrame([(300, 7, 1), (305, 8, None), (50_000, 9, 2)], "order_id long, product_id long, quantity int")
+    found = not_landed_before(old.where("order_id <> 300").unionByName(more), table, root, "2025-01-02")
+    assert sorted(r[0] for r in found.collect()) == [300, 305, 50_000]
+    assert "LeftSemi" in found._jdf.queryExecution().optimizedPlan().toString()
+    assert not_landed_before(old, table, root, "2025-01-02").isEmpty()
