@@ -150,7 +150,9 @@ def revenue_around_tier_change(spark: SparkSession, source: Source, days: int =
     ch = scd2.changes(customers, CUSTOMERS, "membership_tier", label).select(
         "customer_id", "changed_at", F.col("old").alias("old_tier"), F.col("new").alias("new_tier"))
     # one row per (customer, order): revenue of the order's fact lines
-    per_order = (sales(spark, source, customers=customers)
+    # only customers whose tier changed count, so the lines of others end at the lookup of their version
+    changed = customers.join(ch.select("customer_id").distinct(), "customer_id", "left_semi")
+    per_order = (sales(spark, source, customers=changed)
                  .groupBy(F.col("customer_id").alias("_k"), "order_id", "order_date")
                  .agg(F.sum(F.coalesce(line_amount(), F.lit(0))).alias("_rev")))
     j = _near(ch, per_order, "customer_id", span)
