@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -64,35 +65,51 @@ def erase_deleted_customers(spark: SparkSession, folder: str, root: str | None =
     return store(erase(dimension(spark, folder, CUSTOMERS), gone), f"{root}/{CUSTOMERS.name}")
 
 
+def lines_in_both_histories(spark: SparkSession, folder: str, corrected: dict[str, DataFrame], carry: dict[str, dict[str, str]],
+                            newest_header: bool = False) -> DataFrame:
+    """Each line with a header, with the versions valid then as loaded (c_, p_) and in the ``corrected`` histories (new_c_, new_p_).
+
+    ``own_header`` tells that the header is the one seen at the line's own load.
+    With ``newest_header`` the order's newest header counts too; a line for which it is
+    another one comes twice.  ``carry`` names the attributes to bring along, by dimension.
+    """
+    raw_lines, raw_headers = staged(spark, folder, "staged_order_details"), staged(spark, folder, "staged_orders")
+    headers, newest = facts.header_spans(raw_headers).withColumnRenamed("order_id", "_order"), F.col("span_to").isNull()
+    own = (F.col("span_from") <= F.col("load_date")) & (newest | (F.col("load_date") < F.col("span_to")))
+    rows = facts.distinct_lines(raw_lines).join(headers, (F.col("order_id") == F.col("_order")) & (own | newest if newest_header else own))
+    rows = rows.withColumns({"own_header": own, "newest_header": newest}).drop("_order", "span_from", "span_to")
+    hot = facts.hot_inputs(raw_lines, raw_headers)
+    for spec, short in ((PRODUCTS, "p_"), (CUSTOMERS, "c_")):
+        names = carry.get(spec.name, {})
+        histories = [(facts.version_lookup(versions, spec.key, prefix, {c: prefix + name for c, name in names.items()}), prefix, as_of_load)
+                     for versions, prefix, as_of_load in ((history(spark, folder, spec, attributes=tuple(names)), short, True),
+                                                          (corrected[spec.name], f"new_{short}", False))]
+        rows = facts.join_histories(rows, histories, spec.key, hot[spec.key])
+    return rows
+
+
 def restate_late_history(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Lines that get other versions once late writes count from their true time.
 
-    Stores both corrected dimensions and the fact bound to them.
+    Stores both corrected dimensions, the fact bound to them, and these lines.
     """
     root = root or new_work_dir(spark, "restated")
-    raw_lines, raw_headers = staged(spark, folder, "staged_order_details"), staged(spark, folder, "staged_orders")
-    headers = facts.header_spans(raw_headers).withColumnRenamed("order_id", "_order")
-    bound = facts.distinct_lines(raw_lines).join(
-        headers, (F.col("order_id") == F.col("_order")) & (F.col("span_from") <= F.col("load_date"))
-        & (F.col("span_to").isNull() | (F.col("load_date") < F.col("span_to")))).drop("_order", "span_from", "span_to")
-    hot = facts.hot_inputs(raw_lines, raw_headers)
-    for spec, short in ((CUSTOMERS, "c"), (PRODUCTS, "p")):
-        corrected = store(scd2.by_write_time(staged(spark, folder, spec.staged), spec), f"{root}/{spec.name}")
-        for versions, prefix, as_of_load in ((history(spark, folder, spec), f"{short}_", True),
-                                             (corrected, f"new_{short}_", False)):
-            lookup = facts.version_lookup(versions, spec.key, prefix, {})
-            bound = facts.join_versions(bound, lookup, prefix, spec.key, "left", facts.DEFAULT_ROWS_PER_SPLIT,
-                                        hot[spec.key], as_of_load).drop(*[prefix + c for c in ("key", "exp", "vload", "next")])
-    bound = store(bound, f"{root}/bound_lines")
-    fact = bound.where("new_c_sk IS NOT NULL AND new_p_sk IS NOT NULL").select(
-        "*", F.col("new_c_sk").alias("customer_surrogate_key"), F.col("new_p_sk").alias("product_surrogate_key"),
-        year_text("order_date").alias("order_year"))
-    store(fact.select(*FACT_COLUMNS), f"{root}/fact_sales", "order_year")
-    moved = ~(F.col("c_eff").eqNullSafe(F.col("new_c_eff")) & F.col("p_eff").eqNullSafe(F.col("new_p_eff")))
-    return bound.where(moved).select(
-        "order_id", "product_id", "quantity", "unit_price", "load_date", "order_date",
-        F.col("c_eff").alias("customer_from"), F.col("new_c_eff").alias("new_customer_from"),
-        F.col("p_eff").alias("product_from"), F.col("new_p_eff").alias("new_product_from"))
+    corrected = {spec.name: store(scd2.by_write_time(staged(spark, folder, spec.staged), spec), f"{root}/{spec.name}")
+                 for spec in (CUSTOMERS, PRODUCTS)}
+    lines = lines_in_both_histories(spark, folder, corrected, {})
+    columns = ["order_id", "product_id", "quantity", "unit_price", "load_date", "order_date"]
+    times = {"c_eff": "customer_from", "new_c_eff": "new_customer_from", "p_eff": "product_from", "new_p_eff": "new_product_from"}
+    # both tables come from one pass over the lines; a lost block is recomputed
+    bound = lines.select(*columns, "total_amount", "new_c_sk", "new_p_sk", *times).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        fact = bound.where("new_c_sk IS NOT NULL AND new_p_sk IS NOT NULL").select(
+            "*", F.col("new_c_sk").alias("customer_surrogate_key"), F.col("new_p_sk").alias("product_surrogate_key"),
+            year_text("order_date").alias("order_year"))
+        store(fact.select(*FACT_COLUMNS), f"{root}/fact_sales", "order_year")
+        moved = ~(F.col("c_eff").eqNullSafe(F.col("new_c_eff")) & F.col("p_eff").eqNullSafe(F.col("new_p_eff")))
+        return store(bound.where(moved).select(*columns, *[F.col(c).alias(name) for c, name in times.items()]), f"{root}/moved_lines")
+    finally:
+        bound.unpersist()
 
 
 def _monthly_totals(fact: DataFrame) -> DataFrame:
