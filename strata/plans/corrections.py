@@ -17,7 +17,7 @@ from strata.functions.money import revenue_sum
 from strata.functions.text import label
 from strata.functions.time import as_millis, month_text, year_text
 from strata.operators import facts, scd2
-from strata.plans.common import dimension, history, latest_load, sales, staged, store
+from strata.plans.common import dimension, history, staged, store
 from strata.session import new_work_dir
 from strata.specs import CUSTOMERS, FACT_COLUMNS, PRODUCTS, REVENUE
 
@@ -112,9 +112,18 @@ def restate_late_history(spark: SparkSession, folder: str, root: str | None = No
         bound.unpersist()
 
 
-def _monthly_totals(fact: DataFrame) -> DataFrame:
-    return fact.groupBy(month_text("order_date").alias("order_month"), label("membership_tier").alias("tier"),
-                        label("category").alias("category")).agg(F.count(F.lit(1)).alias("lines"), revenue_sum().alias("revenue"))
+def totals_in_both_histories(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly totals by tier and category with state ``loaded`` or ``corrected``, from one pass over the lines."""
+    carry = {CUSTOMERS.name: {"membership_tier": "tier"}, PRODUCTS.name: {"category": "category"}}
+    corrected = {spec.name: scd2.by_write_time(staged(spark, folder, spec.staged), spec, tuple(carry[spec.name]))
+                 for spec in (CUSTOMERS, PRODUCTS)}
+    lines = lines_in_both_histories(spark, folder, corrected, carry, newest_header=True)
+    sides = F.array(*[F.struct(F.lit(state).alias("state"), (F.col(header) & F.col(f"{p}c_sk").isNotNull() & F.col(f"{p}p_sk").isNotNull()).alias("counts"),
+                               label(f"{p}c_tier").alias("tier"), label(f"{p}p_category").alias("category"))
+                      for state, header, p in (("loaded", "own_header", ""), ("corrected", "newest_header", "new_"))])
+    return (lines.select("order_date", "quantity", "unit_price", F.inline(sides)).where("counts")
+                 .groupBy("state", month_text("order_date").alias("order_month"), "tier", "category")
+                 .agg(F.count(F.lit(1)).alias("lines"), revenue_sum().alias("revenue")))
 
 
 def restate_sales_totals(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
@@ -124,11 +133,12 @@ def restate_sales_totals(spark: SparkSession, folder: str, root: str | None = No
     corrected history.  The totals are stored as loaded first, then beside them as corrected.
     """
     root = root or new_work_dir(spark, "totals")
-    loaded = store(_monthly_totals(sales(spark, folder)), f"{root}/sales_totals/state=loaded")
-    lines = facts.distinct_lines(staged(spark, folder, "staged_order_details")).withColumn("load_date", F.lit(latest_load(spark, folder)))
-    dims = [scd2.by_write_time(staged(spark, folder, spec.staged), spec) for spec in (CUSTOMERS, PRODUCTS)]
-    bound = facts.bind_lines(lines, facts.header_spans(staged(spark, folder, "staged_orders")), *dims, as_of_load=False)
-    corrected = store(_monthly_totals(bound), f"{root}/sales_totals/state=corrected")
+    totals = totals_in_both_histories(spark, folder).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        loaded, corrected = (store(totals.where(F.col("state") == state).drop("state"), f"{root}/sales_totals/state={state}")
+                             for state in ("loaded", "corrected"))
+    finally:
+        totals.unpersist()
     both = reduce(DataFrame.unionByName, [
         rows.select("order_month", "tier", "category", *[(F.col(c) if own == side else F.lit(0)).alias(f"{c}_{side}")
                                                          for c in ("lines", "revenue") for side in ("loaded", "corrected")])
