@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
-from strata.plans import common, ingest, sales
+from strata.operators import scd2
+from strata.plans import common, corrections, ingest, sales
+from strata.specs import CUSTOMERS, PRODUCTS
 
 
 def _plan(df) -> str:
@@ -48,6 +51,35 @@ def _shuffles_of_lines(df) -> int:
     return most
 
 
+@pytest.fixture
+def no_broadcasts(spark):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_lines_carry_only_what_the_result_needs(spark, sf, no_broadcasts):
+    rows = _plan(sales.top_customers_by_revenue(spark, sf)).splitlines()
+    dealt = [below for above, below in zip(rows, rows[1:]) if "Exchange hashpartitioning(product_id" in above and "unit_price" in below]
+    assert dealt and not any("total_amount" in row for row in dealt)
+
+
+def test_only_orders_of_customers_who_changed_tier_meet_the_changes(spark, sf, no_broadcasts):
+    assert "LeftSemi" in _plan(sales.revenue_around_tier_change(spark, sf))
+
+
+def test_lines_are_dealt_out_once_for_both_histories(spark, sf, no_broadcasts):
+    corrected = {s.name: scd2.by_write_time(common.staged(spark, sf, s.staged), s) for s in (CUSTOMERS, PRODUCTS)}
+    # by order, product and customer
+    assert _shuffles_of_lines(corrections.lines_in_both_histories(spark, sf, corrected, {})) == 3
+    assert _shuffles_of_lines(corrections.totals_in_both_histories(spark, sf)) == 4   # and the sums by month
+
+
+def test_a_built_history_is_read_without_a_shuffle(spark, sf):
+    assert "customer_id" not in "".join(row for row in _plan(common.history(spark, sf, CUSTOMERS)).splitlines() if "Exchange" in row)
+
+
 def test_lines_are_dealt_out_once_for_each_thing_they_are_joined_with(spark, sf):
     before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from strata.operators import scd2
-from strata.plans import common, dimensions, sales
+from strata.plans import common, dimensions, sales, warehouse
 from strata.plans.jobs import open_warehouse
 from strata.plans.warehouse import LoadStopped, Warehouse
 from strata.specs import CUSTOMERS, FACT_COLUMNS, FACT_SCHEMA, PRODUCTS
@@ -212,3 +212,13 @@ def test_analyses_of_a_stored_warehouse_equal_those_of_staging(spark, sf):
         assert _rows(query(spark, wh)) == _rows(query(spark, sf)), query.__name__
     plan = sales.sales_by_tier_at_sale(spark, wh)._jdf.queryExecution().optimizedPlan().toString()
     assert "Window" not in plan and "staged" not in plan
+
+
+def test_a_load_that_fills_every_task_is_stored_whole(spark, sf, tmp_path, monkeypatch):
+    monkeypatch.setattr(warehouse, "ROWS_PER_TASK", 10)   # the first load is large then, the daily ones are not
+    dates = common.load_dates(spark, sf)
+    wh = open_warehouse(spark, sf, str(tmp_path / "wh"))
+    counts = wh.backfill(dates[4])
+    expected = common.bound_lines(spark, sf, through=dates[4]).select(*FACT_COLUMNS)
+    assert counts["fact_sales"] == expected.count()
+    assert _rows(wh.fact()) == _rows(expected)
