@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from strata.operators import scd2
 from strata.plans import common, corrections, ingest, sales
+from strata.plans.jobs import open_warehouse
 from strata.specs import CUSTOMERS, PRODUCTS
 
 
@@ -89,3 +90,12 @@ def test_lines_are_dealt_out_once_for_each_thing_they_are_joined_with(spark, sf)
         assert _shuffles_of_lines(sales.sales_with_tier_now(spark, sf)) == 3
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_a_load_leaves_the_orders_and_versions_of_earlier_loads_where_they_are(spark, sf, tmp_path, no_broadcasts):
+    wh, dates = open_warehouse(spark, sf, str(tmp_path)), common.load_dates(spark, sf)
+    for rows in wh._orders_to_load(dates[3], dates[4]):
+        assert "Exchange hashpartitioning(order_id" not in _plan(rows)
+    dim = common.dimension(spark, sf, CUSTOMERS, dates[3]).localCheckpoint()
+    merged = scd2.merge(dim, common.staged(spark, sf, CUSTOMERS.staged), CUSTOMERS, dates[4])
+    assert not any("SortMergeJoin" in row and "LeftOuter" in row for row in _plan(merged).splitlines())
