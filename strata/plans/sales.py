@@ -383,14 +383,19 @@ def customer_monthly_snapshot(spark: SparkSession, source: Source, first: str =
     customers = history(spark, source, CUSTOMERS, attributes=TIER)
     # a version holds at a month's end if it starts no later than the next month and ends after that
     begins, ends = F.greatest(_month(F.col("effective_date") - 1), F.lit(low)), F.least(_month(F.col("expiry_date") - 1) - 1, F.lit(high))
-    held = (customers.select("customer_id", _tier().alias("tier"), begins.alias("a"), ends.alias("b")).where("a <= b")
-                     .select("customer_id", "tier", F.explode(F.sequence("a", "b")).alias("m")))
+    held = customers.select("customer_id", _tier().alias("tier"), begins.alias("a"), ends.alias("b")).where("a <= b")
     sold = (sales(spark, source, customers=customers).groupBy("customer_id", _month(F.col("order_date")).alias("m"))
             .agg(F.countDistinct("order_id").alias("orders"), revenue_sum().alias("revenue"), F.max("order_date").alias("last_order")))
-    # one row per customer and month at most
+    # one row per customer and month with orders; months without any are filled in last, where the customer's rows are
     so_far = Window.partitionBy("customer_id").orderBy("m").rowsBetween(Window.unboundedPreceding, 0)
-    rows = held.withColumn("held", F.lit(True)).join(sold, ["customer_id", "m"], "full").withColumns(
-        {"revenue_to_date": F.sum("revenue").over(so_far), "last_order": F.max("last_order").over(so_far)}).where("held")
+    totals = F.struct("m", "orders", "revenue", F.sum("revenue").over(so_far).alias("revenue_to_date"),
+                      F.max("last_order").over(so_far).alias("last_order"))
+    sold = sold.select("customer_id", totals.alias("totals")).groupBy("customer_id").agg(F.collect_list("totals").alias("sold"))
+    rows = held.join(sold, "customer_id", "left").select("customer_id", "tier", "sold", F.explode(F.sequence("a", "b")).alias("m"))
+    newest = F.array_max(F.filter("sold", lambda month: month["m"] <= F.col("m")))
+    rows = rows.select("customer_id", "tier", "m", newest.alias("newest")).select(
+        "customer_id", "tier", "m", *[F.when(F.col("newest.m") == F.col("m"), F.col(f"newest.{c}")).alias(c) for c in ("orders", "revenue")],
+        "newest.revenue_to_date", "newest.last_order")
     month = F.concat_ws("-", F.floor(F.col("m") / 12).cast("string"), F.lpad((F.col("m") % 12 + 1).cast("string"), 2, "0"))
     none = F.lit(0)
     result = rows.select(month.alias("month"), "customer_id", "tier", F.coalesce("orders", none).alias("orders"),

@@ -99,3 +99,14 @@ def test_a_load_leaves_the_orders_and_versions_of_earlier_loads_where_they_are(s
     dim = common.dimension(spark, sf, CUSTOMERS, dates[3]).localCheckpoint()
     merged = scd2.merge(dim, common.staged(spark, sf, CUSTOMERS.staged), CUSTOMERS, dates[4])
     assert not any("SortMergeJoin" in row and "LeftOuter" in row for row in _plan(merged).splitlines())
+
+
+def test_months_without_orders_are_filled_in_without_a_shuffle(spark, sf, tmp_path, no_broadcasts):
+    written = []
+    store, sales.store = sales.store, lambda rows, *where: written.append(rows) or store(rows, *where)
+    try:
+        sales.customer_monthly_snapshot(spark, sf, path=str(tmp_path / "months"))
+    finally:
+        sales.store = store
+    above, _, _ = _plan(written[0]).partition("Generate explode")
+    assert "Exchange" not in above
