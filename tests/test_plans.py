@@ -101,6 +101,20 @@ def test_a_load_leaves_the_orders_and_versions_of_earlier_loads_where_they_are(s
     assert not any("SortMergeJoin" in row and "LeftOuter" in row for row in _plan(merged).splitlines())
 
 
+def test_lines_of_a_load_wait_for_their_customer_where_they_are(spark, sf, no_broadcasts):
+    rows = _plan(common.bound_lines(spark, sf, keep_unmatched=True)).splitlines()
+    dealt = [below for above, below in zip(rows, rows[1:]) if "Exchange hashpartitioning(customer_id" in above and "order_date" in below]
+    assert dealt and not any("unit_price" in row for row in dealt)
+
+
+def test_a_step_of_many_loads_has_no_folder_for_each(spark, sf, tmp_path):
+    wh, dates = open_warehouse(spark, sf, str(tmp_path)), common.load_dates(spark, sf)
+    wh.backfill(dates[5])
+    step, = (tmp_path / "fact_sales").glob("step=*")
+    assert {p.name.split("=")[0] for p in step.iterdir() if p.is_dir()} == {"order_year"}
+    assert wh.fact().select("load_date").distinct().count() > 1
+
+
 def test_months_without_orders_are_filled_in_without_a_shuffle(spark, sf, tmp_path, no_broadcasts):
     written = []
     store, sales.store = sales.store, lambda rows, *where: written.append(rows) or store(rows, *where)
